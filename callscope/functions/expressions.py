@@ -44,8 +44,8 @@ def pearson(a: Column, b: Column) -> Column:
     sxx = F.regr_sxx(b, a)
     syy = F.regr_syy(b, a)
     r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    r = F.when((sxx > 0) & (syy > 0), r)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    clamped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return F.when((sxx > 0) & (syy > 0) & r.isNotNull(), clamped)
 
 
 def is_sentinel(c: Column, sentinel: str) -> Column:

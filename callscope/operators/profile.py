@@ -155,7 +155,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     for c, lo, hi, w in ranges:
         x = col(c).cast("double")
         b = F.least(F.lit(bins).cast("bigint"), F.floor((x - F.lit(lo)) / F.lit(w)) + 1).cast("int")
-        entries.append(F.struct(F.lit(c).alias("column"), F.when(~F.isnan(x), b).alias("bin")))
+        # least() skips NULLs, so missing values are excluded explicitly.
+        entries.append(F.struct(F.lit(c).alias("column"), F.when(x.isNotNull() & ~F.isnan(x), b).alias("bin")))
     counts = (df.select(F.inline(F.array(*entries))).filter(F.col("bin").isNotNull())
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("n")))
     frame = spark.createDataFrame(

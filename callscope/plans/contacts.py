@@ -31,6 +31,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8",
 }
+# NULL is written as an unquoted empty field and an empty string as "". Reading with a
+# marker that never occurs as the NULL text keeps the two apart: the parser itself turns an
+# unquoted empty field into NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def select_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +134,7 @@ def write_csv(df: DataFrame, root: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV folder with a header; with no schema, types are inferred."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)
 
