@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callscope.columns import FEED_COLUMNS
 from callscope.plans.preparation import clean, export_prepared, model_input, prepared_table
 from callscope.plans.training import evaluate, test_predictions
-from callscope.sources.feed import parse_lines
+from callscope.sources.feed import check_lines, split_checked
 from callscope.sources.storage import job_folder, latest_version, materialize, publish
 from callscope.sources.tables import read_table
 
@@ -24,7 +24,9 @@ def _root(spark: SparkSession, name: str, folder: str) -> str:
 
 def parse_feed(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Parse the feed, publish accepted rows and rejects under ``root``; return the accepted rows."""
-    rows, rejects = parse_lines(read_table(spark, folder, "feed_lines"))
+    # Accepted rows and rejects come from one parse: the checked lines are written once.
+    checked = materialize(check_lines(read_table(spark, folder, "feed_lines")), "checked-feed")
+    rows, rejects = split_checked(checked)
     rows_path = publish(rows, f"{root}/rows")
     publish(rejects, f"{root}/rejects")
     return spark.read.parquet(rows_path)

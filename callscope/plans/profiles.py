@@ -99,13 +99,16 @@ def profile_tables(df: DataFrame) -> DataFrame:
     'frequency' (column, item = value, n), 'histogram' (column, bin, lower, upper, n),
     'label_correlation' (column = feature, corr) and 'correlation' (column, item, corr)."""
     coded = with_codes(df)
+    matrix = P.correlation_matrix(coded, MATRIX_COLUMNS)
+    # Each feature's correlation with the label is a cell of the pairwise matrix (same
+    # pairwise-complete rows), so it is read from there instead of computed again.
+    label_corr = matrix.filter((F.col("column_b") == LABEL) & F.col("column_a").isin(*LABEL_CORRELATION_FEATURES))
     parts = [
         P.value_counts(df, CATEGORICAL).select(F.lit("frequency").alias("profile"), "column",
                                                 F.col("value").alias("item"), "n"),
         P.histogram(df, NUMERIC).select(F.lit("histogram").alias("profile"), "column", "bin", "lower", "upper", "n"),
-        P.label_correlation(coded, LABEL_CORRELATION_FEATURES, LABEL).select(
-            F.lit("label_correlation").alias("profile"), F.col("feature").alias("column"), "corr"),
-        P.correlation_matrix(coded, MATRIX_COLUMNS).select(
+        label_corr.select(F.lit("label_correlation").alias("profile"), F.col("column_a").alias("column"), "corr"),
+        matrix.select(
             F.lit("correlation").alias("profile"), F.col("column_a").alias("column"),
             F.col("column_b").alias("item"), "corr"),
     ]

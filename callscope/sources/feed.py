@@ -35,13 +35,14 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def parse_attached(body: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
+def check_attached(body: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
                    integer: Sequence[str] = FEED_INTEGER, decimal: Sequence[str] = FEED_DOUBLE,
-                   label: str = "y") -> tuple[DataFrame, DataFrame]:
-    """Parse data lines that carry their file's header text in ``header``.
+                   label: str = "y") -> DataFrame:
+    """Check data lines that carry their file's header text in ``header``.
 
     Input columns: file_name, line_no, line, header (NULL when the file has no header).
-    Returns (rows, rejects) as ``parse_lines`` does.
+    Output: file_name, line_no, line, reason (NULL when the line is accepted) and the typed
+    columns. Empty lines (after dropping a trailing carriage return) give nothing.
     """
     # The splits sit inside a generator so each runs once per line, not once per column.
     split = F.struct(split_fields(strip_line_end(F.col("line"))).alias("_fields"),
@@ -66,33 +67,50 @@ def parse_attached(body: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
         reasons.append(F.when(values[c].isNotNull() & ~values[c].rlike(DECIMAL_TEXT), F.lit(f"bad {c}")))
     label_value = values[label].try_cast("int")
     reasons.append(F.when(label_value.isNull() | ~label_value.isin(0, 1), F.lit("bad label")))
-    checked = body.select("file_name", "line_no", "line", F.coalesce(*reasons).alias("reason"),
-                          *[values[c].alias(c) for c in columns])
     typed = []
     for c in columns:
         if c in integer:
-            typed.append(F.col(c).try_cast("int").alias(c))
+            typed.append(values[c].try_cast("int").alias(c))
         elif c in decimal:
-            typed.append(F.col(c).try_cast("double").alias(c))
+            typed.append(values[c].try_cast("double").alias(c))
         else:
-            typed.append(F.col(c))
-    rows = checked.filter(F.col("reason").isNull()).select("file_name", "line_no", *typed)
+            typed.append(values[c].alias(c))
+    return body.select("file_name", "line_no", "line", F.coalesce(*reasons).alias("reason"), *typed)
+
+
+def split_checked(checked: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of a checked-lines table: typed accepted rows, and rejected lines."""
+    rows = checked.filter(F.col("reason").isNull()).select("file_name", "line_no", *[f"`{c}`" for c in columns])
     rejects = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return rows, rejects
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
-                integer: Sequence[str] = FEED_INTEGER, decimal: Sequence[str] = FEED_DOUBLE,
-                label: str = "y") -> tuple[DataFrame, DataFrame]:
-    """Return (rows, rejects) for a table of (file_name, line_no, line).
+def parse_attached(body: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of data lines carrying their header; see ``check_attached``."""
+    return split_checked(check_attached(body))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores (e.g. one large
+    row group) before per-line CPU work; inputs that are already split are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-    rows: file_name, line_no and the typed columns. rejects: file_name, line_no, line and
-    the first reason found: 'no header', 'bad header', 'field count', 'bad <column>' for a
-    number that does not parse, 'bad label' when the label is not 0 or 1. A trailing
-    carriage return is dropped; empty lines and headers give neither.
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Checked data lines of a table of (file_name, line_no, line); see ``check_attached``.
+
+    Reasons, first found: 'no header', 'bad header', 'field count', 'bad <column>' for a
+    number that does not parse, 'bad label' when the label is not 0 or 1.
     """
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
     if headers.count() <= HEADER_BROADCAST_LIMIT:
         headers = F.broadcast(headers)
-    body = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line").join(headers, "file_name", "left")
-    return parse_attached(body, columns, integer, decimal, label)
+    body = (spread(lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line"))
+            .join(headers, "file_name", "left"))
+    return check_attached(body)
+
+
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects): typed accepted rows and quarantined lines with their reason."""
+    return split_checked(check_lines(lines))
