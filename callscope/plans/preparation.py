@@ -19,6 +19,7 @@ from callscope.operators.clean import Cleaning, fit_cleaning
 from callscope.operators.features import (
     MinMaxScaling, assemble, fit_category_codes, fit_min_max, keyed_split, row_index)
 from callscope.sources.storage import materialize, publish, job_folder
+from callscope.sources.feed import spread
 from callscope.sources.tables import current_contacts, read_table
 
 
@@ -29,7 +30,7 @@ def contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def current(spark: SparkSession, folder: str, materialized: bool = True) -> DataFrame:
     """Each contact's latest delivered row, written once for the passes that follow."""
-    rows = current_contacts(contacts(spark, folder))
+    rows = current_contacts(spread(contacts(spark, folder)))
     return materialize(rows, "current-contacts") if materialized else rows
 
 
