@@ -36,7 +36,7 @@ from callscope.operators.profile import value_counts
 from callscope.plans.contacts import contact_table
 from callscope.sources.feed import REJECT_DDL, parse_attached
 from callscope.sources.storage import BatchLog, job_folder, materialize
-from callscope.sources.tables import current_contacts, read_table
+from callscope.sources.tables import current_contacts
 
 
 # The state functions below run in Python workers; shipping this module by value means the
@@ -50,6 +50,11 @@ def source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_bat
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
+def static(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The same files as ``source`` would stream, read once as a static table."""
+    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+
+
 def job_root(spark: SparkSession, name: str, folder: str, output: str | None) -> str:
     return output or job_folder(spark, f"{name}/{hashlib.md5(folder.encode()).hexdigest()[:12]}")
 
@@ -220,7 +225,7 @@ def stream_confusion_counts(spark: SparkSession, folder: str, output: str | None
     """
     root = job_root(spark, "stream_confusion_counts", folder, output)
     log = BatchLog(spark, f"{root}/changes", CONFUSION_DELTA_DDL)
-    labels = materialize(current_contacts(read_table(spark, folder, "contacts").select(KEY, LOAD_TIME, LABEL))
+    labels = materialize(current_contacts(static(spark, folder, "contacts").select(KEY, LOAD_TIME, LABEL))
                          .select(KEY, LABEL), "stream-labels")
     scores = source(spark, folder, "campaign_scores", SCORES_DDL).join(labels, KEY)
     positive = F.col("score") > F.lit(0.5)
