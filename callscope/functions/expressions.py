@@ -33,21 +33,6 @@ def split_label(bucket: Column, train_below: int = 7000) -> Column:
     return F.when(bucket < F.lit(train_below), F.lit("train")).otherwise(F.lit("test"))
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation over rows where both sides are non-NULL, as an aggregate.
-
-    NULL (never an error) when fewer than two such rows or either side is constant on them;
-    clamped to [-1, 1] against rounding. Built from the regression aggregates, which skip
-    incomplete pairs exactly as a pairwise-complete correlation needs.
-    """
-    sxy = F.regr_sxy(b, a)
-    sxx = F.regr_sxx(b, a)
-    syy = F.regr_syy(b, a)
-    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    clamped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    return F.when((sxx > 0) & (syy > 0) & r.isNotNull(), clamped)
-
-
 def is_sentinel(c: Column, sentinel: str) -> Column:
     """True when the value is exactly the placeholder (case and spaces matter); NULL is not."""
     return F.coalesce(c == F.lit(sentinel), F.lit(False))

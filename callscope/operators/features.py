@@ -25,6 +25,7 @@ class CategoryCodes:
     columns: tuple[str, ...]
     literal: dict[str, dict[str, float]] | None
     table: DataFrame | None
+    table_rows: int = 0
     suffix: str = "_index"
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -35,13 +36,11 @@ class CategoryCodes:
         for c in self.columns:
             codes = (self.table.filter(F.col("column") == c)
                      .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{self.suffix}")))
-            if self._table_rows <= BROADCAST_DICTIONARY_LIMIT:
+            if self.table_rows <= BROADCAST_DICTIONARY_LIMIT:
                 codes = F.broadcast(codes)
             out = out.join(codes, col(c).eqNullSafe(F.col(f"_v_{c}")) & col(c).isNotNull(), "left").drop(f"_v_{c}")
         return out
 
-    _table_rows: int = 0
-
 
 def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> CategoryCodes:
     """Count values per column in one grouped pass and rank them per column.
@@ -57,9 +56,7 @@ def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> CategoryCodes:
         for r in head:
             literal[r["column"]][r["value"]] = r["code"]
         return CategoryCodes(tuple(columns), literal, None)
-    model = CategoryCodes(tuple(columns), None, table)
-    model._table_rows = table.count()
-    return model
+    return CategoryCodes(tuple(columns), None, table, table.count())
 
 
 def assemble(columns: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.expressions import col, is_sentinel, long_form, pearson
+from callscope.functions.expressions import col, is_sentinel, long_form
 
 
 def _one_row_to_long(agg_row: DataFrame, columns: Sequence[str], fields: Sequence[str],

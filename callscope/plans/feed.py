@@ -55,14 +55,12 @@ def csv_workflow(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     prepared = clean(rows, outliers=(kind == "svm"))
     prepared.model_input, prepared.scaling = model_input(prepared.cleaned, keys=FEED_KEYS,
                                                          split_parts=_split_parts())
-    predictions, _ = test_predictions(prepared, kind, keys=FEED_KEYS)
+    predictions, _ = test_predictions(prepared, kind, keys=FEED_KEYS, output=f"{root}/test_predictions")
     if kind == "logistic":
         from callscope.plans.profiles import profile_tables
         publish(profile_tables(prepared.cleaned), f"{root}/profiles")
-        table = materialize(prepared_table(prepared.cleaned, prepared.scaling, FEED_KEYS,
-                                           FEED_KEYS + FEED_COLUMNS), "prepared-feed")
-        export_prepared(table, f"{root}/prepared_csv")
-    publish(predictions, f"{root}/test_predictions")
+        export_prepared(prepared_table(prepared.cleaned, prepared.scaling, FEED_KEYS, FEED_KEYS + FEED_COLUMNS),
+                        f"{root}/prepared_csv")
     return evaluate(predictions)
 
 

@@ -29,13 +29,21 @@ def fit(kind: str, train: DataFrame) -> LinearModel:
     return fit_logistic(train) if kind == "logistic" else fit_svm(train)
 
 
-def test_predictions(prepared: Prepared, kind: str, keys: Sequence[str] = (KEY,)) -> tuple[DataFrame, LinearModel]:
-    """Fit on the training rows of the model input and score its test rows (written once)."""
+def test_predictions(prepared: Prepared, kind: str, keys: Sequence[str] = (KEY,),
+                     output: str | None = None) -> tuple[DataFrame, LinearModel]:
+    """Fit on the training rows of the model input and score its test rows.
+
+    The scored rows are written once -- as a new version under ``output`` when given, else
+    to a fresh workspace folder -- and returned read back, so evaluation never rescores.
+    """
     table = prepared.model_input
     model = fit(kind, table.filter(F.col("split") == "train"))
     scored = model.score(table.filter(F.col("split") == "test"))
     extra = ["probability"] if kind == "logistic" else []
-    return materialize(scored.select(*keys, LABEL, "margin", *extra, "prediction"), f"{kind}-predictions"), model
+    scored = scored.select(*keys, LABEL, "margin", *extra, "prediction")
+    if output is None:
+        return materialize(scored, f"{kind}-predictions"), model
+    return scored.sparkSession.read.parquet(publish(scored, output)), model
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -48,15 +56,13 @@ def profile_and_export(spark: SparkSession, prepared: Prepared, name: str) -> No
     from callscope.plans.profiles import profile_tables
     root = job_folder(spark, name)
     publish(profile_tables(prepared.cleaned), f"{root}/profiles")
-    table = materialize(prepared_table(prepared.cleaned, prepared.scaling), "prepared-contacts")
-    export_prepared(table, f"{root}/prepared_csv")
+    export_prepared(prepared_table(prepared.cleaned, prepared.scaling), f"{root}/prepared_csv")
 
 
 def run_flow(spark: SparkSession, prepared: Prepared, kind: str, name: str, side_outputs: bool) -> DataFrame:
-    predictions, _ = test_predictions(prepared, kind)
+    predictions, _ = test_predictions(prepared, kind, output=f"{job_folder(spark, name)}/test_predictions")
     if side_outputs:
         profile_and_export(spark, prepared, name)
-    publish(predictions, f"{job_folder(spark, name)}/test_predictions")
     return evaluate(predictions)
 
 
