@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.concurrency import in_parallel
 from callscope.columns import CATEGORICAL, NUMERIC, POLICY_ORDER, SENTINEL, SENTINEL_THRESHOLD
 from callscope.functions.expressions import col, is_sentinel
 from callscope.operators.profile import modes, numeric_stats, value_counts, winners
@@ -196,10 +197,10 @@ def fit_cleaning(df: DataFrame, outliers: bool = False, numeric: Sequence[str] =
     ``df`` is scanned four or five times (means, modes, policy signatures, replacement
     counts, outlier statistics), so pass a materialized table.
     """
-    mean_fill = fit_mean_fill(df, numeric)
-    filled = mean_fill.transform(df)
-    mode_fill = fit_mode_fill(filled, categorical)
-    filled = mode_fill.transform(filled)
+    # The mean fill touches only numeric columns, so the modes can be counted on the input
+    # rows at the same time as the means.
+    mean_fill, mode_fill = in_parallel(lambda: fit_mean_fill(df, numeric), lambda: fit_mode_fill(df, categorical))
+    filled = mode_fill.transform(mean_fill.transform(df))
     policy = fit_sentinel_policy(filled, policy_order, sentinel, threshold)
     cleaning = Cleaning(mean_fill, mode_fill, policy)
     if outliers:

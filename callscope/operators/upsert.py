@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.sources.storage import BatchLog
 from callscope.sources.tables import latest_rows
@@ -33,6 +34,22 @@ class LatestRowTable:
         return self.log.commit(latest_rows(batch.select(*[f"`{c}`" for c in self.columns]), self.keys, self.order),
                                batch_id)
 
+    def merge_batches(self, rows: DataFrame, batch: str) -> list[int]:
+        """Apply many batches at once: ``batch`` names each row's batch id.
+
+        Batches already committed are skipped; the others are reduced to their latest row
+        per key in one shuffle, written in one job, then committed. Returns the ids applied.
+        """
+        done = self.log.committed_ids()
+        pending = rows.filter(~F.col(batch).isin(done)) if done else rows
+        ids = sorted(r[0] for r in pending.select(batch).distinct().collect())
+        if not ids:
+            return []
+        latest = latest_rows(pending.select(*[f"`{c}`" for c in self.columns], batch), self.keys + [batch],
+                             self.order)
+        self.log.commit_many(latest.withColumnRenamed(batch, "batch_id"), ids)
+        return ids
+
     def read(self) -> DataFrame:
         """One row per key: its latest row over all committed batches."""
         rows = self.log.read().drop("batch_id")

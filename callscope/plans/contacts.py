@@ -152,17 +152,15 @@ def contact_table(spark: SparkSession, root: str) -> LatestRowTable:
 
 
 def upsert_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge contacts into the keyed table one quarter of loaded_at at a time.
+    """Merge contacts into the keyed table in batches, one per quarter of loaded_at.
 
-    Batches are applied in time order; a batch already applied is skipped, so a re-run or a
-    restart resumes at the first unapplied batch.
+    All pending batches are reduced to their latest row per contact in one shuffle and
+    committed together; a batch already applied is skipped, so a re-run or a restart resumes
+    with the batches not yet applied.
     """
     import hashlib
     root = output or job_folder(spark, f"upsert_contacts/{hashlib.md5(folder.encode()).hexdigest()[:12]}")
     table = contact_table(spark, root)
-    rows = contacts(spark, folder)
     quarter = (F.year(LOAD_TIME) * 10 + F.quarter(LOAD_TIME)).cast("long")
-    batches = sorted(r[0] for r in rows.select(quarter.alias("q")).distinct().collect())
-    for q in batches:
-        table.merge(rows.filter(quarter == F.lit(q)), q)
+    table.merge_batches(contacts(spark, folder).withColumn("_quarter", quarter), "_quarter")
     return table.read()

@@ -17,6 +17,7 @@ from callscope.operators.clean import fit_cleaning
 from callscope.operators.features import fit_min_max, keyed_split
 from callscope.operators.metrics import METRIC_COLUMNS, binary_report
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
+from callscope.concurrency import in_parallel
 from callscope.plans.preparation import Prepared, current, export_prepared, model_input, prepare, prepared_table
 from callscope.sources.storage import job_folder, materialize, publish
 
@@ -60,10 +61,15 @@ def profile_and_export(spark: SparkSession, prepared: Prepared, name: str) -> No
 
 
 def run_flow(spark: SparkSession, prepared: Prepared, kind: str, name: str, side_outputs: bool) -> DataFrame:
-    predictions, _ = test_predictions(prepared, kind, output=f"{job_folder(spark, name)}/test_predictions")
-    if side_outputs:
-        profile_and_export(spark, prepared, name)
-    return evaluate(predictions)
+    """Train, score and evaluate; the side outputs (when asked) run alongside."""
+    output = f"{job_folder(spark, name)}/test_predictions"
+
+    def model_branch() -> DataFrame:
+        predictions, _ = test_predictions(prepared, kind, output=output)
+        return materialize(evaluate(predictions), f"{kind}-report")
+
+    tasks = [model_branch] + ([lambda: profile_and_export(spark, prepared, name)] if side_outputs else [])
+    return in_parallel(*tasks)[0]
 
 
 def logistic_workflow(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +92,16 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     cleaning = fit_cleaning(rows, outliers=True)
     base = materialize(cleaning.transform(rows, with_outliers=False), "cleaned-contacts")
     with_outliers = materialize(cleaning.outliers.transform(base), "cleaned-contacts-outliers")
-    reports = []
-    for kind, cleaned in (("logistic", base), ("svm", with_outliers)):
+
+    def flow(kind: str, cleaned: DataFrame) -> DataFrame:
         prepared = Prepared(cleaned, cleaning)
         prepared.model_input, prepared.scaling = model_input(cleaned)
         predictions, _ = test_predictions(prepared, kind)
-        reports.append(evaluate(predictions).select(F.lit(kind).alias("model"), *METRIC_COLUMNS, "auc"))
-    return reports[0].unionByName(reports[1])
+        return materialize(evaluate(predictions).select(F.lit(kind).alias("model"), *METRIC_COLUMNS, "auc"),
+                           f"{kind}-report")
+
+    logistic, svm = in_parallel(lambda: flow("logistic", base), lambda: flow("svm", with_outliers))
+    return logistic.unionByName(svm)
 
 
 def fit_on_train(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -97,6 +97,18 @@ class BatchLog:
         except Exception:
             return self.spark.createDataFrame([], "batch_id long, attempt string")
 
+    def committed_ids(self) -> list[int]:
+        """Ids of the committed batches (one short row per batch)."""
+        return [r[0] for r in self._commits().select("batch_id").distinct().collect()]
+
+    def commit_many(self, df: DataFrame, batch_ids: list[int]) -> None:
+        """Write rows of several batches (column ``batch_id``) in one job, then record them."""
+        attempt = uuid.uuid4().hex
+        (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
+         .partitionBy("batch_id", "attempt").parquet(f"{self.root}/data"))
+        markers = self.spark.createDataFrame([(int(b), attempt) for b in batch_ids], "batch_id long, attempt string")
+        markers.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
     def committed(self, batch_id: int) -> bool:
         return bool(self._commits().filter(F.col("batch_id") == batch_id).limit(1).collect())
 
