@@ -52,14 +52,18 @@ def check_attached(body: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
     header_ok = F.lit(True)
     for c in columns:
         header_ok = header_ok & (F.array_position(F.col("_header"), F.lit(c)) > 0)
-    values = {}
-    for c in columns:
-        pos = F.array_position(F.col("_header"), F.lit(c)).cast("int")
-        v = F.get(F.col("_fields"), pos - 1)
-        values[c] = F.when(v != "", v)
-    reasons = [F.when(F.col("_header").isNull(), F.lit("no header")),
-               F.when(~header_ok, F.lit("bad header")),
-               F.when(F.size("_fields") != F.size("_header"), F.lit("field count"))]
+    raw = [F.lit(None).cast("string").alias("_no_header")]
+    for i, c in enumerate(columns):
+        v = F.get(F.col("_fields"), F.array_position(F.col("_header"), F.lit(c)).cast("int") - 1)
+        raw.append(F.when(v != "", v).alias(f"_v{i}"))
+    shape = F.struct(header_ok.alias("_header_ok"), (F.size("_fields") == F.size("_header")).alias("_count_ok"),
+                     F.col("_header").isNull().alias("_missing"), *raw[1:])
+    # A second generator fixes each field's text once; the checks and casts below read it.
+    body = body.select("file_name", "line_no", "line", F.inline(F.array(shape)))
+    values = {c: F.col(f"_v{i}") for i, c in enumerate(columns)}
+    reasons = [F.when(F.col("_missing"), F.lit("no header")),
+               F.when(~F.col("_header_ok"), F.lit("bad header")),
+               F.when(~F.col("_count_ok"), F.lit("field count"))]
     for c in integer:
         bad = values[c].isNotNull() & (~values[c].rlike(INTEGER_TEXT) | values[c].try_cast("int").isNull())
         reasons.append(F.when(bad, F.lit(f"bad {c}")))
