@@ -73,11 +73,13 @@ class SentinelPolicy:
 
     steps: list[PolicyStep]
     sentinel: str = SENTINEL
+    keep_nulls: bool = False
 
     def transform(self, df: DataFrame) -> DataFrame:
         for s in self.steps:
             if s.action == "drop":
-                df = df.filter(col(s.column) != F.lit(self.sentinel))
+                keep = col(s.column) != F.lit(self.sentinel)
+                df = df.filter(F.coalesce(keep, F.lit(True)) if self.keep_nulls else keep)
         replace = {s.column: F.when(col(s.column) == F.lit(self.sentinel),
                                     F.lit(s.replacement).cast("string")).otherwise(col(s.column))
                    for s in self.steps if s.action == "replace"}
@@ -90,7 +92,8 @@ class SentinelPolicy:
 
 
 def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, sentinel: str = SENTINEL,
-                        threshold: int = SENTINEL_THRESHOLD) -> SentinelPolicy:
+                        threshold: int = SENTINEL_THRESHOLD, keep_nulls: bool = False,
+                        exclude_missing: bool = False) -> SentinelPolicy:
     """Learn the sequential placeholder policy in two passes, however many columns drop rows.
 
     The policy is sequential: a column's count is taken on the rows that earlier drops left.
@@ -118,7 +121,7 @@ def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, se
             action, before = "none", []
         elif n_sentinel < threshold:
             action, before = "drop", []
-            alive &= states[:, j] == 0
+            alive &= (states[:, j] != 1) if keep_nulls else (states[:, j] == 0)
         else:
             action, before = "replace", list(drops)
         if action == "drop":
@@ -132,14 +135,16 @@ def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, se
         for c, before in to_replace:
             alive_then = F.lit(True)
             for d in before:
-                alive_then = alive_then & F.coalesce(col(d) != F.lit(sentinel), F.lit(False))
+                alive_then = alive_then & F.coalesce(col(d) != F.lit(sentinel), F.lit(keep_nulls))
+            if exclude_missing:
+                alive_then = alive_then & F.coalesce(col(c) != F.lit(sentinel), F.lit(False))
             entries.append(F.when(alive_then, F.struct(F.lit(c).alias("column"), col(c).alias("value"))))
         pairs = df.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
         counts_df = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
         replaced = {r["column"]: r["winner"] for r in winners(counts_df).collect()}
     steps = [PolicyStep(j + 1, c, n, action, replaced.get(c) if action == "replace" else None, after)
              for j, (c, n, action, _, after) in enumerate(plan)]
-    return SentinelPolicy(steps, sentinel)
+    return SentinelPolicy(steps, sentinel, keep_nulls)
 
 
 @dataclass

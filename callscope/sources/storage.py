@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 
 
 def workspace(spark: SparkSession) -> str:
-    """Return the shared folder for job tables, taken from the session's checkpoint setting."""
+    """Return the shared folder for job tables, taken from the session's checkpoint setting.
+
+    The configured ``spark.checkpoint.dir`` itself is used (not the per-application folder
+    Spark makes inside it), so a restarted application finds its jobs' earlier outputs and
+    streaming checkpoints.
+    """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        folder = sc.getCheckpointDir()
     if not folder:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="callscope-"))
         folder = sc.getCheckpointDir()
@@ -38,9 +43,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/callscope/{name}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
+# Layout version of job folders; a change of stored formats takes a new number, so outputs
+# and checkpoints written by an incompatible earlier layout are never resumed.
+JOB_LAYOUT = "v1"
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder for a named job's versioned outputs, under the workspace."""
-    return f"{workspace(spark)}/callscope/jobs/{name}"
+    """A stable folder for a named job's versioned outputs and checkpoints, under the workspace."""
+    return f"{workspace(spark)}/callscope/jobs/{JOB_LAYOUT}/{name}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -193,3 +193,18 @@ def test_no_predicted_positives(spark):
     df = spark.createDataFrame(SCORES, "score double, y int").withColumn("prediction", F.lit(0))
     r = confusion(df).collect()[0]
     assert r.accuracy == 0.5 and r.recall == 0.0 and r.precision is None and r.f1 is None
+
+
+def test_policy_options_keep_nulls_and_exclude_missing(spark):
+    rows = [("a", "x")] * 150 + [("unknown", "x")] * 5 + [(None, "x")] * 3 + [("b", "unknown")] * 120
+    df = spark.createDataFrame(rows, "p string, q string")
+    default = fit_sentinel_policy(df, ["p", "q"])
+    assert default.transform(df).count() == 270
+    kept = fit_sentinel_policy(df, ["p", "q"], keep_nulls=True)
+    assert kept.transform(df).count() == 273
+    # q: 120 placeholders against 150 'x' on the rows left, so 'x' wins.
+    assert default.steps[1].replacement == "x"
+    rows2 = [("a", "unknown")] * 120 + [("a", "x")] * 100
+    df2 = spark.createDataFrame(rows2, "p string, q string")
+    assert fit_sentinel_policy(df2, ["p", "q"]).steps[1].replacement == "unknown"
+    assert fit_sentinel_policy(df2, ["p", "q"], exclude_missing=True).steps[1].replacement == "x"
