@@ -91,28 +91,42 @@ class SentinelPolicy:
             "position int, column string, unknown_count bigint, action string, replacement string, rows_after bigint")
 
 
-def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, sentinel: str = SENTINEL,
-                        threshold: int = SENTINEL_THRESHOLD, keep_nulls: bool = False,
-                        exclude_missing: bool = False) -> SentinelPolicy:
-    """Learn the sequential placeholder policy in two passes, however many columns drop rows.
+def signature_counts(df: DataFrame, columns: Sequence[str], sentinel: str = SENTINEL) -> tuple[np.ndarray, np.ndarray]:
+    """Rows per signature: for each column, 0 = other value, 1 = placeholder, 2 = NULL.
 
-    The policy is sequential: a column's count is taken on the rows that earlier drops left.
-    Whether a row survives a drop depends only on whether its value is the placeholder, NULL
-    or other. Pass 1 therefore counts rows per *signature* (that three-way state for every
-    column); the table has at most 3^k rows (59,049 for ten columns) whatever the data size,
-    and replaying the policy on it gives every column's exact count at its turn. Pass 2
-    counts values of the replaced columns on the rows alive at each one's turn, in one
-    grouped aggregate, to pick the replacements.
+    One grouped pass; the result has at most 3^k rows for k columns (59,049 for ten),
+    whatever the number of input rows. Returns (states matrix, row counts).
     """
-    columns = list(columns)
     state = [F.when(col(c).isNull(), F.lit(2)).when(is_sentinel(col(c), sentinel), F.lit(1)).otherwise(F.lit(0))
              for c in columns]
     code = sum((s.cast("bigint") * F.lit(3 ** i) for i, s in enumerate(state)), F.lit(0).cast("bigint"))
     table = df.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("n")).collect()
     codes = np.array([r["code"] for r in table], dtype=np.int64)
     counts = np.array([r["n"] for r in table], dtype=np.int64)
-    states = (codes[:, None] // (3 ** np.arange(len(columns), dtype=np.int64))) % 3
-    alive = np.ones(len(codes), dtype=bool)
+    return (codes[:, None] // (3 ** np.arange(len(columns), dtype=np.int64))) % 3, counts
+
+
+def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, sentinel: str = SENTINEL,
+                        threshold: int = SENTINEL_THRESHOLD, keep_nulls: bool = False,
+                        exclude_missing: bool = False,
+                        signatures: tuple[np.ndarray, np.ndarray] | None = None) -> SentinelPolicy:
+    """Learn the sequential placeholder policy in two passes, however many columns drop rows.
+
+    The policy is sequential: a column's count is taken on the rows that earlier drops left.
+    Whether a row survives a drop depends only on whether its value is the placeholder, NULL
+    or other. Pass 1 (``signature_counts``) counts rows per signature of those states;
+    replaying the policy on that bounded table gives every column's exact count at its
+    turn. Pass 2 counts values of the replaced columns on the rows alive at each one's turn,
+    in one grouped aggregate, to pick the replacements. ``signatures`` may be given when
+    pass 1 was already run (e.g. concurrently with other statistics).
+
+    ``keep_nulls`` makes a drop remove only placeholder rows (by default NULL rows go too,
+    as an inequality filter removes them); ``exclude_missing`` picks replacements among
+    real values only (by default the placeholder and NULL are candidates too).
+    """
+    columns = list(columns)
+    states, counts = signatures if signatures is not None else signature_counts(df, columns, sentinel)
+    alive = np.ones(len(counts), dtype=bool)
     drops: list[str] = []
     plan: list[tuple[str, int, str, list[str], int]] = []
     for j, c in enumerate(columns):
@@ -147,6 +161,17 @@ def fit_sentinel_policy(df: DataFrame, columns: Sequence[str] = POLICY_ORDER, se
     return SentinelPolicy(steps, sentinel, keep_nulls)
 
 
+def fill_states(states: np.ndarray, columns: Sequence[str], fills: dict[str, str | None],
+                sentinel: str = SENTINEL) -> np.ndarray:
+    """Signature states after a NULL fill: a NULL takes the state of its column's fill value."""
+    out = states.copy()
+    for j, c in enumerate(columns):
+        value = fills.get(c)
+        if value is not None:
+            out[out[:, j] == 2, j] = 1 if value == sentinel else 0
+    return out
+
+
 @dataclass
 class OutlierReplace:
     """Values strictly outside mean +- k sample deviations become the mean; one pass, no
@@ -202,11 +227,15 @@ def fit_cleaning(df: DataFrame, outliers: bool = False, numeric: Sequence[str] =
     ``df`` is scanned four or five times (means, modes, policy signatures, replacement
     counts, outlier statistics), so pass a materialized table.
     """
-    # The mean fill touches only numeric columns, so the modes can be counted on the input
-    # rows at the same time as the means.
-    mean_fill, mode_fill = in_parallel(lambda: fit_mean_fill(df, numeric), lambda: fit_mode_fill(df, categorical))
+    # The mean fill touches only numeric columns and the mode fill turns a NULL into a known
+    # value, so means, modes and placeholder signatures are all counted on the input rows at
+    # the same time; the signatures are then adjusted for the fill.
+    mean_fill, mode_fill, (states, counts) = in_parallel(
+        lambda: fit_mean_fill(df, numeric), lambda: fit_mode_fill(df, categorical),
+        lambda: signature_counts(df, policy_order, sentinel))
     filled = mode_fill.transform(mean_fill.transform(df))
-    policy = fit_sentinel_policy(filled, policy_order, sentinel, threshold)
+    states = fill_states(states, policy_order, mode_fill.modes, sentinel)
+    policy = fit_sentinel_policy(filled, policy_order, sentinel, threshold, signatures=(states, counts))
     cleaning = Cleaning(mean_fill, mode_fill, policy)
     if outliers:
         cleaning.outliers = fit_outlier_replace(policy.transform(filled), numeric)
