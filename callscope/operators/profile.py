@@ -183,17 +183,19 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[fl
     xs = [F.when(~F.isnan(x), x) for x in xs]
     mean_row = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]).collect()[0]
     means = [mean_row[f"m{i}"] or 0.0 for i in range(len(cols))]
-    centred = [x - F.lit(m) for x, m in zip(xs, means)]
     pattern = sum((F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)),
                   F.lit(0)).cast("bigint")
     products = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs}
                       | {(idx[a], idx[a]) for a, _ in pairs} | {(idx[b], idx[b]) for _, b in pairs})
-    z = [F.coalesce(c, F.lit(0.0)) for c in centred]
+    # Values and centred values are projected once; the aggregate then reads plain columns.
+    prepared = df.select(pattern.alias("pattern"), *[x.alias(f"x{i}") for i, x in enumerate(xs)],
+                         *[F.coalesce(x - F.lit(m), F.lit(0.0)).alias(f"z{i}") for i, (x, m) in enumerate(zip(xs, means))])
+    z = [F.col(f"z{i}") for i in range(len(cols))]
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(cols)):
-        aggs += [F.sum(z[i]).alias(f"s{i}"), F.min(xs[i]).alias(f"lo{i}"), F.max(xs[i]).alias(f"hi{i}")]
+        aggs += [F.sum(z[i]).alias(f"s{i}"), F.min(f"x{i}").alias(f"lo{i}"), F.max(f"x{i}").alias(f"hi{i}")]
     aggs += [F.sum(z[i] * z[j]).alias(f"q{i}_{j}") for i, j in products]
-    rows = df.groupBy(pattern.alias("pattern")).agg(*aggs).collect()
+    rows = prepared.groupBy("pattern").agg(*aggs).collect()
     if not rows:
         return [None] * len(pairs)
     pat = np.array([r["pattern"] for r in rows], dtype=np.int64)
