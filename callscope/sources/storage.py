@@ -2,8 +2,9 @@
 
 Intermediate and output tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so they survive the loss of any executor and cut long lineages.
-Only when that setting is absent (a laptop or a test) does the library pick a fresh local
-folder and register it as the checkpoint folder.
+Only when that setting is absent in a local-mode session (a laptop or a test) does the
+library pick a fresh local folder and register it as the checkpoint folder; on a cluster a
+missing setting is an error, since a machine-local folder would vanish with its executor.
 
 Nothing here deletes data. Re-runnable outputs are *versioned*: every run writes a new
 folder and then records it in a small version log; readers take the newest recorded
@@ -33,6 +34,8 @@ def workspace(spark: SparkSession) -> str:
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for job tables")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="callscope-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
@@ -140,5 +143,6 @@ class BatchLog:
                     .option("basePath", f"{self.root}/data").parquet(f"{self.root}/data"))
         except Exception:
             data = self.spark.createDataFrame([], f"{self.ddl}, batch_id long, attempt string")
-        # The commit log holds one short row per batch, so it is broadcast to the data scan.
-        return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        # The commit log holds one short row per batch; no hint is given, so the planner
+        # broadcasts it from its measured file size while small and shuffles once it is not.
+        return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
