@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callscope.columns import FEED_COLUMNS
 from callscope.plans.preparation import clean, export_prepared, model_input, prepared_table
 from callscope.plans.training import evaluate, test_predictions
-from callscope.sources.feed import check_lines, split_checked
+from callscope.sources.feed import check_lines, reject_summary, split_checked
 from callscope.sources.storage import job_folder, latest_version, materialize, publish
 from callscope.sources.tables import read_table
 
@@ -43,6 +43,12 @@ def read_contact_feed(spark: SparkSession, folder: str, output: str | None = Non
     return spark.read.parquet(latest_version(spark, f"{root}/rows"))
 
 
+def feed_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded file and reason, the rejected lines and the share of the file they make,
+    so each branch can be told which files to fix and why."""
+    return reject_summary(check_lines(read_table(spark, folder, "feed_lines")))
+
+
 def _split_parts():
     return [F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")]
 

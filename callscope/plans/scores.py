@@ -8,6 +8,8 @@ the score exceeds one half.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ DEFAULT_VERSION = "resp_v2"
 THRESHOLD = 0.5
 
 
-def scored_rows(scores: DataFrame, contacts: DataFrame, model_version: str | None = None) -> DataFrame:
-    """(contact_id, model_version, score, y, campaign_id, prediction) per scored pair.
+def scored_rows(scores: DataFrame, contacts: DataFrame, model_version: str | None = None,
+                contact_columns: Sequence[str] = ()) -> DataFrame:
+    """(contact_id, model_version, score, y, campaign_id, prediction, *contact_columns) per
+    scored pair; ``contact_columns`` are further columns of the contact's latest row.
 
     Both inputs are shuffled once on contact_id: the score side is hash-partitioned on
     contact_id before its per-pair window (a finer grouping that this partitioning already
@@ -31,10 +35,12 @@ def scored_rows(scores: DataFrame, contacts: DataFrame, model_version: str | Non
         scores = scores.filter(F.col("model_version") == F.lit(model_version))
     latest = latest_rows(scores.select(KEY, "model_version", "scored_at", "score_id", "score").repartition(KEY),
                          [KEY, "model_version"], [F.col("scored_at").desc(), F.col("score_id").desc()])
-    labels = current_contacts(contacts.select(KEY, "loaded_at", LABEL, "campaign_id")).select(KEY, LABEL, "campaign_id")
+    extra = list(contact_columns)
+    labels = (current_contacts(contacts.select(KEY, "loaded_at", LABEL, "campaign_id", *extra))
+              .select(KEY, LABEL, "campaign_id", *extra))
     return (latest.filter(F.col("score").isNotNull()).join(labels, KEY)
             .withColumn("prediction", F.when(F.col("score") > F.lit(THRESHOLD), 1).otherwise(0))
-            .select(KEY, "model_version", "score", LABEL, "campaign_id", "prediction"))
+            .select(KEY, "model_version", "score", LABEL, "campaign_id", "prediction", *extra))
 
 
 def _scored(spark: SparkSession, folder: str, model_version: str | None) -> DataFrame:
@@ -102,3 +108,29 @@ def metrics_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     return cells.join(auc, keys).select(*keys, "n", "positives", "tp", "fp", "tn", "fn", "auc")
 
 
+
+
+def campaign_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking and calibration of every model version per campaign and calendar month.
+
+    One row per (model_version, campaign_id, month) with a scored row, month being the first
+    day of the month of the contact's latest ``contacted_at``: n, positives, the mean score,
+    the subscription rate, the calibration gap (mean score minus rate; positive when the
+    model over-promises) and the exact AUC. Read over the months, it shows when a model
+    stops ranking well or drifts away from the observed rate in some campaign.
+
+    The counts and means are partial aggregates, and the AUC is the distributed one, so the
+    campaign holding a large share of contacts costs no more than its share of rows.
+    """
+    rows = (scored_rows(read_table(spark, folder, "campaign_scores"), read_table(spark, folder, "contacts"),
+                        None, ("contacted_at",))
+            .withColumn("month", F.trunc(F.col("contacted_at"), "month")))
+    keys = ["model_version", "campaign_id", "month"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    F.count_if(F.col(LABEL) == 1).alias("positives"),
+                                    F.avg("score").alias("mean_score"))
+    auc = roc_auc(rows, "score", LABEL, by=keys).select(*keys, "auc")
+    rate = F.col("positives") / F.col("n")
+    return (stats.join(auc, keys)
+            .select(*keys, "n", "positives", "mean_score", rate.alias("subscription_rate"),
+                    (F.col("mean_score") - rate).alias("calibration_gap"), "auc"))

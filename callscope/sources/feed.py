@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.columns import FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER
@@ -118,3 +118,26 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): typed accepted rows and quarantined lines with their reason."""
     return split_checked(check_lines(lines))
+
+
+def reject_summary(checked: DataFrame) -> DataFrame:
+    """Rejected lines per file and reason, with each file's share of lines quarantined.
+
+    Input: a checked-lines table (file_name, reason, ...), ``reason`` NULL for accepted
+    lines. Output: file_name, reason, rejected (lines with that reason), file_lines (the
+    file's checked data lines), share (rejected / file_lines) and file_share (all of the
+    file's rejected lines / file_lines); files without rejects give no row.
+
+    One grouped pass with map-side partial counts; the per-file totals are a window over
+    the aggregated table, which holds at most one row per file and outcome, so a file with
+    a large share of all lines costs no more than its partial counts.
+    """
+    per_reason = checked.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    per_file = Window.partitionBy("file_name")
+    rejected = F.when(F.col("reason").isNotNull(), F.col("rejected")).otherwise(F.lit(0))
+    return (per_reason.withColumn("file_lines", F.sum("rejected").over(per_file))
+            .withColumn("file_rejected", F.sum(rejected).over(per_file))
+            .filter(F.col("reason").isNotNull())
+            .select("file_name", "reason", "rejected", "file_lines",
+                    (F.col("rejected") / F.col("file_lines")).alias("share"),
+                    (F.col("file_rejected") / F.col("file_lines")).alias("file_share")))

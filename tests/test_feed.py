@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Row
 
 from callscope.columns import FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER
-from callscope.sources.feed import parse_lines
+from callscope.sources.feed import check_lines, parse_lines, reject_summary
 from tests.conftest import data_root
 
 
@@ -92,6 +92,29 @@ def test_handmade_lines(spark):
     assert {r.reason for r in rejects.collect() if r.file_name == "f3"} == {"no header"}
 
 
+def test_reject_summary_counts(spark):
+    lines = spark.read.parquet(os.path.join(data_root(), "odd", "feed_lines.parquet"))
+    checked = check_lines(lines)
+    got = {(r.file_name, r.reason): r for r in reject_summary(checked).collect()}
+    want_rows, want_rejects = reference_parse([r.asDict() for r in lines.collect()])
+    file_lines, file_rejected = {}, {}
+    for name, _ in want_rows:
+        file_lines[name] = file_lines.get(name, 0) + 1
+    for name, _ in want_rejects:
+        file_lines[name] = file_lines.get(name, 0) + 1
+        file_rejected[name] = file_rejected.get(name, 0) + 1
+    per_reason = {}
+    for r in checked.filter("reason IS NOT NULL").select("file_name", "reason").collect():
+        per_reason[(r.file_name, r.reason)] = per_reason.get((r.file_name, r.reason), 0) + 1
+    assert set(got) == set(per_reason)
+    assert {name for name, _ in got} == set(file_rejected)
+    for (name, reason), row in got.items():
+        assert row.rejected == per_reason[(name, reason)]
+        assert row.file_lines == file_lines[name]
+        assert row.share == row.rejected / file_lines[name]
+        assert row.file_share == file_rejected[name] / file_lines[name]
+
+
 def test_csv_module_agrees_on_plain_quoting():
     line = 'a,"b,c",d'
     assert split_line(line) == next(csv.reader([line]))

@@ -28,6 +28,7 @@ JOBS = {
     "f1_score": scores.f1_score,
     "classification_metrics": scores.classification_metrics,
     "evaluate_scores_by_model": scores.evaluate_scores_by_model,
+    "campaign_model_drift": scores.campaign_model_drift,
     "metrics_by_campaign": scores.metrics_by_campaign,
     "campaign_conversion": contacts.campaign_conversion,
     "index_categories": preparation.index_categories,
