@@ -13,6 +13,7 @@ from callscope.columns import (
 from callscope.functions.expressions import col
 from callscope.operators.clean import fit_mean_fill, fit_mode_fill, fit_outlier_replace, fit_sentinel_policy
 from callscope.operators.features import keyed_split as add_keyed_split
+from callscope.operators.history import field_changes
 from callscope.operators.features import random_split as add_random_split
 from callscope.operators.profile import value_counts, winners
 from callscope.operators.upsert import LatestRowTable
@@ -164,3 +165,15 @@ def upsert_contacts(spark: SparkSession, folder: str, output: str | None = None)
     quarter = (F.year(LOAD_TIME) * 10 + F.quarter(LOAD_TIME)).cast("long")
     table.merge_batches(contacts(spark, folder).withColumn("_quarter", quarter), "_quarter")
     return table.read()
+
+
+def contact_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each correction changed: one row per contact, delivery and changed field, with
+    the previous distinct delivery's value and the new one as text.
+
+    Every contact column except the key and the delivery time is compared, so late
+    subscriptions, corrected call lengths and filled-in answers all show up; exact repeated
+    deliveries change nothing and give no row.
+    """
+    fields = [c for c in CONTACT_COLUMNS if c not in (KEY, LOAD_TIME)]
+    return field_changes(read_table(spark, folder, "contacts"), KEY, LOAD_TIME, fields)

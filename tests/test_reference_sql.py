@@ -11,6 +11,7 @@ JOBS = {
     "select_model_inputs": contacts.select_model_inputs,
     "filter_contacts_by_values": contacts.filter_contacts_by_values,
     "drop_unknown_rows": contacts.drop_unknown_rows,
+    "contact_history_changes": contacts.contact_history_changes,
     "fill_numeric_nulls": contacts.fill_numeric_nulls,
     "fill_category_nulls": contacts.fill_category_nulls,
     "replace_unknown_with_mode": contacts.replace_unknown_with_mode,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callscope.operators import profile as P
 from callscope.operators.clean import fit_mean_fill, fit_mode_fill, fit_outlier_replace, fit_sentinel_policy
 from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split
+from callscope.operators.history import field_changes
 from callscope.operators.metrics import binary_report, confusion, roc_auc
 from callscope.operators.models import fit_logistic
 
@@ -208,3 +209,16 @@ def test_policy_options_keep_nulls_and_exclude_missing(spark):
     df2 = spark.createDataFrame(rows2, "p string, q string")
     assert fit_sentinel_policy(df2, ["p", "q"]).steps[1].replacement == "unknown"
     assert fit_sentinel_policy(df2, ["p", "q"], exclude_missing=True).steps[1].replacement == "x"
+
+
+def test_field_changes_between_deliveries(spark):
+    rows = [
+        (1, 10, 100, "a"), (1, 10, 100, "a"),   # an exact repeated delivery
+        (1, 20, 120, "a"), (1, 30, 120, None),  # call length corrected, then note cleared
+        (2, 10, None, "b"), (2, 20, 50, "b"),   # a missing value filled in
+        (3, 10, 5, "c"),                        # a single delivery
+    ]
+    df = spark.createDataFrame(rows, "id int, t int, duration int, note string")
+    got = sorted(tuple(r) for r in field_changes(df, "id", "t", ["duration", "note"]).collect())
+    assert got == [(1, 20, 10, "duration", "100", "120"), (1, 30, 20, "note", "a", None),
+                   (2, 20, 10, "duration", None, "50")]
