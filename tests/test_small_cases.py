@@ -222,3 +222,16 @@ def test_field_changes_between_deliveries(spark):
     got = sorted(tuple(r) for r in field_changes(df, "id", "t", ["duration", "note"]).collect())
     assert got == [(1, 20, 10, "duration", "100", "120"), (1, 30, 20, "note", "a", None),
                    (2, 20, 10, "duration", None, "50")]
+
+
+def test_correlation_of_values_far_from_zero(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    a = 1e9 + rng.normal(0, 1, 400)
+    b = 1e9 + 0.5 * (a - 1e9) + rng.normal(0, 1, 400)
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    keep = [i for i in range(400) if i % 7]
+    want = np.corrcoef(a[keep], b[keep])[0, 1]
+    got = {(r.column_a, r.column_b): r.corr for r in P.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got[("a", "b")] == pytest.approx(want, abs=1e-9)
