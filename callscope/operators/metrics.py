@@ -63,22 +63,38 @@ def roc_auc(df: DataFrame, score: str, label: str = "y", by: Sequence[str] = (),
     every score, the negatives scoring lower. No step holds more than one partition's
     scores, however many rows share a group.
     """
-    spark = df.sparkSession
     g = list(by) if by else ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    per_score = base.groupBy(*[col(c) for c in g], col(score).alias("_s")).agg(
+    ranged = score_counts(base, score, label, g, bins or partitions)
+    out = auc_of_counts(ranged, g, binned=bins is not None)
+    return out if by else out.drop("_all")
+
+
+def score_counts(df: DataFrame, score: str, label: str, keys: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """(keys..., _s, _n, _pos, _neg, _bucket): rows, positives and negatives per distinct
+    score, range-partitioned by (keys, score) into ``_bucket`` and written once."""
+    spark = df.sparkSession
+    g = list(keys)
+    per_score = df.groupBy(*[col(c) for c in g], col(score).alias("_s")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(col(label) == 1).cast("double").alias("_pos"),
         F.count_if(col(label) == 0).cast("double").alias("_neg"))
-    n_parts = bins or partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Written once: range bounds come from a sample, so every consumer must see the same
     # assignment of scores to partitions.
-    ranged = materialize(per_score.repartitionByRange(n_parts, *[F.col(c) for c in g], F.col("_s"))
-                         .withColumn("_bucket", F.spark_partition_id()), "auc-ranges")
+    return materialize(per_score.repartitionByRange(n_parts, *[F.col(c) for c in g], F.col("_s"))
+                       .withColumn("_bucket", F.spark_partition_id()), "auc-ranges")
+
+
+def auc_of_counts(ranged: DataFrame, keys: Sequence[str], binned: bool = False) -> DataFrame:
+    """(keys..., n, positives, auc) from a ``score_counts`` table; with ``binned`` each
+    bucket's scores count as tied."""
+    g = list(keys)
     totals = ranged.groupBy(*g, "_bucket").agg(F.sum("_pos").alias("_pb"), F.sum("_neg").alias("_nb"))
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_neg_before", F.coalesce(F.sum("_nb").over(before), F.lit(0.0)))
-    if bins:
+    if binned:
         pairs = totals.withColumn("_u", F.col("_pb") * (F.col("_neg_before") + F.lit(0.5) * F.col("_nb")))
         u = pairs.groupBy(*g).agg(F.sum("_u").alias("_u"))
     else:
@@ -89,10 +105,36 @@ def roc_auc(df: DataFrame, score: str, label: str = "y", by: Sequence[str] = (),
                                                       + F.lit(0.5) * F.col("_neg")))
              .groupBy(*g).agg(F.sum("_u").alias("_u")))
     sizes = ranged.groupBy(*g).agg(F.sum("_n").alias("n"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_q"))
-    out = (sizes.join(u, g, "left")
-           .select(*g, F.col("n").cast("bigint").alias("n"), F.col("_p").cast("bigint").alias("positives"),
-                   F.when((F.col("_p") > 0) & (F.col("_q") > 0),
-                          F.col("_u") / (F.col("_p") * F.col("_q"))).alias("auc")))
+    return (sizes.join(u, g, "left")
+            .select(*g, F.col("n").cast("bigint").alias("n"), F.col("_p").cast("bigint").alias("positives"),
+                    F.when((F.col("_p") > 0) & (F.col("_q") > 0),
+                           F.col("_u") / (F.col("_p") * F.col("_q"))).alias("auc")))
+
+
+def threshold_report(df: DataFrame, score: str, label: str = "y", threshold: float = 0.5,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """(by..., n, tp, fp, tn, fn, accuracy, precision, recall, f1, auc, positives,
+    mean_score) where the prediction is ``score > threshold``.
+
+    Because the prediction is a function of the score, the confusion cells and the mean
+    score are sums over the per-score counts that the AUC needs anyway, so the rows are
+    read and aggregated once for everything.
+    """
+    g = list(by) if by else ["_all"]
+    base = df if by else df.withColumn("_all", F.lit(0))
+    ranged = score_counts(base, score, label, g)
+    # A NULL score predicts 0, as the row-level rule does.
+    above = F.coalesce(F.col("_s") > F.lit(threshold), F.lit(False))
+    cells = ranged.groupBy(*g).agg(
+        F.sum(F.when(above, F.col("_pos")).otherwise(0.0)).cast("bigint").alias("tp"),
+        F.sum(F.when(above, F.col("_neg")).otherwise(0.0)).cast("bigint").alias("fp"),
+        F.sum(F.when(~above, F.col("_neg")).otherwise(0.0)).cast("bigint").alias("tn"),
+        F.sum(F.when(~above, F.col("_pos")).otherwise(0.0)).cast("bigint").alias("fn"),
+        F.sum(F.col("_s") * F.col("_n")).alias("_score_sum"))
+    auc = auc_of_counts(ranged, g)
+    out = (with_ratios(auc.join(cells, g))
+           .withColumn("mean_score", F.col("_score_sum") / F.col("n"))
+           .select(*g, *METRIC_COLUMNS, "auc", "positives", "mean_score"))
     return out if by else out.drop("_all")
 
 

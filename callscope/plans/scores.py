@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.columns import KEY, LABEL
-from callscope.operators.metrics import binary_report, confusion, roc_auc
+from callscope.operators.metrics import METRIC_COLUMNS, confusion, roc_auc, threshold_report
 from callscope.sources.tables import current_contacts, latest_rows, read_table
 
 DEFAULT_VERSION = "resp_v2"
@@ -43,9 +43,10 @@ def scored_rows(scores: DataFrame, contacts: DataFrame, model_version: str | Non
             .select(KEY, "model_version", "score", LABEL, "campaign_id", "prediction", *extra))
 
 
-def _scored(spark: SparkSession, folder: str, model_version: str | None) -> DataFrame:
+def _scored(spark: SparkSession, folder: str, model_version: str | None,
+            contact_columns: Sequence[str] = ()) -> DataFrame:
     return scored_rows(read_table(spark, folder, "campaign_scores"), read_table(spark, folder, "contacts"),
-                       model_version)
+                       model_version, contact_columns)
 
 
 def roc_auc_of_scores(spark: SparkSession, folder: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
@@ -86,28 +87,26 @@ def f1_score(spark: SparkSession, folder: str, model_version: str = DEFAULT_VERS
 
 def classification_metrics(spark: SparkSession, folder: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """All quality figures of one model version in one row."""
-    return binary_report(_scored(spark, folder, model_version), LABEL, "prediction", "score")
+    return (threshold_report(_scored(spark, folder, model_version), "score", LABEL, THRESHOLD)
+            .select(*METRIC_COLUMNS, "auc"))
 
 
 def evaluate_scores_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """All quality figures of every model version, one row per version."""
-    return binary_report(_scored(spark, folder, None), LABEL, "prediction", "score", by=["model_version"])
+    return (threshold_report(_scored(spark, folder, None), "score", LABEL, THRESHOLD, by=["model_version"])
+            .select("model_version", *METRIC_COLUMNS, "auc"))
 
 
 def metrics_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and AUC per (model version, campaign).
 
-    A campaign can hold a large share of all contacts; the confusion counts are partial
-    aggregates and the AUC never gathers a group's scores in one task, so a hot campaign
-    costs no more than its share of rows.
+    A campaign can hold a large share of all contacts; counts and AUC come from one
+    per-score partial aggregate of the scored rows, and the AUC never gathers a group's
+    scores in one task, so a hot campaign costs no more than its share of rows.
     """
-    rows = _scored(spark, folder, None)
     keys = ["model_version", "campaign_id"]
-    cells = confusion(rows, LABEL, "prediction", keys)
-    auc = roc_auc(rows, "score", LABEL, by=keys).select(*keys, "positives", "auc")
-    return cells.join(auc, keys).select(*keys, "n", "positives", "tp", "fp", "tn", "fn", "auc")
-
-
+    report = threshold_report(_scored(spark, folder, None), "score", LABEL, THRESHOLD, by=keys)
+    return report.select(*keys, "n", "positives", "tp", "fp", "tn", "fn", "auc")
 
 
 def campaign_model_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,18 +118,14 @@ def campaign_model_drift(spark: SparkSession, folder: str) -> DataFrame:
     model over-promises) and the exact AUC. Read over the months, it shows when a model
     stops ranking well or drifts away from the observed rate in some campaign.
 
-    The counts and means are partial aggregates, and the AUC is the distributed one, so the
-    campaign holding a large share of contacts costs no more than its share of rows.
+    Counts, means and AUC all come from one per-score partial aggregate of the scored rows,
+    and the AUC is the distributed one, so the campaign holding a large share of contacts
+    costs no more than its share of rows.
     """
-    rows = (scored_rows(read_table(spark, folder, "campaign_scores"), read_table(spark, folder, "contacts"),
-                        None, ("contacted_at",))
+    rows = (_scored(spark, folder, None, contact_columns=("contacted_at",))
             .withColumn("month", F.trunc(F.col("contacted_at"), "month")))
     keys = ["model_version", "campaign_id", "month"]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.count_if(F.col(LABEL) == 1).alias("positives"),
-                                    F.avg("score").alias("mean_score"))
-    auc = roc_auc(rows, "score", LABEL, by=keys).select(*keys, "auc")
+    report = threshold_report(rows, "score", LABEL, THRESHOLD, by=keys)
     rate = F.col("positives") / F.col("n")
-    return (stats.join(auc, keys)
-            .select(*keys, "n", "positives", "mean_score", rate.alias("subscription_rate"),
-                    (F.col("mean_score") - rate).alias("calibration_gap"), "auc"))
+    return report.select(*keys, "n", "positives", "mean_score", rate.alias("subscription_rate"),
+                         (F.col("mean_score") - rate).alias("calibration_gap"), "auc")
