@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import simhash
+from callscope.llm import pieces, simhash
 from callscope.llm.common import table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them restores the text, as (doc_id,
+    n_ids, ids, restored). NULL texts count as empty."""
+    model = pieces.read_model(tokenizer_file(PIECE_MODEL))
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
+    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
+                        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("restored"))
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, as (doc_id, fingerprint in 16 hex
