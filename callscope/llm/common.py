@@ -3,8 +3,10 @@ connected components and streaming over sorted runs."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections.abc import Iterator
+from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -16,7 +18,14 @@ WORD = r"[^ \t-\r]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``."""
+    """The Parquet table ``name`` of ``folder``.
+
+    Python workers that start later also look for this package where the driver has it, so a
+    checkout on a shared disk needs no installation.
+    """
+    root, workers = str(Path(__file__).parents[2]), spark.sparkContext.environment
+    if root not in workers.get("PYTHONPATH", "").split(os.pathsep):
+        workers["PYTHONPATH"] = os.pathsep.join(filter(None, [root, workers.get("PYTHONPATH")]))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

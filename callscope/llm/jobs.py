@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import pieces, simhash
-from callscope.llm.common import table
+from callscope.llm import mixing, near_vectors, pieces, secret_scan, simhash, token_files, top_vectors, toxicity, url_rules, warc
+from callscope.llm.common import scratch_path, stored, table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
+#: Payload size from which equal pages are stored once.
+REVISIT_BYTES = 0
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,3 +37,82 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     digits, component_id)."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, group and whether it stays for every vector of ``embeddings``."""
+    return near_vectors.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as binary files and read them back: per document its
+    place, length and checksum."""
+    with open(tokenizer_file(BYTE_VOCABULARY), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), path, vocabulary)
+    return token_files.read_token_files(spark, path)
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """The third of documents whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Fit to the labelled documents that are not held out."""
+    labels = table(spark, folder, "labels").where(~is_held_out()).select("doc_id", "toxic")
+    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and 1 as prediction from a score of 0.7."""
+    model = fit_toxicity(spark, folder)
+    scored = table(spark, folder, "documents").select("doc_id", is_held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans, and a digest of the pattern spans."""
+    scanned = table(spark, folder, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))
+    return scanned.select("doc_id", *(f"found.{c}" for c in ("n_assign", "n_access", "n_hex", "base_sha256", "spans")))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is to be crawled, and the given rule that says so, if any."""
+    return url_rules.judge(table(spark, folder, "pages"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, equal payloads once, and read the archives back.
+
+    Of pages with equal payloads the one with the largest page_id holds it; the others refer to it.
+    """
+    pages = table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    digests = stored(pages.select("page_id", F.length("payload").alias("size"), warc.payload_digest(F.col("payload")).alias("digest")), "digests")
+    kept = digests.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    known = digests.join(kept, "digest", "left").select(
+        "page_id", "digest", F.when(F.col("refers_to") != F.col("page_id"), F.col("refers_to")).alias("refers_to"))
+    path = scratch_path(spark, "warc")
+    warc.write_archives(pages.join(known, "page_id"), path)
+    found = warc.reassembled(warc.read_records(spark, path))
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    digest = F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(warc.payload_digest(F.col("payload")))
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
+                        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight by quality label: good documents are four times as likely as bad ones."""
+    return table(spark, folder, "labels").where("quality is not null").select(
+        "doc_id", F.when(F.col("quality") == 1, 2.0).otherwise(0.5).alias("weight"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    return mixing.mix(table(spark, folder, "documents"), quality=document_quality(spark, folder))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return top_vectors.top_by_inner_product(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

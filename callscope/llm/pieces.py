@@ -13,9 +13,11 @@ encoding: the one piece that ends there and that merging leaves apart from the p
 from __future__ import annotations
 
 import re
-from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,17 @@ WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words, and pairs of pieces, that a Python worker remembers before it starts afresh.
 REMEMBERED = 600_000
 #: Characters of text that a task splits into words at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
+
+
+class State(NamedTuple):
+    """Forward state of a word's prefix: its last piece (None for an unknown character), all its
+    ids, which pieces are known to fit or not to fit next, and its score."""
+
+    piece: str | None
+    ids: bytes
+    after: dict[str, bool]
+    score: float
 
 
 class Pieces:
@@ -42,12 +54,14 @@ class Pieces:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.text) if library.is_byte(i)}
         special = {i for i in range(size) if library.is_control(i) or library.is_unknown(i) or library.is_byte(i)}
         self.score = {p: library.get_score(i) for i, p in enumerate(self.text) if i not in special}
-        self.id = {p: i for i, p in enumerate(self.text) if i not in special}
-        self.longest = max(map(len, self.id), default=1)
+        self.packed = {p: pack("i", i) for i, p in enumerate(self.text)}
+        self.codes = {p: self.packed[p] for p in self.score}
+        self.longest = max(map(len, self.codes), default=1)
         self.unigram = unigram
         self.worst = min(self.score.values(), default=0.0) - 10.0
         self.normalize = library.normalize
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.after: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
         self.known: dict[str, bytes] = {"": b""}
         self.plain = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.text)]
         for byte, i in self.bytes.items():
@@ -69,47 +83,43 @@ class Pieces:
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether merging leaves ``piece`` whole and apart from the piece before it, if any."""
+        self.pairs += 1
         return self.merged(before + piece) == [x for x in (before, piece) if x]
 
-    def last_piece(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
+    def unknown_char(self, char: str, before: State) -> State:
+        """State after a character without a piece: its bytes, or else one unknown id for all
+        such characters in a row."""
+        codes = b"".join(self.packed[self.text[self.bytes[b]]] for b in char.encode()) if self.bytes else (
+            b"" if before.piece is None else pack("i", self.unknown))
+        return State(None, before.ids + codes, self.after[""], before.score + self.worst)
+
+    def last_piece(self, word: str, end: int, states: list[State]) -> State:
         """Forward state of word[:end] in a byte-pair model: exactly one last piece fits."""
-        apart, vocabulary = self.apart, self.id
+        codes = self.codes
         for start in range(end - 1, max(-1, end - self.longest - 1), -1):
             piece = word[start:end]
-            if piece in vocabulary:
-                before = states[start][1]
-                pair = before, piece
-                fits = apart.get(pair)
+            code = codes.get(piece)
+            if code is not None:
+                state = states[start]
+                fits = state.after.get(piece)
                 if fits is None:
-                    fits = apart[pair] = self.fits(before if before in vocabulary else "", piece)
+                    fits = state.after[piece] = self.fits(state.piece or "", piece)
                 if fits:
-                    return 0.0, piece
-        return 0.0, word[end - 1]
+                    return State(piece, state.ids + code, self.after[piece], 0.0)
+        return self.unknown_char(word[end - 1], states[end - 1])
 
-    def best_piece(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
+    def best_piece(self, word: str, end: int, states: list[State]) -> State:
         """Forward state of word[:end] in a unigram model: the best score and its last piece."""
-        found = [(states[start][0] + self.score[word[start:end]], word[start:end])
-                 for start in range(max(0, end - self.longest), end) if word[start:end] in self.id]
-        if word[end - 1] not in self.id:
-            found.append((states[end - 1][0] + self.worst, word[end - 1]))
-        return max(found, key=lambda state: state[0])
-
-    def ids(self, pieces: Iterable[str]) -> list[int]:
-        """Ids of pieces; a character without one becomes its bytes, or else the unknown id."""
-        out = []
-        for piece in pieces:
-            if piece in self.id:
-                out.append(self.id[piece])
-            elif self.bytes:
-                out.extend(self.bytes[b] for b in piece.encode("utf-8", "replace"))
-            elif not out or out[-1] != self.unknown:
-                out.append(self.unknown)
-        return out
+        found = [State(piece, states[start].ids + self.codes[piece], {}, states[start].score + self.score[piece])
+                 for start in range(max(0, end - self.longest), end) if (piece := word[start:end]) in self.codes]
+        if word[end - 1] not in self.codes:
+            found.append(self.unknown_char(word[end - 1], states[end - 1]))
+        return max(found, key=lambda state: state.score)
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each of the distinct words with its ids as packed 32-bit integers."""
         step = self.best_piece if self.unigram else self.last_piece
-        states: list[tuple[float, str]] = [(0.0, "")]
+        states = [State("", b"", self.after[""], 0.0)]
         last = ""
         for word in sorted(words):
             shared = 0
@@ -120,11 +130,8 @@ class Pieces:
             del states[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 states.append(step(word, end, states))
-            last, pieces, at = word, [], len(word)
-            while at:
-                pieces.append(states[at][1])
-                at -= len(pieces[-1])
-            yield word, array("i", self.ids(reversed(pieces))).tobytes()
+            last = word
+            yield word, states[-1].ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit integers."""
@@ -132,8 +139,8 @@ class Pieces:
                  for t in map(self.normalize, texts)]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        if len(self.apart) > REMEMBERED:
-            self.apart = {}
+        if self.pairs > REMEMBERED:
+            self.after, self.pairs = defaultdict(dict), 0
         self.known.update(self.encode_words(set().union(*split) - self.known.keys()))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))

@@ -9,7 +9,7 @@ pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -64,20 +64,23 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return hashed.mapInArrow(_majority, "doc_id long, fp long")
 
 
-def spanning_links(fp: np.ndarray, node: np.ndarray, max_bits: int) -> list[np.ndarray]:
-    """Links that connect the same fingerprints as all pairs within ``max_bits`` do, one per
-    fingerprint at most: each round links all that one known member reaches."""
-    found, left = [], np.arange(len(fp))
+def spanning_links(near: Callable[[int, np.ndarray], np.ndarray], node: np.ndarray) -> list[np.ndarray]:
+    """Links that connect the same nodes as all links do, one per node at most.
+
+    ``near`` tells which of the given positions are linked with a position. Each round links all
+    that one known member reaches.
+    """
+    found, left = [], np.arange(len(node))
     while len(left) > 1:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            near = np.bitwise_count(fp[left] ^ fp[at]) <= max_bits
-            if near.any():
-                new = left[near]
+            linked = near(at, left)
+            if linked.any():
+                new = left[linked]
                 found.append(np.stack([np.full(len(new), node[at]), node[new]]))
                 reached.extend(new)
-                left = left[~near]
+                left = left[~linked]
     return found
 
 
@@ -98,7 +101,8 @@ def _linked(max_bits: int, most: int):
             pairs = pairs[np.bitwise_count(fp[pairs] ^ fp[pairs + 1]) <= max_bits]
             found = [np.stack([node[pairs], node[pairs + 1]])]
             for at, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-                found += spanning_links(fp[at:at + size], node[at:at + size], max_bits)
+                own = fp[at:at + size]
+                found += spanning_links(lambda i, left: np.bitwise_count(own[left] ^ own[i]) <= max_bits, node[at:at + size])
             links = np.unique(np.concatenate(found, axis=1), axis=1)
             empty = pa.nulls(links.shape[1], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), empty, empty, empty],
@@ -110,7 +114,7 @@ def _bits(at: int, size: int) -> Column:
     return F.shiftrightunsigned("fp", at).bitwiseAND(F.lit((1 << size) - 1))
 
 
-def _variants(at: int, size: int) -> list[Column]:
+def variants(at: int, size: int) -> list[Column]:
     """Index keys of one segment: the segment itself, then with each of its bits deleted."""
     segment = _bits(at, size)
     kept = [segment, *(segment.bitwiseAND(F.lit(((1 << size) - 1) ^ (1 << bit))) for bit in range(size))]
@@ -132,11 +136,11 @@ def link_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS, run_rows: int
     def runs(keyed: DataFrame, most: int) -> DataFrame:
         return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(max_bits, most), out)
 
-    keyed = nodes.select("node", "fp", F.explode(F.array(*_variants(0, 32), *_variants(32, 32))).alias("key"))
+    keyed = nodes.select("node", "fp", F.explode(F.array(*variants(0, 32), *variants(32, 32))).alias("key"))
     first = stored(runs(keyed, run_rows), "variant-runs")
     # Keys of the lower half are below 33 << 32; the other half then starts at bit 32.
-    other = F.when(F.col("key") < F.lit(64 << 32), F.array(*_variants(32, 16), *_variants(48, 16)))
-    other = other.otherwise(F.array(*_variants(0, 16), *_variants(16, 16)))
+    other = F.when(F.col("key") < F.lit(64 << 32), F.array(*variants(32, 16), *variants(48, 16)))
+    other = other.otherwise(F.array(*variants(0, 16), *variants(16, 16)))
     finer = (first.where("a is null").select("node", "fp", "key", F.explode(other).alias("part"))
              .select("node", "fp", F.xxhash64("key", "part").alias("key")))
     return first.where("a is not null").select("a", "b").union(runs(finer, 1 << 19).select("a", "b"))
