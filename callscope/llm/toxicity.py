@@ -82,7 +82,7 @@ def likely_labels(fired: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.
     return likely
 
 
-def fit_linear(fired: np.ndarray, likely: np.ndarray, penalty: float = 0.02, rounds: int = 60) -> tuple[np.ndarray, float]:
+def fit_linear(fired: np.ndarray, likely: np.ndarray, penalty: float = 0.001, rounds: int = 60) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton's method, as (weights, intercept)."""
     x = np.c_[fired, np.ones(len(fired))]
     ridge = np.r_[np.full(fired.shape[1], penalty), 1e-6]
