@@ -11,6 +11,7 @@ range of ids is read by unpacking the blocks it lies in.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -23,6 +24,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from callscope.llm.common import stored
 
+#: Byte-level vocabularies write white space, control and other invisible bytes as characters from 256 on.
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or b >= 161) or b == 173)}
+STOPS = ".,;:!?"
 MAGIC = b"TOKS"
 BLOCK_IDS = 8192
 #: Ids after which a task closes a file.
@@ -94,15 +98,24 @@ class Encoder(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.by_word = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and not self.tokenizer.normalizer
+        split = self.tokenizer.pre_tokenizer
+        self.by_word = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not self.tokenizer.normalizer
+        self.signs = {sign: self.whole(sign) for sign in STOPS}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Uneven
-        self[word] = ids = self.whole(" " + word)
+        if word.isalpha():  # the model gets it in one part
+            part = f" {word}".encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        elif word[-1] in STOPS and word[:-1].isalpha():  # letters and signs are never in one part
+            ids = self[word[:-1]] + self.signs[word[-1]]
+        else:
+            ids = self.whole(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
