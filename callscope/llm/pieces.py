@@ -71,14 +71,16 @@ class Pieces:
 
     def merged(self, word: str) -> list[str]:
         """Pieces of ``word`` by merging, again and again, the neighbours that form the best piece."""
-        parts = list(word)
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, score = list(word), self.score.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], -np.inf)
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
         return parts
 
     def fits(self, before: str, piece: str) -> bool:
