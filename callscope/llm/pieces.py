@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words, and pairs of pieces, that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Characters of text that a task splits into words at once.
 SLICE_CHARS = 2_000_000
 
@@ -62,7 +62,7 @@ class Pieces:
         self.normalize = library.normalize
         self.after: dict[str, dict[str, bool]] = defaultdict(dict)
         self.pairs = 0
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
         self.plain = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.text)]
         for byte, i in self.bytes.items():
             self.plain[i] = bytes([byte])
@@ -118,13 +118,13 @@ class Pieces:
             found.append(self.unknown_char(word[end - 1], states[end - 1]))
         return max(found, key=lambda state: state.score)
 
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each of the distinct words with its ids as packed 32-bit integers."""
+    def encode_words(self, words: Iterable[str], mark: str = MARK) -> Iterator[tuple[str, bytes]]:
+        """Each of the distinct words with the ids that it has after ``mark``, as packed 32-bit integers."""
         step = self.best_piece if self.unigram else self.last_piece
         states = [State("", b"", self.after[""], 0.0)]
         last = ""
-        for word in sorted(words):
-            shared = 0
+        for unmarked in sorted(words):
+            word, shared = mark + unmarked, 0
             for a, b in zip(word, last):
                 if a != b:
                     break
@@ -133,19 +133,28 @@ class Pieces:
             for end in range(shared + 1, len(word) + 1):
                 states.append(step(word, end, states))
             last = word
-            yield word, states[-1].ids
+            yield unmarked, states[-1].ids
+
+    @staticmethod
+    def split(text: str) -> tuple[str, list[str]]:
+        """What comes before the first mark, and all words less the one mark each begins with."""
+        if MARK * 2 not in text:
+            start, *words = text.split(MARK)
+            return start, words
+        start = text[:text.index(MARK)]
+        return start, [word[1:] for word in WORDS.findall(text[len(start):])]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit integers."""
-        split = [WORDS.findall(t) if MARK * 2 in t else t.replace(MARK, " " + MARK).split(" ")
-                 for t in map(self.normalize, texts)]
+        split = [self.split(text) for text in map(self.normalize, texts)]
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
+            self.known = {}
         if self.pairs > REMEMBERED:
             self.after, self.pairs = defaultdict(dict), 0
-        self.known.update(self.encode_words(set().union(*split) - self.known.keys()))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        self.known.update(self.encode_words(set().union(*(words for _, words in split)) - self.known.keys()))
+        for start, words in split:
+            first = b"".join(ids for _, ids in self.encode_words([start] if start else [], ""))
+            yield first + b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids. Ids outside the vocabulary raise IndexError."""
