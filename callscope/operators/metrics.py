@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from callscope.functions.expressions import col
 from callscope.sources.storage import materialize
 
+COUNTS = ("n", "tp", "fp", "tn", "fn", "positives")
+
+
+def one_row(df: DataFrame) -> DataFrame:
+    """The single row of an ungrouped report; without any scored rows, counts are 0 and the rest NULL."""
+    return df.agg(*[(F.coalesce(F.max(c), F.lit(0).cast("bigint")) if c in COUNTS else F.max(c)).alias(c) for c in df.columns])
+
+
 METRIC_COLUMNS = ("n", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1")
 
 
@@ -67,7 +75,7 @@ def roc_auc(df: DataFrame, score: str, label: str = "y", by: Sequence[str] = (),
     base = df if by else df.withColumn("_all", F.lit(0))
     ranged = score_counts(base, score, label, g, bins or partitions)
     out = auc_of_counts(ranged, g, binned=bins is not None)
-    return out if by else out.drop("_all")
+    return out if by else one_row(out.drop("_all"))
 
 
 def score_counts(df: DataFrame, score: str, label: str, keys: Sequence[str],
@@ -135,7 +143,7 @@ def threshold_report(df: DataFrame, score: str, label: str = "y", threshold: flo
     out = (with_ratios(auc.join(cells, g))
            .withColumn("mean_score", F.col("_score_sum") / F.col("n"))
            .select(*g, *METRIC_COLUMNS, "auc", "positives", "mean_score"))
-    return out if by else out.drop("_all")
+    return out if by else one_row(out.drop("_all"))
 
 
 def binary_report(df: DataFrame, label: str = "y", prediction: str = "prediction", score: str = "margin",
@@ -145,4 +153,5 @@ def binary_report(df: DataFrame, label: str = "y", prediction: str = "prediction
     base = df if by else df.withColumn("_all", F.lit(0))
     cells = confusion(base, label, prediction, keys)
     auc = roc_auc(base, score, label, keys).select(*keys, "auc")
-    return cells.join(auc, keys, "left").select(*by, *METRIC_COLUMNS, "auc")
+    out = cells.join(auc, keys, "left").select(*by, *METRIC_COLUMNS, "auc")
+    return out if by else one_row(out)

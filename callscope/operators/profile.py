@@ -17,7 +17,6 @@ from callscope.functions.expressions import col, is_sentinel, long_form
 
 # Rows read to choose each column's shift in the correlation sums; any value inside the
 # data's range serves, so a short head of the table is enough.
-SHIFT_SAMPLE_ROWS = 1000
 
 
 def _one_row_to_long(agg_row: DataFrame, columns: Sequence[str], fields: Sequence[str],
@@ -173,7 +172,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
 def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[float | None]:
     """Pearson correlation of each (a, b) pair over the rows where both are non-NULL.
 
-    One pass over the data, however many pairs: an aggregate grouped by the rows' NULL
+    Two passes over the data, however many pairs: the means, then an aggregate grouped by the rows' NULL
     pattern holding, per pattern, the row count, and for every column its shifted sum,
     minimum and maximum and every needed shifted cross-product. A pair's statistics are
     the sums over the patterns in which both columns are present. The pattern table has at
@@ -181,20 +180,15 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[fl
     the driver. Undefined correlations (fewer than two rows, or a side constant on the
     pair's rows) are None; values are clamped to [-1, 1].
 
-    Each column is shifted by the median of its values among the first rows read (a
-    bounded head, not a pass): a shift inside the data's range keeps the sums of squares
-    free of the cancellation that raw values far from zero would cause, as centring on the
-    mean would, without a pass to compute the means.
+    Each column is first shifted by its mean over all rows, which takes a pass of its own and
+    keeps the sums of squares free of the cancellation that values far from zero would cause.
     """
     cols = sorted({c for p in pairs for c in p})
     idx = {c: i for i, c in enumerate(cols)}
     xs = [col(c).cast("double") for c in cols]
     xs = [F.when(~F.isnan(x), x) for x in xs]
-    head = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)]).limit(SHIFT_SAMPLE_ROWS).collect()
-    shifts = []
-    for i in range(len(cols)):
-        seen = [r[i] for r in head if r[i] is not None]
-        shifts.append(float(np.median(seen)) if seen else 0.0)
+    means = df.agg(*[F.avg(x) for x in xs]).first()
+    shifts = [float(m) if m is not None and np.isfinite(m) else 0.0 for m in means]
     pattern = sum((F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)),
                   F.lit(0)).cast("bigint")
     products = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs}

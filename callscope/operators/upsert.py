@@ -5,8 +5,7 @@ loaded_at). Merges are append-only (merge-on-read): a batch is reduced to its ow
 row per key and committed once to a batch log; reading takes the latest row per key over
 the committed batches. A merge therefore costs in proportion to the batch, not the table;
 re-applying a committed batch is skipped, and because rows tied on the order are identical,
-even the same rows delivered again under another batch id change nothing. ``compact``
-folds the log into one snapshot batch so later reads scan a single deduplicated table.
+even the same rows delivered again under another batch id change nothing.
 """
 
 from __future__ import annotations
@@ -54,7 +53,3 @@ class LatestRowTable:
         """One row per key: its latest row over all committed batches."""
         rows = self.log.read().drop("batch_id")
         return latest_rows(rows, self.keys, self.order).select(*[f"`{c}`" for c in self.columns])
-
-    def compact(self, batch_id: int) -> bool:
-        """Commit the current table as one batch, so readers find each key's winner early."""
-        return self.log.commit(self.read(), batch_id)

@@ -128,6 +128,23 @@ def campaign_conversion(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("subscribed").cast("double"), F.col("contacts")).alias("rate"))
 
 
+def campaign_budget_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and subscriptions per campaign, per call and per euro of its budget."""
+    budgets = read_table(spark, folder, "campaigns").select("campaign_id", "budget")
+    counted = campaign_conversion(spark, folder).join(budgets, "campaign_id", "left")
+    per_euro = F.when(col("budget") != 0, F.col("subscribed") / col("budget"))
+    return counted.select("campaign_id", "name", "budget", F.col("contacts").alias("calls"),
+                          F.col("subscribed").alias("subscriptions"), F.col("rate").alias("subscriptions_per_call"),
+                          per_euro.alias("subscriptions_per_euro"))
+
+
+def call_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription rate by calls made in the campaign and by channel, to see when calls stop paying off."""
+    counted = (current(spark, folder, materialized=False).groupBy(F.col("campaign").alias("calls"), "contact")
+               .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(col(LABEL) == 1).alias("subscribed")))
+    return counted.withColumn("rate", F.col("subscribed") / F.col("contacts"))
+
+
 def write_csv(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new CSV version under ``root`` (header, lossless quoting)."""
     return publish(df, root, "csv", **CSV_OPTIONS)
@@ -155,15 +172,19 @@ def contact_table(spark: SparkSession, root: str) -> LatestRowTable:
 def upsert_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge contacts into the keyed table in batches, one per quarter of loaded_at.
 
-    All pending batches are reduced to their latest row per contact in one shuffle and
-    committed together; a batch already applied is skipped, so a re-run or a restart resumes
-    with the batches not yet applied.
+    A batch is known by its quarter and a checksum of its rows. All batches not applied yet are
+    reduced to their latest row per contact in one shuffle and committed together, so a re-run
+    or a restart skips what is done, while a quarter that has received more rows is applied again.
     """
     import hashlib
     root = output or job_folder(spark, f"upsert_contacts/{hashlib.md5(folder.encode()).hexdigest()[:12]}")
     table = contact_table(spark, root)
     quarter = (F.year(LOAD_TIME) * 10 + F.quarter(LOAD_TIME)).cast("long")
-    table.merge_batches(contacts(spark, folder).withColumn("_quarter", quarter), "_quarter")
+    rows = contacts(spark, folder).withColumn("_quarter", quarter)
+    held = F.sum(F.xxhash64(*[col(c) for c in CONTACT_COLUMNS]).cast("decimal(38,0)"))
+    batches = rows.groupBy("_quarter").agg(F.count(F.lit(1)).alias("_rows"), held.alias("_held"))
+    batches = batches.select("_quarter", F.xxhash64("_quarter", "_rows", "_held").alias("_batch"))
+    table.merge_batches(rows.join(batches, "_quarter").drop("_quarter"), "_batch")
     return table.read()
 
 

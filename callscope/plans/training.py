@@ -172,6 +172,11 @@ def svm_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
+def svm_prediction_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The ``n`` SVM test predictions with the smallest contact_id, in that order."""
+    return svm_test_predictions(spark, folder).orderBy(KEY).limit(n)
+
+
 def prediction_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` logistic test predictions with the smallest contact_id, in that order."""
     return logistic_test_predictions(spark, folder).orderBy(KEY).limit(n)

@@ -3,7 +3,7 @@
 A file is every line with one file_name, in line_no order; line 1 is its header and maps
 fields to columns, so files may order their columns differently. All parsing is built-in
 string and regex expressions (JVM-side); the only join matches lines to their file's
-header, and the header table (one row per file) is broadcast only after it is counted.
+header, and the planner sizes the header table (one row per file).
 """
 
 from __future__ import annotations
@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 
 from callscope.columns import FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER
 
-# A comma separates fields only when an even number of double quotes follows it.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates fields while a line is being split.
+FIELD_SEPARATOR = "\x01,\x01"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-HEADER_BROADCAST_LIMIT = 200_000
 
 REJECT_DDL = "file_name string, line_no int, line string, reason string"
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of one CSV line: split at commas outside double quotes, enclosing quotes removed."""
-    raw = F.split(text, FIELD_SEPARATOR, -1)
+    """Fields of one CSV line: split at commas outside double quotes, enclosing quotes removed.
+
+    Quotes open and close from left to right; one that is never closed lasts to the line's end.
+    Every second part between quotes lies outside them, so one pass finds the separating commas.
+    """
+    parts = F.transform(F.split(text, '"', -1),
+                        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_SEPARATOR))).otherwise(part))
+    raw = F.split(F.array_join(parts, '"'), FIELD_SEPARATOR, -1)
     return F.transform(raw, lambda f: F.when(f.rlike('^".*"$'), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
 
 
@@ -94,13 +99,6 @@ def parse_attached(body: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_checked(check_attached(body))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores (e.g. one large
-    row group) before per-line CPU work; inputs that are already split are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Checked data lines of a table of (file_name, line_no, line); see ``check_attached``.
 
@@ -108,10 +106,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     number that does not parse, 'bad label' when the label is not 0 or 1.
     """
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    if headers.count() <= HEADER_BROADCAST_LIMIT:
-        headers = F.broadcast(headers)
-    body = (spread(lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line"))
-            .join(headers, "file_name", "left"))
+    body = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line").join(headers, "file_name", "left")
     return check_attached(body)
 
 

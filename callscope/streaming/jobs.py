@@ -44,15 +44,19 @@ from callscope.sources.tables import current_contacts
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files ``<table>*.parquet`` of ``folder``, a few files per batch."""
-    return (spark.readStream.schema(ddl).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+FILES_PER_BATCH = 1000
+
+
+def source(spark: SparkSession, folder: str, table: str, ddl: str) -> DataFrame:
+    """Stream the Parquet tables ``<table>*.parquet`` of ``folder``, single files or folders of
+    part files."""
+    return (spark.readStream.schema(ddl).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
 def static(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The same files as ``source`` would stream, read once as a static table."""
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def job_root(spark: SparkSession, name: str, folder: str, output: str | None) -> str:
@@ -241,7 +245,8 @@ def stream_confusion_counts(spark: SparkSession, folder: str, output: str | None
         log.commit(df.groupBy("model_version").agg(*[F.sum(c).alias(c) for c in ("n",) + CELLS]), batch_id)
 
     run_available(changes.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    return log.read().groupBy("model_version").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n",) + CELLS])
+    counts = log.read().groupBy("model_version").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n",) + CELLS])
+    return counts.where("n > 0")
 
 
 # --- feed ingestion -------------------------------------------------------------------

@@ -32,6 +32,8 @@ JOBS = {
     "campaign_model_drift": scores.campaign_model_drift,
     "metrics_by_campaign": scores.metrics_by_campaign,
     "campaign_conversion": contacts.campaign_conversion,
+    "campaign_budget_efficiency": contacts.campaign_budget_efficiency,
+    "call_fatigue_curve": contacts.call_fatigue_curve,
     "index_categories": preparation.index_categories,
     "assemble_features": preparation.assemble_features,
     "scale_features": preparation.scale_features,

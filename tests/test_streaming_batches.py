@@ -13,6 +13,11 @@ from callscope.sources.feed import parse_lines
 from tests.conftest import data_root
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streaming.jobs, "FILES_PER_BATCH", 1)
+
+
 def write_batches(df, folder, table, order_col, parts):
     """Write ``df`` as ``parts`` files of ``table`` whose names sort in ``order_col`` order."""
     ranked = df.withColumn("_b", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order_col)))
