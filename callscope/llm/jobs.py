@@ -89,12 +89,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     Of pages with equal payloads the one with the largest page_id holds it; the others refer to it.
     """
     pages = table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digests = stored(pages.select("page_id", F.length("payload").alias("size"), warc.payload_digest(F.col("payload")).alias("digest")), "digests")
-    kept = digests.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    known = digests.join(kept, "digest", "left").select(
-        "page_id", "digest", F.when(F.col("refers_to") != F.col("page_id"), F.col("refers_to")).alias("refers_to"))
+    digest = warc.payload_digest(F.col("payload"))
+    digests = stored(pages.where(F.length("payload") >= REVISIT_BYTES).select("page_id", digest.alias("digest")), "digests")
+    kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    # Written before the join, so that its size is known: while few pages repeat, no payload is shuffled.
+    revisits = stored(digests.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
     path = scratch_path(spark, "warc")
-    warc.write_archives(pages.join(known, "page_id"), path)
+    warc.write_archives(pages.withColumn("digest", digest).join(revisits, "page_id", "left"), path)
     found = warc.reassembled(warc.read_records(spark, path))
     page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
     digest = F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(warc.payload_digest(F.col("payload")))
