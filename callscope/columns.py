@@ -20,7 +20,6 @@ NUMERIC = (
     "age", "duration", "campaign", "pdays", "previous",
     "emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed",
 )
-INTEGER_NUMERIC = ("age", "duration", "campaign", "pdays", "previous")
 DOUBLE_NUMERIC = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
 
 # String columns in the order the placeholder policy visits them.

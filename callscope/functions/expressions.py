@@ -6,7 +6,7 @@ whole-stage code generation with no Python on the row path.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +38,6 @@ def is_sentinel(c: Column, sentinel: str) -> Column:
     return F.coalesce(c == F.lit(sentinel), F.lit(False))
 
 
-def lookup(mapping: Mapping[str, float], key: Column) -> Column:
-    """Look ``key`` up in a small literal dictionary; NULL when absent or when ``key`` is NULL."""
-    if not mapping:
-        return F.lit(None).cast("double")
-    args: list[Column] = []
-    for k, v in mapping.items():
-        args += [F.lit(k), F.lit(float(v))]
-    return F.try_element_at(F.create_map(*args), key)
-
-
 def long_form(df: DataFrame, columns: Sequence[str], keep: Iterable[str] = (),
               name: str = "column", value: str = "value", cast: str | None = None) -> DataFrame:
     """Unpivot ``columns`` into (``name``, ``value``) rows, one per input row and column."""

@@ -8,55 +8,41 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.expressions import col, hash_bucket, lookup, split_label
+from callscope.functions.expressions import col, hash_bucket, split_label
 from callscope.operators.profile import value_counts
-
-# Dictionaries up to this many entries are applied as literal map lookups inside the
-# projection (no join); larger ones are joined, broadcast only below a counted size.
-LITERAL_DICTIONARY_LIMIT = 1000
-BROADCAST_DICTIONARY_LIMIT = 1_000_000
+from callscope.sources.storage import materialize
 
 
 @dataclass
 class CategoryCodes:
     """Frequency-ranked codes: the most frequent value gets 0.0, ties by value in code-point
-    order, NULL gets no code. ``literal`` holds small dictionaries; ``table`` larger ones."""
+    order, NULL gets no code. ``table`` holds one row (column, value, code) per distinct value."""
 
     columns: tuple[str, ...]
-    literal: dict[str, dict[str, float]] | None
-    table: DataFrame | None
-    table_rows: int = 0
+    table: DataFrame
     suffix: str = "_index"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        if self.literal is not None:
-            return df.withColumns({f"{c}{self.suffix}": lookup(self.literal.get(c, {}), col(c))
-                                   for c in self.columns})
-        out = df
+        """Add each column's code. The table is stored, so the planner knows its size and
+        broadcasts it while it is small."""
         for c in self.columns:
-            codes = (self.table.filter(F.col("column") == c)
-                     .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{self.suffix}")))
-            if self.table_rows <= BROADCAST_DICTIONARY_LIMIT:
-                codes = F.broadcast(codes)
-            out = out.join(codes, col(c).eqNullSafe(F.col(f"_v_{c}")) & col(c).isNotNull(), "left").drop(f"_v_{c}")
-        return out
+            codes = self.table.filter(F.col("column") == c).select(
+                F.col("value").alias("_value"), F.col("code").alias(f"{c}{self.suffix}"))
+            df = df.join(codes, col(c) == F.col("_value"), "left").drop("_value")
+        return df
 
 
 def fit_category_codes(df: DataFrame, columns: Sequence[str]) -> CategoryCodes:
     """Count values per column in one grouped pass and rank them per column.
 
-    The ranking window sees one row per distinct value (the dictionary), never the data rows.
+    Values are ranked by their position in one distributed sort, so that a column with very many
+    of them is not ranked in one task.
     """
-    counts = value_counts(df, columns).filter(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    table = counts.withColumn("code", (F.row_number().over(w) - 1).cast("double")).select("column", "value", "code")
-    head = table.limit(LITERAL_DICTIONARY_LIMIT + 1).collect()
-    if len(head) <= LITERAL_DICTIONARY_LIMIT:
-        literal: dict[str, dict[str, float]] = {c: {} for c in columns}
-        for r in head:
-            literal[r["column"]][r["value"]] = r["code"]
-        return CategoryCodes(tuple(columns), literal, None)
-    return CategoryCodes(tuple(columns), None, table, table.count())
+    counts = value_counts(df, columns).filter(F.col("value").isNotNull()).withColumn("_order", -F.col("n"))
+    placed = row_index(counts, ["column", "_order", "value"], "_place")
+    first = placed.groupBy("column").agg(F.min("_place").alias("_first"))
+    table = placed.join(first, "column").select("column", "value", (F.col("_place") - F.col("_first")).cast("double").alias("code"))
+    return CategoryCodes(tuple(columns), materialize(table, "category-codes"))
 
 
 def assemble(columns: Sequence[str]) -> Column:
@@ -124,7 +110,6 @@ def row_index(df: DataFrame, order: Sequence[str], output: str = "row_index",
     position inside its partition comes from ``monotonically_increasing_id`` after a local
     sort, and per-partition offsets come from a table with one row per partition.
     """
-    from callscope.sources.storage import materialize
     spark = df.sparkSession
     keys = [F.col(c) for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,14 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.expressions import col, is_sentinel, long_form
 
-# Rows read to choose each column's shift in the correlation sums; any value inside the
-# data's range serves, so a short head of the table is enough.
-
 
 def _one_row_to_long(agg_row: DataFrame, columns: Sequence[str], fields: Sequence[str],
                      name: str = "column", with_position: bool = False) -> DataFrame:
@@ -175,8 +172,7 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[fl
     Two passes over the data, however many pairs: the means, then an aggregate grouped by the rows' NULL
     pattern holding, per pattern, the row count, and for every column its shifted sum,
     minimum and maximum and every needed shifted cross-product. A pair's statistics are
-    the sums over the patterns in which both columns are present. The pattern table has at
-    most 2^k rows for k columns (in practice a handful), so only that bounded table reaches
+    the sums over the patterns in which both columns are present; only one row per pair reaches
     the driver. Undefined correlations (fewer than two rows, or a side constant on the
     pair's rows) are None; values are clamped to [-1, 1].
 
@@ -201,42 +197,32 @@ def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[fl
     for i in range(len(cols)):
         aggs += [F.sum(z[i]).alias(f"s{i}"), F.min(f"x{i}").alias(f"lo{i}"), F.max(f"x{i}").alias(f"hi{i}")]
     aggs += [F.sum(z[i] * z[j]).alias(f"q{i}_{j}") for i, j in products]
-    rows = prepared.groupBy("pattern").agg(*aggs).collect()
-    if not rows:
-        return [None] * len(pairs)
-    pat = np.array([r["pattern"] for r in rows], dtype=np.int64)
-    n = np.array([r["n"] for r in rows], dtype=np.float64)
-
-    def column(name: str, fill: float) -> np.ndarray:
-        return np.array([fill if r[name] is None else r[name] for r in rows], dtype=np.float64)
-
-    out: list[float | None] = []
-    for a, b in pairs:
-        i, j = idx[a], idx[b]
-        both = ((pat >> i) & 1 == 0) & ((pat >> j) & 1 == 0)
-        count = n[both].sum()
-        if count < 2:
-            out.append(None)
-            continue
-        const_a = column(f"lo{i}", np.inf)[both].min() == column(f"hi{i}", -np.inf)[both].max()
-        const_b = column(f"lo{j}", np.inf)[both].min() == column(f"hi{j}", -np.inf)[both].max()
-        if const_a or const_b:
-            out.append(None)
-            continue
-        sa, sb = column(f"s{i}", 0.0)[both].sum(), column(f"s{j}", 0.0)[both].sum()
-        qaa = column(f"q{i}_{i}", 0.0)[both].sum()
-        qbb = column(f"q{j}_{j}", 0.0)[both].sum()
-        qab = column(f"q{min(i, j)}_{max(i, j)}", 0.0)[both].sum()
-        vxx, vyy = qaa - sa * sa / count, qbb - sb * sb / count
-        if a == b:
-            out.append(1.0)
-            continue
+    patterns = prepared.groupBy("pattern").agg(*aggs)
+
+    def pair_sums(k: int, i: int, j: int) -> Column:
+        both = F.col("pattern").bitwiseAND(F.lit((1 << i) | (1 << j))) == 0
+        fields = {"n": "n", "sa": f"s{i}", "sb": f"s{j}", "qaa": f"q{i}_{i}", "qbb": f"q{j}_{j}", "qab": f"q{min(i, j)}_{max(i, j)}",
+                  "lo_a": f"lo{i}", "hi_a": f"hi{i}", "lo_b": f"lo{j}", "hi_b": f"hi{j}"}
+        return F.when(both, F.struct(F.lit(k).alias("pair"), *[F.col(c).alias(name) for name, c in fields.items()]))
+
+    entries = F.array(*[pair_sums(k, idx[a], idx[b]) for k, (a, b) in enumerate(pairs)])
+    sums = (patterns.select(F.explode(entries).alias("e")).where("e is not null").select("e.*").groupBy("pair")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qaa", "qbb", "qab")],
+                 *[F.min(c).alias(c) for c in ("lo_a", "lo_b")], *[F.max(c).alias(c) for c in ("hi_a", "hi_b")]))
+    found = {r["pair"]: r for r in sums.collect()}
+
+    def pearson(k: int) -> float | None:
+        r = found.get(k)
+        if r is None or r["n"] < 2 or r["lo_a"] == r["hi_a"] or r["lo_b"] == r["hi_b"]:
+            return None
+        if pairs[k][0] == pairs[k][1]:
+            return 1.0
+        vxx, vyy = r["qaa"] - r["sa"] ** 2 / r["n"], r["qbb"] - r["sb"] ** 2 / r["n"]
         if vxx <= 0 or vyy <= 0:
-            out.append(None)
-            continue
-        r = (qab - sa * sb / count) / (np.sqrt(vxx) * np.sqrt(vyy))
-        out.append(float(min(1.0, max(-1.0, r))))
-    return out
+            return None
+        return float(np.clip((r["qab"] - r["sa"] * r["sb"] / r["n"]) / (np.sqrt(vxx) * np.sqrt(vyy)), -1, 1))
+
+    return [pearson(k) for k in range(len(pairs))]
 
 
 def label_correlation(df: DataFrame, features: Sequence[str], label: str = "y") -> DataFrame:

@@ -19,7 +19,7 @@ from callscope.operators.profile import value_counts, winners
 from callscope.operators.upsert import LatestRowTable
 from callscope.plans.preparation import contacts, current
 from callscope.sources.storage import job_folder, latest_version, publish
-from callscope.sources.tables import read_table
+from callscope.sources.tables import current_contacts, read_table
 
 MODEL_INPUT_COLUMNS = ("contact_id", "duration", "campaign", "previous", "pdays", "emp_var_rate",
                        "cons_price_idx", "euribor3m", "nr_employed", "y")
@@ -106,7 +106,7 @@ def keyed_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Current contacts split about 70/30 at random from a seeded generator."""
-    return add_random_split(current(spark, folder), 0.7, seed).select(KEY, "split")
+    return add_random_split(current(spark, folder, [KEY, LOAD_TIME]).select(KEY), 0.7, seed).select(KEY, "split")
 
 
 def campaign_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def campaign_conversion(spark: SparkSession, folder: str) -> DataFrame:
     a hot campaign from reaching one task as raw rows), so the join only meets one row per
     campaign on each side.
     """
-    per_campaign = (current(spark, folder, materialized=False).groupBy("campaign_id")
+    per_campaign = (current_contacts(contacts(spark, folder)).groupBy("campaign_id")
                     .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(col(LABEL) == 1).alias("subscribed")))
     names = read_table(spark, folder, "campaigns").select("campaign_id", "name")
     joined = per_campaign.join(names, "campaign_id", "full_outer")
@@ -140,7 +140,7 @@ def campaign_budget_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription rate by calls made in the campaign and by channel, to see when calls stop paying off."""
-    counted = (current(spark, folder, materialized=False).groupBy(F.col("campaign").alias("calls"), "contact")
+    counted = (current_contacts(contacts(spark, folder)).groupBy(F.col("campaign").alias("calls"), "contact")
                .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(col(LABEL) == 1).alias("subscribed")))
     return counted.withColumn("rate", F.col("subscribed") / F.col("contacts"))
 
@@ -160,7 +160,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def write_contacts_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write current contacts as a CSV folder and return the folder read back with the schema."""
     root = output or job_folder(spark, "write_contacts_csv")
-    write_csv(current(spark, folder, materialized=False).select(*[col(c) for c in CONTACT_COLUMNS]), root)
+    write_csv(current_contacts(contacts(spark, folder)).select(*[col(c) for c in CONTACT_COLUMNS]), root)
     return read_csv(spark, latest_version(spark, root), CONTACTS_DDL)
 
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.columns import CATEGORICAL, CONTACT_COLUMNS, KEY, LABEL, MODEL_FEATURES
+from callscope.columns import (
+    CATEGORICAL, CONTACT_COLUMNS, KEY, LABEL, LOAD_TIME, MODEL_FEATURES, NUMERIC, POLICY_ORDER)
 from callscope.functions.expressions import col
 from callscope.operators.clean import Cleaning, fit_cleaning
 from callscope.operators.features import (
@@ -22,15 +23,23 @@ from callscope.sources.storage import materialize, publish, job_folder
 from callscope.sources.tables import current_contacts, read_table
 
 
+#: What cleaning and the models read. Flows that return no other column write only these.
+RECIPE_COLUMNS = (KEY, LOAD_TIME, LABEL, *NUMERIC, *POLICY_ORDER)
+
+
 def contacts(spark: SparkSession, folder: str) -> DataFrame:
     """The contacts table as stored."""
     return read_table(spark, folder, "contacts")
 
 
-def current(spark: SparkSession, folder: str, materialized: bool = True) -> DataFrame:
+def current_of(rows: DataFrame, columns: Sequence[str] = CONTACT_COLUMNS) -> DataFrame:
     """Each contact's latest delivered row, written once for the passes that follow."""
-    rows = current_contacts(contacts(spark, folder))
-    return materialize(rows, "current-contacts") if materialized else rows
+    return materialize(current_contacts(rows.select(*[col(c) for c in columns])), "current-contacts")
+
+
+def current(spark: SparkSession, folder: str, columns: Sequence[str] = CONTACT_COLUMNS) -> DataFrame:
+    """``current_of`` the stored contacts."""
+    return current_of(contacts(spark, folder), columns)
 
 
 @dataclass
@@ -67,9 +76,10 @@ def model_input(cleaned: DataFrame, keys: Sequence[str] = (KEY,), split_parts: S
     return materialize(table, "model-input"), scaling
 
 
-def prepare(spark: SparkSession, folder: str, outliers: bool = False) -> Prepared:
-    """Current contacts, cleaned (optionally with outliers replaced), and their model input."""
-    prepared = clean(current(spark, folder), outliers=outliers)
+def prepare(spark: SparkSession, folder: str, outliers: bool = False, columns: Sequence[str] = RECIPE_COLUMNS) -> Prepared:
+    """Current contacts with ``columns``, cleaned (optionally with outliers replaced), and their
+    model input."""
+    prepared = clean(current(spark, folder, columns), outliers=outliers)
     prepared.model_input, prepared.scaling = model_input(prepared.cleaned)
     return prepared
 
@@ -86,20 +96,20 @@ def clean_contacts_with_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency-ranked codes of the seven categorical columns of cleaned contacts."""
-    cleaned = clean(current(spark, folder)).cleaned
+    cleaned = clean(current(spark, folder, RECIPE_COLUMNS)).cleaned
     codes = fit_category_codes(cleaned, CATEGORICAL)
     return codes.transform(cleaned).select(KEY, *[f"{c}_index" for c in CATEGORICAL])
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """contact_id, the seven cleaned model inputs as an array, and the label."""
-    cleaned = clean(current(spark, folder)).cleaned
+    cleaned = clean(current(spark, folder, RECIPE_COLUMNS)).cleaned
     return cleaned.select(KEY, assemble(MODEL_FEATURES).alias("features"), LABEL)
 
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """contact_id and the seven model inputs min-max scaled over all cleaned contacts."""
-    cleaned = clean(current(spark, folder)).cleaned
+    cleaned = clean(current(spark, folder, RECIPE_COLUMNS)).cleaned
     return fit_min_max(cleaned, MODEL_FEATURES).transform(cleaned).select(KEY, "scaled_features")
 
 
@@ -133,5 +143,3 @@ def export_prepared_contacts(spark: SparkSession, folder: str, output: str | Non
     prepared = materialize(prepared_table(clean(current(spark, folder)).cleaned), "prepared-contacts")
     export_prepared(prepared, output or job_folder(spark, "export_prepared_contacts"))
     return prepared
-
-

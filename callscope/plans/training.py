@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.columns import KEY, LABEL, MODEL_FEATURES
+from callscope.columns import CONTACT_COLUMNS, KEY, LABEL, MODEL_FEATURES
 from callscope.operators.clean import fit_cleaning
 from callscope.operators.features import fit_min_max, keyed_split
 from callscope.operators.metrics import METRIC_COLUMNS, binary_report
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
 from callscope.concurrency import in_parallel
-from callscope.plans.preparation import Prepared, current, export_prepared, model_input, prepare, prepared_table
+from callscope.plans.preparation import RECIPE_COLUMNS, Prepared, current, export_prepared, model_input, prepare, prepared_table
 from callscope.sources.storage import job_folder, materialize, publish
 
 DEFAULT_INTERCEPT = -2.0
@@ -78,7 +78,7 @@ def logistic_workflow(spark: SparkSession, folder: str) -> DataFrame:
     Side outputs under the job folder: profiles, the prepared-table CSV export and the
     scored test rows.
     """
-    return run_flow(spark, prepare(spark, folder), "logistic", "logistic_workflow", side_outputs=True)
+    return run_flow(spark, prepare(spark, folder, columns=CONTACT_COLUMNS), "logistic", "logistic_workflow", side_outputs=True)
 
 
 def svm_workflow(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def svm_workflow(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Both flows on one read of contacts and the same keyed split: one row per model."""
-    rows = current(spark, folder)
+    rows = current(spark, folder, RECIPE_COLUMNS)
     cleaning = fit_cleaning(rows, outliers=True)
     base = materialize(cleaning.transform(rows, with_outliers=False), "cleaned-contacts")
     with_outliers = materialize(cleaning.outliers.transform(base), "cleaned-contacts-outliers")
@@ -111,7 +111,7 @@ def fit_on_train(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     outlier bounds (SVM) and scaling bounds are fitted on the training rows; a dropping
     decision drops rows from both sets; scaled test values may leave [0, 1].
     """
-    rows = keyed_split(current(spark, folder), F.col(KEY).cast("string"))
+    rows = keyed_split(current(spark, folder, RECIPE_COLUMNS), F.col(KEY).cast("string"))
     train_rows = rows.filter(F.col("split") == "train")
     cleaning = fit_cleaning(train_rows, outliers=(kind == "svm"))
     cleaned = materialize(cleaning.transform(rows), "cleaned-contacts")

@@ -20,8 +20,6 @@ FIELD_SEPARATOR = "\x01,\x01"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-REJECT_DDL = "file_name string, line_no int, line string, reason string"
-
 
 def split_fields(text: Column) -> Column:
     """Fields of one CSV line: split at commas outside double quotes, enclosing quotes removed.
@@ -94,11 +92,6 @@ def split_checked(checked: DataFrame, columns: Sequence[str] = FEED_COLUMNS) ->
     return rows, rejects
 
 
-def parse_attached(body: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of data lines carrying their header; see ``check_attached``."""
-    return split_checked(check_attached(body))
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Checked data lines of a table of (file_name, line_no, line); see ``check_attached``.
 

@@ -18,6 +18,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 # Layout version of job folders; a change of stored formats takes a new number, so outputs
 # and checkpoints written by an incompatible earlier layout are never resumed.
-JOB_LAYOUT = "v1"
+JOB_LAYOUT = "v2"
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -104,15 +105,23 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.ddl = ddl
 
-    def _commits(self) -> DataFrame:
+    def _table(self, ddl: str, fmt: str, path: str) -> DataFrame:
+        """The table at ``path``, empty before its first write. Any other failure to read is an error."""
         try:
-            return self.spark.read.schema("batch_id long, attempt string").json(f"{self.root}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id long, attempt string")
+            return self.spark.read.schema(ddl).format(fmt).load(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], ddl)
+
+    def _commits(self) -> DataFrame:
+        """One attempt per committed batch, also where two runs committed the same batch at once."""
+        log = self._table("batch_id long, attempt string", "json", f"{self.root}/_commits")
+        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def committed_ids(self) -> list[int]:
         """Ids of the committed batches (one short row per batch)."""
-        return [r[0] for r in self._commits().select("batch_id").distinct().collect()]
+        return [r[0] for r in self._commits().select("batch_id").collect()]
 
     def commit_many(self, df: DataFrame, batch_ids: list[int]) -> None:
         """Write rows of several batches (column ``batch_id``) in one job, then record them."""
@@ -138,11 +147,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All committed rows, with the batch id as an extra column."""
         commits = self._commits()
-        try:
-            data = (self.spark.read.schema(f"{self.ddl}, batch_id long, attempt string")
-                    .option("basePath", f"{self.root}/data").parquet(f"{self.root}/data"))
-        except Exception:
-            data = self.spark.createDataFrame([], f"{self.ddl}, batch_id long, attempt string")
+        data = self._table(f"{self.ddl}, batch_id long, attempt string", "parquet", f"{self.root}/data")
         # The commit log holds one short row per batch; no hint is given, so the planner
         # broadcasts it from its measured file size while small and shuffles once it is not.
         return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")

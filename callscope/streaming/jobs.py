@@ -7,9 +7,9 @@ neither loses nor repeats a row:
   id already committed;
 * running totals are committed per batch as partial counts and summed on read, so no
   watermark is needed and rows late by any amount still count;
-* "latest row wins" logic keeps the current row per key in the state store and emits a
-  retraction of the old contribution plus the new one, so totals stay exact when a newer
-  row moves a contact to another campaign or replaces a score.
+* "latest row wins" logic commits each batch's latest row per key with the few columns that
+  count, and takes the latest per key on read, so totals stay exact when a newer row moves a
+  contact to another campaign or replaces a score.
 
 The output folders of a job default to a folder named after the job and its input under
 the workspace, so running a job again resumes from its checkpoint.
@@ -18,32 +18,26 @@ the workspace, so running a job again resumes from its checkpoint.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from callscope.columns import (
-    CATEGORICAL, CONTACTS_DDL, FEED_LINES_DDL, KEY, LABEL, LOAD_TIME, MODEL_FEATURES, POLICY_ORDER, SCORES_DDL,
-    SENTINEL)
-from callscope.functions.expressions import col, long_form
+    CATEGORICAL, CONTACTS_DDL, FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER, FEED_LINES_DDL, KEY, LABEL, LOAD_TIME,
+    MODEL_FEATURES, POLICY_ORDER, SCORES_DDL, SENTINEL)
+from callscope.functions.expressions import long_form
 from callscope.operators.clean import MeanFill
-from callscope.operators.models import fit_logistic
+from callscope.operators.features import MinMaxScaling
+from callscope.operators.models import LinearModel, fit_logistic
 from callscope.operators.profile import value_counts
+from callscope.operators.upsert import LatestRowTable
 from callscope.plans.contacts import contact_table
-from callscope.sources.feed import REJECT_DDL, parse_attached
-from callscope.sources.storage import BatchLog, job_folder, materialize
+from callscope.plans.preparation import RECIPE_COLUMNS, clean, current_of, model_input
+from callscope.sources.feed import check_attached, split_checked
+from callscope.sources.storage import BatchLog, job_folder
 from callscope.sources.tables import current_contacts
 
 
-# The state functions below run in Python workers; shipping this module by value means the
-# workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
-
 FILES_PER_BATCH = 1000
 
 
@@ -121,189 +115,126 @@ def stream_category_frequencies(spark: SparkSession, folder: str, output: str |
 
 # --- scoring with a fitted model ------------------------------------------------------
 
+PARAMETERS_DDL = "position int, fill double, minimum double, maximum double, weight double, intercept double"
+
+
+def scoring_parameters(spark: SparkSession, folder: str, root: str) -> tuple[MeanFill, MinMaxScaling, LinearModel]:
+    """The logistic flow's fill values, scaling bounds and weights, as saved under ``root``.
+
+    They are fitted on the stored contacts and saved when a job starts for the first time; a
+    restarted job loads them, so that one table never mixes the scores of two models.
+    """
+    log = BatchLog(spark, f"{root}/parameters", PARAMETERS_DDL)
+    if not log.committed(0):
+        prepared = clean(current_of(static(spark, folder, "contacts"), RECIPE_COLUMNS))
+        rows, scaling = model_input(prepared.cleaned)
+        model = fit_logistic(rows.filter(F.col("split") == "train"))
+        means = prepared.cleaning.mean_fill.means
+        log.commit(spark.createDataFrame(
+            [(i, means[c], scaling.minimum[i], scaling.maximum[i], float(model.weights[i]), float(model.intercept))
+             for i, c in enumerate(MODEL_FEATURES)], PARAMETERS_DDL), 0)
+    saved = log.read().orderBy("position").collect()
+    return (MeanFill({c: r["fill"] for c, r in zip(MODEL_FEATURES, saved)}),
+            MinMaxScaling(MODEL_FEATURES, tuple(r["minimum"] for r in saved), tuple(r["maximum"] for r in saved)),
+            LinearModel(saved[0]["intercept"], tuple(r["weight"] for r in saved), "logistic"))
+
+
 def stream_score_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every arriving contact row with the logistic flow's fitted preparation and model.
+    """Score every arriving contact row with the logistic flow's saved preparation and model.
 
-    The fill values, scaling bounds and weights are learned once (batch) from the stored
-    contacts; each arriving row is then filled, scaled (not clipped) and scored with plain
-    expressions and appended through the exactly-once file sink.
+    Each arriving row is filled, scaled (not clipped) and scored with plain expressions and
+    appended through the exactly-once file sink.
     """
-    from callscope.plans.preparation import prepare
     root = job_root(spark, "stream_score_contacts", folder, output)
-    prepared = prepare(spark, folder)
-    model = fit_logistic(prepared.model_input.filter(F.col("split") == "train"))
-    fill = MeanFill({c: prepared.cleaning.mean_fill.means[c] for c in MODEL_FEATURES})
+    fill, scaling, model = scoring_parameters(spark, folder, root)
     stream = source(spark, folder, "contacts", CONTACTS_DDL)
-    scored = model.score(prepared.scaling.transform(fill.transform(stream)))
-    out = scored.select(KEY, LOAD_TIME, "margin", "probability", "prediction")
+    out = model.score(scaling.transform(fill.transform(stream))).select(KEY, LOAD_TIME, "margin", "probability", "prediction")
     run_available(out.writeStream.format("parquet").option("path", f"{root}/scores"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/scores")
 
 
-# --- retractions: latest row per key in the state store -------------------------------
+# --- totals over the latest row per key -----------------------------------------------
 
-CONVERSION_DELTA_DDL = "campaign_id bigint, contacts bigint, subscribed bigint"
-CONTACT_STATE_DDL = "loaded_us bigint, campaign_id bigint, y int"
-
-
-def _latest_contact(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit (campaign, +-1, +-y) changes when a contact's latest row changes."""
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["loaded_us"].idxmax()]
-        candidate = (int(row["loaded_us"]), int(row["campaign_id"]), int(row["y"]))
-        if best is None or candidate[0] > best[0]:
-            best = candidate
-    if best is None or (previous is not None and best[0] <= previous[0]):
-        return
-    changes = [(best[1], 1, best[2])]
-    if previous is not None:
-        changes.append((previous[1], -1, -previous[2]))
-    state.update(best)
-    yield pd.DataFrame(changes, columns=["campaign_id", "contacts", "subscribed"])
+CONVERSION_DDL = "contact_id bigint, loaded_at timestamp, campaign_id bigint, y int"
+LATEST_SCORE_DDL = "contact_id bigint, model_version string, scored_at timestamp, score_id bigint, score double"
 
 
 def stream_campaign_conversion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running contacts, subscriptions and rate per campaign, each contact counted once with
-    its latest row: a newer row withdraws the older row's contribution, an older row arriving
+    its latest row: a newer row replaces the older one's contribution, an older row arriving
     later changes nothing."""
     root = job_root(spark, "stream_campaign_conversion", folder, output)
-    log = BatchLog(spark, f"{root}/changes", CONVERSION_DELTA_DDL)
-    rows = source(spark, folder, "contacts", CONTACTS_DDL).select(
-        KEY, F.unix_micros(LOAD_TIME).alias("loaded_us"), "campaign_id", col(LABEL).alias("y"))
-    changes = rows.groupBy(KEY).applyInPandasWithState(
-        _latest_contact, CONVERSION_DELTA_DDL, CONTACT_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        log.commit(df.groupBy("campaign_id").agg(F.sum("contacts").alias("contacts"),
-                                                 F.sum("subscribed").alias("subscribed")), batch_id)
-
-    run_available(changes.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    totals = log.read().groupBy("campaign_id").agg(F.sum("contacts").cast("bigint").alias("contacts"),
-                                                   F.sum("subscribed").cast("bigint").alias("subscribed"))
-    return (totals.filter(F.col("contacts") > 0)
+    table = LatestRowTable(spark, f"{root}/contacts", [KEY], [F.col(LOAD_TIME).desc()], CONVERSION_DDL)
+    run_available(source(spark, folder, "contacts", CONTACTS_DDL).writeStream.foreachBatch(
+        lambda df, batch_id: table.merge(df, batch_id)), f"{root}/checkpoint")
+    return (table.read().groupBy("campaign_id")
+            .agg(F.count(F.lit(1)).alias("contacts"), F.sum(LABEL).cast("bigint").alias("subscribed"))
             .withColumn("rate", F.try_divide(F.col("subscribed").cast("double"), F.col("contacts"))))
 
 
-CONFUSION_DELTA_DDL = "model_version string, n bigint, tp bigint, fp bigint, tn bigint, fn bigint"
-SCORE_STATE_DDL = "scored_us bigint, score_id bigint, cell int"
-CELLS = ("tp", "fp", "tn", "fn")
-
-
-def _latest_score(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit confusion-cell changes when a (contact, version) pair's latest score changes.
-
-    cell is 0..3 for tp, fp, tn, fn and -1 when the latest score is NULL (pair left out).
-    """
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["scored_us", "score_id"]).iloc[-1]
-        candidate = (int(top["scored_us"]), int(top["score_id"]), int(top["cell"]))
-        if best is None or candidate[:2] > best[:2]:
-            best = candidate
-    if best is None or (previous is not None and best[:2] <= previous[:2]):
-        return
-    delta = {"n": 0, "tp": 0, "fp": 0, "tn": 0, "fn": 0}
-    if best[2] >= 0:
-        delta["n"] += 1
-        delta[CELLS[best[2]]] += 1
-    if previous is not None and previous[2] >= 0:
-        delta["n"] -= 1
-        delta[CELLS[previous[2]]] -= 1
-    state.update(best)
-    yield pd.DataFrame([{"model_version": key[1], **delta}])
-
-
 def stream_confusion_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running confusion counts per model version while scores stream in.
 
     Only each (contact, version) pair's latest score counts (ties: larger score_id), even
-    when it arrives before an older one; the labels are the contacts' latest rows, read once
-    as a static table.
+    when it arrives before an older one; a pair whose latest score is NULL is left out. The
+    labels are the contacts' latest rows, read as a static table.
     """
     root = job_root(spark, "stream_confusion_counts", folder, output)
-    log = BatchLog(spark, f"{root}/changes", CONFUSION_DELTA_DDL)
-    labels = materialize(current_contacts(static(spark, folder, "contacts").select(KEY, LOAD_TIME, LABEL))
-                         .select(KEY, LABEL), "stream-labels")
-    scores = source(spark, folder, "campaign_scores", SCORES_DDL).join(labels, KEY)
-    positive = F.col("score") > F.lit(0.5)
-    cell = (F.when(F.col("score").isNull(), F.lit(-1))
-            .when(positive & (F.col(LABEL) == 1), F.lit(0)).when(positive, F.lit(1))
-            .when(F.col(LABEL) == 0, F.lit(2)).otherwise(F.lit(3)))
-    keyed = scores.select(KEY, "model_version", F.unix_micros("scored_at").alias("scored_us"), "score_id",
-                          cell.alias("cell"))
-    changes = keyed.groupBy(KEY, "model_version").applyInPandasWithState(
-        _latest_score, CONFUSION_DELTA_DDL, SCORE_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+    table = LatestRowTable(spark, f"{root}/scores", [KEY, "model_version"],
+                           [F.col("scored_at").desc(), F.col("score_id").desc()], LATEST_SCORE_DDL)
+    run_available(source(spark, folder, "campaign_scores", SCORES_DDL).writeStream.foreachBatch(
+        lambda df, batch_id: table.merge(df, batch_id)), f"{root}/checkpoint")
+    labels = current_contacts(static(spark, folder, "contacts").select(KEY, LOAD_TIME, LABEL)).select(KEY, LABEL)
+    positive, subscribed = F.col("score") > 0.5, F.col(LABEL) == 1
+    return (table.read().where("score is not null").join(labels, KEY).groupBy("model_version")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(positive & subscribed).alias("tp"),
+                 F.count_if(positive & ~subscribed).alias("fp"), F.count_if(~positive & ~subscribed).alias("tn"),
+                 F.count_if(~positive & subscribed).alias("fn")))
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        log.commit(df.groupBy("model_version").agg(*[F.sum(c).alias(c) for c in ("n",) + CELLS]), batch_id)
 
-    run_available(changes.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    counts = log.read().groupBy("model_version").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n",) + CELLS])
-    return counts.where("n > 0")
+# --- feed ingestion -------------------------------------------------------------------
 
+def _typed_ddl() -> str:
+    kinds = {c: "int" if c in FEED_INTEGER else "double" if c in FEED_DOUBLE else "string" for c in FEED_COLUMNS}
+    return ", ".join(f"`{c}` {kind}" for c, kind in kinds.items())
 
-# --- feed ingestion -------------------------------------------------------------------
 
-ATTACHED_DDL = "file_name string, line_no int, line string, header string"
-FILE_STATE_DDL = "header string, pending_no array<int>, pending_line array<string>"
-
-
-def _attach_header(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pair each data line of a file with the file's header line, holding lines that arrive
-    before their header until it comes."""
-    header, pending_no, pending_line = (state.get if state.exists else (None, [], []))
-    pending_no, pending_line = list(pending_no or []), list(pending_line or [])
-    frames = [pdf for pdf in batches if not pdf.empty]
-    data = pd.concat(frames) if frames else pd.DataFrame(columns=["line_no", "line"])
-    first = data[data["line_no"] == 1]
-    if header is None and not first.empty:
-        header = str(first["line"].iloc[0])
-    body = data[data["line_no"] != 1]
-    nos = pending_no + [int(v) for v in body["line_no"]]
-    texts = pending_line + [str(v) for v in body["line"]]
-    if header is None:
-        state.update((None, nos, texts))
-        return
-    state.update((header, [], []))
-    if nos:
-        yield pd.DataFrame({"file_name": key[0], "line_no": nos, "line": texts, "header": header})
+LANDED_DDL = "file_name string, line_no int, line string"
+CHECKED_DDL = f"{LANDED_DDL}, reason string, {_typed_ddl()}"
 
 
-def stream_ingest_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse feed lines arriving as a stream into typed rows and a quarantine.
+def ingest_feed(spark: SparkSession, folder: str, output: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse feed lines arriving as a stream; return (accepted rows, rejects) over all batches.
 
-    A file's header may arrive in a later batch than some of its lines; those lines wait in
-    the file's state until it does. Accepted rows and rejects are committed per batch, once.
+    Every batch first lands its lines. A line is parsed once, in the batch that brings the
+    later of the line and its file's header. Lines whose header never came are rejects.
     """
-    from callscope.columns import FEED_COLUMNS
     root = job_root(spark, "stream_ingest_feed", folder, output)
-    rows_log = BatchLog(spark, f"{root}/rows", _rows_ddl(FEED_COLUMNS))
-    rejects_log = BatchLog(spark, f"{root}/rejects", REJECT_DDL)
-    lines = source(spark, folder, "feed_lines", FEED_LINES_DDL).select("file_name", "line_no", "line")
-    attached = lines.groupBy("file_name").applyInPandasWithState(
-        _attach_header, ATTACHED_DDL, FILE_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+    landed = BatchLog(spark, f"{root}/lines", LANDED_DDL)
+    parsed = BatchLog(spark, f"{root}/parsed", CHECKED_DDL)
+
+    def headers(lines: DataFrame) -> DataFrame:
+        return lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            rows, rejects = parse_attached(df)
-            rows_log.commit(rows, batch_id)
-            rejects_log.commit(rejects, batch_id)
-        finally:
-            df.unpersist()
-
-    run_available(attached.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    return rows_log.read().drop("batch_id")
-
-
-def _rows_ddl(columns) -> str:
-    from callscope.columns import FEED_DOUBLE, FEED_INTEGER
-    kinds = {c: "int" if c in FEED_INTEGER else "double" if c in FEED_DOUBLE else "string" for c in columns}
-    return "file_name string, line_no int, " + ", ".join(f"`{c}` {kinds[c]}" for c in columns)
+        landed.commit(df, batch_id)
+        known = landed.read()
+        new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+        ready = (new.where("line_no > 1").join(headers(known.where(F.col("batch_id") <= batch_id)), "file_name")
+                 .union(old.where("line_no > 1").join(headers(new), "file_name")))
+        checked = check_attached(ready.drop("batch_id"))
+        # Accepted rows have their typed columns; only rejects keep the text.
+        parsed.commit(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), batch_id)
+
+    lines = source(spark, folder, "feed_lines", FEED_LINES_DDL).select("file_name", "line_no", "line")
+    run_available(lines.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
+    rows, rejects = split_checked(parsed.read())
+    known = landed.read()
+    orphans = known.where("line_no > 1").join(headers(known), "file_name", "left_anti")
+    _, without_header = split_checked(check_attached(orphans.withColumn("header", F.lit(None).cast("string"))))
+    return rows, rejects.union(without_header)
+
+
+def stream_ingest_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed contact rows of feed lines that arrive as a stream; see ``ingest_feed``."""
+    return ingest_feed(spark, folder, output)[0]

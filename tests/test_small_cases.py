@@ -38,6 +38,14 @@ def test_codes_rank_by_count_then_value(spark):
     assert {r.x: r.x_index for r in coded.collect()} == {"a": 0.0, "b": 1.0, "c": 2.0}
 
 
+def test_codes_of_columns_with_many_values(spark):
+    df = spark.range(4000).select(F.format_string("v%04d", F.col("id") % 1500).alias("x"), F.when(F.col("id") % 3 > 0, "z").alias("default"))
+    coded = fit_category_codes(df, ["x", "default"]).transform(df)
+    codes = {r["x"]: r["x_index"] for r in coded.collect()}
+    assert codes == {f"v{i:04d}": float(i) for i in range(1500)}
+    assert {(r["default"], r["default_index"]) for r in coded.collect()} == {("z", 0.0), (None, None)}
+
+
 @pytest.mark.parametrize("sentinels,rows,action", [(0, 200, "none"), (1, 200, "drop"), (99, 200, "drop"),
                                                    (100, 300, "replace")])
 def test_policy_threshold(spark, sentinels, rows, action):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope import streaming
+from callscope.columns import FEED_COLUMNS, FEED_LINES_DDL
 from callscope.plans import contacts as contact_jobs
 from callscope.plans import feed as feed_jobs
 from callscope.plans import scores as score_jobs
@@ -84,3 +85,45 @@ def test_stream_scores_match_batch_scoring(spark, scratch):
     bad = scored.filter((F.abs(F.col("probability") - 1 / (1 + F.exp(-F.col("margin")))) > 1e-12)
                         | (F.col("prediction") != F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
     assert bad.count() == 0
+
+
+def test_feed_rejects_equal_the_batch_job_with_a_headerless_file(spark, scratch):
+    """The lines are made up for this test: one file lacks line 1, the other's comes last."""
+    header = ",".join(FEED_COLUMNS)
+    good = "30,admin.,married,x,no,no,no,cellular,may,mon,10,1,999,0,nonexistent,1.1,93.2,-36.4,4.8,5191.0,0"
+    lines = spark.createDataFrame(
+        [(1, "a.csv", 2, good), (2, "a.csv", 3, "too,short"), (3, "b.csv", 2, good), (4, "b.csv", 3, ""), (5, "a.csv", 1, header)],
+        FEED_LINES_DDL)
+    folder = f"{scratch}/headerless"
+    write_batches(lines, folder, "feed_lines", "line_id", 3)
+    got_rows, got_rejects = streaming.jobs.ingest_feed(spark, folder, f"{scratch}/headerless-out")
+    rows, rejects = parse_lines(lines)
+    key = ["file_name", "line_no"]
+    assert rows_of(got_rows, key) == rows_of(rows, key)
+    assert rows_of(got_rejects, key) == rows_of(rejects, key)
+    assert {r["reason"] for r in got_rejects.collect()} == {"field count", "no header"}
+
+
+def test_restart_with_new_files_keeps_totals_and_model(spark, newest_first, scratch):
+    """Stop after half of the files, add the rest and run again."""
+    folder = f"{scratch}/growing"
+    os.makedirs(folder)
+
+    def deliver(*names):
+        for name in names:
+            os.link(f"{newest_first}/{name}", f"{folder}/{name}")
+
+    def run():
+        return (rows_of(streaming.stream_campaign_conversion(spark, folder, f"{scratch}/g-conversion"), ["campaign_id"]),
+                rows_of(streaming.stream_confusion_counts(spark, folder, f"{scratch}/g-confusion"), ["model_version"]),
+                streaming.stream_score_contacts(spark, folder, f"{scratch}/g-scores"))
+
+    deliver("contacts-001.parquet", "contacts-002.parquet", "campaign_scores-001.parquet")
+    _, _, scored = run()
+    first = {tuple(r) for r in scored.collect()}
+    deliver("contacts-003.parquet", "contacts-004.parquet", "campaign_scores-002.parquet", "campaign_scores-003.parquet")
+    conversion, confusion, scored = run()
+    assert conversion == rows_of(streaming.stream_campaign_conversion(spark, newest_first, f"{scratch}/g-all-1"), ["campaign_id"])
+    assert confusion == rows_of(streaming.stream_confusion_counts(spark, newest_first, f"{scratch}/g-all-2"), ["model_version"])
+    assert scored.count() == spark.read.parquet(f"{newest_first}/contacts-*.parquet").count()
+    assert first <= {tuple(r) for r in scored.collect()}
