@@ -21,10 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest doc_id.
+
+    Of rows that repeat a doc_id and its text one stays. Different texts under one doc_id can't be
+    told apart by it, so all of them stay if one does. Rows without a doc_id stay.
+    """
+    is_first = F.col("doc_id") == F.col("component_id")
+    ids = simhash.near_duplicate_groups(docs).groupBy("doc_id").agg(F.max(is_first).alias("stays"), F.count("*").alias("n"))
+    ids = stored(ids.where("not stays or n > 1"), "copied-ids")
+    kept = docs.join(ids.where("not stays").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("stays").select("doc_id")
+    again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(again)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +44,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them; one taken in part stays if half of it is taken.
 
-    Documents without words carry no weight in the mix and stay once.
+    Documents without words carry no weight in the mix and stay once. Rows that share a doc_id, or
+    have none, are taken equally often.
     """
-    taken = mixing.mix(docs, quality=jobs.document_quality(spark, folder)).select(
-        "doc_id", F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
-    repeated = docs.join(taken.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    mixed = mixing.mix(docs, quality=jobs.document_quality(spark, folder)).groupBy(F.col("doc_id").alias("mixed_id")).agg(
+        F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    mixed = mixed.select("mixed_id", copies.alias("copies")).where("copies > 0")
+    repeated = docs.join(mixed, docs["doc_id"].eqNullSafe(mixed["mixed_id"]))
+    number = F.explode(F.sequence(F.lit(1), mixed["copies"])).alias("number of the copy")
+    return repeated.select(*(docs[c] for c in docs.columns), number).drop("number of the copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
