@@ -51,6 +51,8 @@ class ModeFill:
 
 def fit_mode_fill(df: DataFrame, columns: Sequence[str] = CATEGORICAL) -> ModeFill:
     """Modes from one grouped frequency pass; ties go to the smallest value, 'unknown' may win."""
+    if not columns:
+        return ModeFill({})
     found = {r["column"]: r["mode"] for r in modes(value_counts(df, columns)).collect()}
     return ModeFill({c: found.get(c) for c in columns})
 
