@@ -59,12 +59,10 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def fit_toxicity(spark: SparkSession, folder: str, most_labels: int = toxicity.MOST_TEXTS) -> toxicity.ToxicityModel:
-    """Fit to labelled documents that are not held out: ``most_labels`` of them at most, chosen by
-    a hash of their id. The labels go to the texts, which are not shuffled for it."""
-    labels = table(spark, folder, "labels").where(~is_held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_labels)
-    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Fit to all labelled documents that are not held out."""
+    docs, labels = (table(spark, folder, name).where(~is_held_out()) for name in ("documents", "labels"))
+    return toxicity.fit(docs.select("doc_id", "text"), labels.select("doc_id", "toxic"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

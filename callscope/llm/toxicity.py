@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,15 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.common import stored
+
 #: Common insults, as a start where labels are few.
 INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgusting", "scum", "trash", "clown",
            "imbecile", "bastard", "dumbass", "asshole", "bitch")
 STEM_LENGTHS = (4, 5, 6)
 #: Toxic texts that a stem must occur in; of the many stems, some occur in fewer by chance alone.
 MIN_TEXTS = 5
-#: Most stems that labelled texts may add, and most labelled texts that the classifier is fitted to.
+#: Most stems that labelled texts may add, and labelled texts that the classifier is fitted to.
 MOST_STEMS = 3_000
 MOST_TEXTS = 20_000
+#: Texts that the classifier sees of a stem at least, as far as there are so many.
+RARE_TEXTS = 20
 PATTERNS = {"shouts": re.compile(r"\b[A-Z]{4,}!"), "exclaims": re.compile(r"!{3}|\?!")}
 
 
@@ -122,37 +127,53 @@ class ToxicityModel:
         return F.arrow_udf(run, "double")(text)
 
 
-def candidate_stems(labelled: DataFrame, most: int = MOST_STEMS) -> list[str]:
-    """Word beginnings that occur mainly in toxic texts, the most frequent first.
+def candidate_stems(texts: DataFrame, given: DataFrame, most: int = MOST_STEMS) -> dict[str, int]:
+    """Word beginnings that occur mainly in toxic texts, the most frequent first, each with the
+    number of labelled texts that hold it.
 
-    Equal texts count once.
+    ``texts`` has (hash, text) and ``given`` the label of each hash, so equal texts count once. Only
+    the distinct beginnings of a text's words are shuffled.
     """
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    stems = F.array_distinct(F.flatten(F.transform(F.filter(words, lambda w: F.length(w) >= STEM_LENGTHS[0]), lambda w: F.array(
-        *[F.substring(w, 1, n) for n in STEM_LENGTHS]))))
-    texts = labelled.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    counted = texts.select(F.explode(stems).alias("stem"), "toxic").groupBy("stem").agg(
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= STEM_LENGTHS[0])
+    longest = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, STEM_LENGTHS[-1])))
+    begun = texts.select("hash", F.array_join(longest, " ").alias("words")).groupBy("hash").agg(F.first("words").alias("words"))
+    stems = F.array_distinct(F.flatten(F.transform(F.split("words", " "), lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LENGTHS]))))
+    counted = begun.where("words != ''").join(given, "hash").select(F.explode(stems).alias("stem"), "toxic").groupBy("stem").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     chosen = counted.where(f"bad >= {MIN_TEXTS} and bad >= 0.8 * n").orderBy(F.col("bad").desc(), "stem").limit(most)
-    return [row["stem"] for row in chosen.collect()]
+    return {row["stem"]: row["n"] for row in chosen.collect()}
 
 
-def fit(labelled: DataFrame, most_stems: int = MOST_STEMS, most_texts: int = MOST_TEXTS) -> ToxicityModel:
-    """Fit voters and classifier to ``labelled`` (text, toxic 0 or 1); rows with a NULL are left out.
+def fit(texts: DataFrame, labels: DataFrame | None = None, most_stems: int = MOST_STEMS, most_texts: int = MOST_TEXTS) -> ToxicityModel:
+    """Fit voters and classifier to ``texts`` (text, toxic 0 or 1), or to ``texts`` (doc_id, text)
+    with their ``labels`` (doc_id, toxic). Rows with a NULL are left out, and equal texts count once.
 
-    Stems are counted over all rows. The label model and the classifier see the votes on
-    ``most_texts`` of them at most, chosen by a hash of the text. Without labels the word list alone
-    decides.
+    Stems are counted over all labelled texts. The label model and the classifier see the votes on
+    about ``most_texts`` of them, chosen by a hash of the text, and on RARE_TEXTS more for each stem
+    that is too rare to occur in those. Labels play no part in the choice. Without labels the word
+    list alone decides.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    stems = tuple(dict.fromkeys([*INSULTS, *candidate_stems(labelled, most_stems)]))
-
-    def run(texts: pa.Array) -> pa.Array:
-        found = ([f"{v}:{h}" for v, seen in votes(t.as_py(), stems).items() for h in seen] for t in texts)
-        return pa.array(list(found), pa.list_(pa.string()))
-
-    sample = (labelled.select(F.xxhash64("text").alias("hash"), "toxic", F.arrow_udf(run, "array<string>")("text").alias("hits"))
-              .orderBy("hash", "toxic").limit(most_texts).collect())
+    texts = texts.where("text is not null").withColumn("hash", F.xxhash64("text"))
+    given = texts if labels is None else texts.select("doc_id", "hash").join(labels, "doc_id")
+    given = stored(given.where("toxic in (0, 1)").groupBy("hash").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "text-labels")
+    texts = texts.select("hash", "text")
+    counts = candidate_stems(texts, given, most_stems)
+    stems = tuple(dict.fromkeys([*INSULTS, *counts]))
+    share = most_texts / max(given.count(), 1)
+    shares = [RARE_TEXTS / counts[s] if s in counts else 0 for s in stems] + [0] * len(PATTERNS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for number, text in zip(batch["hash"].to_pylist(), batch["text"]):
+                found = votes(text.as_py(), stems)
+                if number / 2 ** 64 + 0.5 <= max([share, *(shares[v] for v in found)]):
+                    rows.append((number, [f"{v}:{h}" for v, seen in found.items() for h in seen]))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.string()))],
+                                             ["hash", "hits"])
+
+    voted = texts.mapInArrow(run, "hash long, hits array<string>").groupBy("hash").agg(F.first("hits").alias("hits"))
+    sample = sorted(voted.join(given, "hash").collect(), key=lambda row: row["hash"])
     given = np.array([row["toxic"] for row in sample], float)
     contexts = defaultdict(set), defaultdict(set)
     for row in sample:
