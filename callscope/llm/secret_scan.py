@@ -25,9 +25,10 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "literal"]
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Names and values have any length; possessive repeats keep the scan linear.
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])(?:(?:export|const|let|var|set)[ \t]+)?["']?(?P<name>[A-Za-z_$][\w.$-]{0,80})["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"(?P<double>[^"\n\\]{1,4096})"|'(?P<single>[^'\n\\]{1,4096})'|\$?\{?(?P<bare>[A-Za-z0-9_$+/.=~-]{1,4096})\}?)""")
+    r"""(?<![\w.$-])(?:(?:export|const|let|var|set)[ \t]++)?["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+    r"""(?:"(?P<double>(?:[^"\n\\]|\\.)++)"|'(?P<single>(?:[^'\n\\]|\\.)++)'|\$?\{?(?P<bare>[A-Za-z0-9_$+/.=~-]++)\}?)""")
 #: Parts of names that point to a secret, with their weight.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
              "privatekey": 1.0, "accesskey": 1.0, "auth": 0.6, "passphrase": 1.0, "signature": 0.5, "key": 0.4}
