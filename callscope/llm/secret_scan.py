@@ -10,8 +10,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,25 +47,38 @@ def name_weight(name: str) -> float:
     return max((weight for part, weight in SENSITIVE.items() if part in plain), default=0.0)
 
 
+def reached(starts: Iterable[str], links: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
+    """Names that ``links`` lead to from ``starts``, these included, but for those in ``seen``."""
+    waiting = list(starts)
+    while waiting:
+        name = waiting.pop()
+        if name not in seen:
+            seen.add(name)
+            yield name
+            waiting += links.get(name, ())
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Spans of literals with a score: the weight of the most telling name that the literal
-    reaches, directly or through other names, plus its randomness."""
-    named: dict[str, list[tuple[int, int]]] = {}
-    weights: dict[tuple[int, int], float] = {}
-    for match in ASSIGNMENT.finditer(text):
-        kind = match.lastgroup
-        value, span = match[kind], match.span(kind)
-        spans = named.get(value, []) if kind == "bare" else []
-        if not spans and len(value) >= 8 and not value.isspace():
-            spans = [span]
-        weight = name_weight(match["name"])
-        named[match["name"]] = spans
-        for span in spans:
-            weights[span] = max(weights.get(span, 0.0), weight)
-    for (start, end), weight in weights.items():
-        literal = text[start:end]
-        if weight and " " not in literal and any(c.isdigit() for c in literal):
-            yield start, end, weight + randomness(literal) / 2
+    reaches, directly or through other names, plus its randomness. Names may be used above the
+    line that sets them."""
+    found = [(m["name"], m[m.lastgroup], m.span(m.lastgroup), m.lastgroup == "bare") for m in ASSIGNMENT.finditer(text)]
+    names = {name for name, *_ in found}
+    sources, users = defaultdict(list), defaultdict(list)
+    for name, value, _, bare in found:
+        if bare and value in names:
+            sources[name].append(value)
+            users[value].append(name)
+    is_literal = lambda value: len(value) >= 8 and not value.isspace()
+    # A value that is also a name, but one that no literal reaches, is a literal itself.
+    filled = set(reached((name for name, value, _, bare in found if not (bare and value in names) and is_literal(value)), users, set()))
+    weights: dict[str, float] = {}
+    seen: set[str] = set()
+    for weight, name in sorted(((name_weight(name), name) for name in names), reverse=True):
+        weights |= dict.fromkeys(reached([name], sources, seen), weight)
+    for name, value, (start, end), bare in found:
+        if weights[name] and is_literal(value) and not (bare and value in filled) and " " not in value and any(c.isdigit() for c in value):
+            yield start, end, weights[name] + randomness(value) / 2
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
