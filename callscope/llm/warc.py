@@ -124,13 +124,14 @@ def parsed(record: bytes) -> tuple | None:
         raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
     number = lambda name: int(fields[name]) if name in fields else None
     name = fields.get("warc-record-id")
-    return (name, fields.get("warc-segment-origin-id", name), number("warc-segment-number") or 1,
+    return (name, fields.get("warc-segment-origin-id", name), number("warc-segment-number"),
             number("warc-segment-total-length"), fields.get("warc-type"), fields.get("warc-target-uri"),
             fields.get("warc-refers-to"), fields.get("warc-payload-digest"), number("warc-payload-length"), rest[:size])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the WARC files under ``path``, one row per record or segment."""
+    """The records of the WARC files under ``path``, one row per record or segment. Whole records
+    have no segment number."""
     names = [part.split()[0] for part in RECORD.split(", ")]
     kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), *[pa.string()] * 4, pa.int64(), pa.binary()]
 
@@ -148,9 +149,9 @@ def reassembled(records: DataFrame) -> DataFrame:
     """One row per logical record, with its payload: (record_id, type, uri, refers_to, digest,
     payload_bytes, payload).
 
-    Segments are grouped by their origin and put in order of segment number; their total length
-    must be the one that the last segment states, or the job fails. Whole records, which most
-    are, take no part in that shuffle. Revisits have no payload.
+    Segments of any size are grouped by their origin and put in order of segment number. The last
+    one must state their total length, or the job fails. Whole records, which most are, take no
+    part in that shuffle. Revisits have no payload.
     """
     out = "record_id string, type string, uri string, refers_to string, digest string, payload_bytes long, payload binary"
 
@@ -161,7 +162,8 @@ def reassembled(records: DataFrame) -> DataFrame:
     def rows(parts: list[dict]) -> dict:
         first, last = parts[0], parts[-1]
         block = b"".join(p["block"] for p in parts)
-        if [p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or last["total_bytes"] not in (None, len(block)):
+        whole = len(parts) == 1 and first["segment"] is None
+        if not whole and ([p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or last["total_bytes"] != len(block)):
             raise ValueError(f"segments of {first['origin_id']} are missing or repeated")
         content = None if first["type"] == "revisit" else payload(block)
         return {k: first[k] for k in ("record_id", "type", "uri", "refers_to", "digest")} | {
@@ -182,8 +184,6 @@ def reassembled(records: DataFrame) -> DataFrame:
         if parts:
             yield pa.RecordBatch.from_pylist([rows(parts)], schema)
 
-    split = (F.col("segment") > 1) | F.col("total_bytes").isNotNull()
-    # The first of several segments doesn't know their number, but it is filled to the brim.
-    split |= F.length("block") >= SEGMENT_BYTES
+    split = F.col("segment").isNotNull()
     grouped = records.where(split).repartition("origin_id").sortWithinPartitions("origin_id", "segment")
     return records.where(~split).mapInArrow(run, out).union(grouped.mapInArrow(run, out))
