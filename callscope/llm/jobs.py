@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import mixing, near_vectors, pieces, secret_scan, simhash, token_files, top_vectors, toxicity, url_rules, warc
+from callscope.llm import (mixing, near_vectors, pieces, secret_scan, simhash, token_counts, token_files, top_vectors, toxicity,
+                           url_rules, vector_codes, warc, whitening)
 from callscope.llm.common import scratch_path, stored, table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOXIC_FROM = 0.7
+#: Tokens that fit a model's context.
+TOKEN_LIMIT = 4096
 #: Payload size from which equal pages are stored once.
 REVISIT_BYTES = 0
 
@@ -117,3 +120,20 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     return top_vectors.top_by_inner_product(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), pieces.read_model(tokenizer_file(PIECE_MODEL)), TOKEN_LIMIT)
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every vector, what it loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.digest(books)))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 main components of every vector, scaled to variance 1. A deviation too large for a long is NULL."""
+    whitened = whitening.whiten(table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
