@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.columns import KEY, LABEL
 from callscope.operators.metrics import METRIC_COLUMNS, confusion, roc_auc, threshold_report
+from callscope.operators.running import in_ranges, running_before
 from callscope.sources.tables import current_contacts, latest_rows, read_table
 
 DEFAULT_VERSION = "resp_v2"
@@ -129,3 +130,34 @@ def campaign_model_drift(spark: SparkSession, folder: str) -> DataFrame:
     rate = F.col("positives") / F.col("n")
     return report.select(*keys, "n", "positives", "mean_score", rate.alias("subscription_rate"),
                          (F.col("mean_score") - rate).alias("calibration_gap"), "auc")
+
+
+def gain_table(scored: DataFrame, group: str, score: str, key: str, label: str = LABEL, parts: int = 10,
+               partitions: int | None = None) -> DataFrame:
+    """What calling only the best-scored rows of each ``group`` would reach.
+
+    Rows are ranked by descending score, ties by ``key``, and cut into ``parts`` of equal size. Per
+    group and part: n, positives, min_score, rate, lift (rate over the group's rate) and captured
+    (share of the group's positives in this part and the better ones). A group is ranked over many
+    tasks, so it may hold any share of the rows.
+    """
+    order = [F.col("score").desc(), F.col("key")]
+    rows = scored.select(F.col(group).alias("group"), F.col(score).alias("score"), F.col(key).alias("key"),
+                         (F.col(label) == 1).cast("long").alias("positives"), F.lit(1).cast("long").alias("n"))
+    ranged = in_ranges(rows, ["group"], order, partitions)
+    sizes = ranged.groupBy("group").agg(F.sum("n").alias("all_n"), F.sum("positives").alias("all_positives"))
+    part = F.expr(f"cast(n_before * {parts} div all_n + 1 as int)")
+    table = (running_before(ranged, ["group"], order, ["n"]).join(sizes, "group").withColumn("part", part)
+             .groupBy("group", "part", "all_n", "all_positives")
+             .agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"), F.min("score").alias("min_score")))
+    so_far = F.sum("positives").over(Window.partitionBy("group").orderBy("part"))
+    rate = F.col("positives") / F.col("n")
+    return table.select(F.col("group").alias(group), "part", "n", "positives", "min_score", rate.alias("rate"),
+                        F.try_divide(rate, F.col("all_positives") / F.col("all_n")).alias("lift"),
+                        F.try_divide(so_far, "all_positives").alias("captured"))
+
+
+def score_gain_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model version and tenth of its contacts, best scores first: how many subscriptions the
+    bank reaches by calling only these, to decide how deep to call."""
+    return gain_table(_scored(spark, folder, None), "model_version", "score", KEY).withColumnRenamed("part", "tenth")

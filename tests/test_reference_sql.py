@@ -2,7 +2,7 @@
 
 import pytest
 
-from callscope.plans import contacts, preparation, profiles, scores, training
+from callscope.plans import clients, contacts, preparation, profiles, scores, training
 from callscope.plans.sql import reference_sql
 from callscope import streaming
 from tests.helpers import assert_same_rows
@@ -12,6 +12,7 @@ JOBS = {
     "filter_contacts_by_values": contacts.filter_contacts_by_values,
     "drop_unknown_rows": contacts.drop_unknown_rows,
     "contact_history_changes": contacts.contact_history_changes,
+    "client_history_features": clients.client_history_features,
     "fill_numeric_nulls": contacts.fill_numeric_nulls,
     "fill_category_nulls": contacts.fill_category_nulls,
     "replace_unknown_with_mode": contacts.replace_unknown_with_mode,
@@ -30,6 +31,7 @@ JOBS = {
     "classification_metrics": scores.classification_metrics,
     "evaluate_scores_by_model": scores.evaluate_scores_by_model,
     "campaign_model_drift": scores.campaign_model_drift,
+    "score_gain_table": scores.score_gain_table,
     "metrics_by_campaign": scores.metrics_by_campaign,
     "campaign_conversion": contacts.campaign_conversion,
     "campaign_budget_efficiency": contacts.campaign_budget_efficiency,
