@@ -17,6 +17,20 @@ from callscope.operators.running import in_ranges, running_before
 BLOCK_LEVELS = "sequence(0, 62)"
 
 
+def known_periods(rows: DataFrame, record: str, happened: str, delivered: str, *more_keys: str) -> DataFrame:
+    """``rows`` with the period in which each was the newest known row of its ``record``: after
+    ``since``, when it had happened and been delivered, up to and including ``until``, NULL if it still is.
+
+    Rows that were never the newest known one are left out, as are copies, rows that repeat a record
+    and delivery time. ``more_keys`` tell rows of a record apart that don't replace each other. One
+    shuffle, by ``record``.
+    """
+    newer = Window.partitionBy(record, *more_keys).orderBy(F.col(delivered).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    periods = (rows.repartition(F.col(record)).dropDuplicates([record, delivered])
+               .withColumn("since", F.greatest(happened, delivered)).withColumn("until", F.min("since").over(newer)))
+    return periods.filter("until is null or since < until")
+
+
 def latest_in_periods(periods: DataFrame, asked: DataFrame) -> DataFrame:
     """(record, latest): for each row of ``asked`` (owner, record, at), the latest ``happened`` of the
     owner's ``periods`` (owner, record, happened, since, until) with since < at <= until, those of the
@@ -50,15 +64,11 @@ def known_history(rows: DataFrame, record: str, owner: str, happened: str, deliv
     """
     rows = rows.select(F.col(record).alias("record"), F.col(owner).alias("owner"), F.unix_micros(happened).alias("happened"),
                        F.unix_micros(delivered).alias("delivered"), (F.col(success) == 1).cast("int").alias("success"))
-    # One shuffle by record serves all the windows below.
-    rows = rows.repartition("record").dropDuplicates(["record", "delivered"])
-    of_record = Window.partitionBy("record").orderBy(F.col("delivered").desc())
+    counted = known_periods(rows, "record", "happened", "delivered", "owner")
+    # All windows are served by the same shuffle. The newest row of a record always counts.
+    newest = Window.partitionBy("record").orderBy(F.col("delivered").desc())
+    counted = counted.select("*", F.first("happened").over(newest).alias("at"), (F.row_number().over(newest) == 1).alias("is_newest"))
     of_owner = Window.partitionBy("record", "owner")
-    newer = of_owner.orderBy(F.col("delivered").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.select("*", F.greatest("happened", "delivered").alias("since"), F.first("happened").over(of_record).alias("at"),
-                       (F.row_number().over(of_record) == 1).alias("is_newest"))
-    counted = rows.withColumn("until", F.min("since").over(newer)).filter("until is null or since < until")
-
     older = of_owner.orderBy("delivered")
     own = F.max(F.when(F.col("since") < F.col("at"), F.struct("delivered", "success"))).over(of_owner)
     counted = counted.select(

@@ -1,11 +1,9 @@
 """Keyed 'latest row' tables fed by batches.
 
-The table keeps, per key, the row that sorts first by the given order (e.g. greatest
-loaded_at). Merges are append-only (merge-on-read): a batch is reduced to its own latest
-row per key and committed once to a batch log; reading takes the latest row per key over
-the committed batches. A merge therefore costs in proportion to the batch, not the table;
-re-applying a committed batch is skipped, and because rows tied on the order are identical,
-even the same rows delivered again under another batch id change nothing.
+The table keeps, per key, the row that sorts first by the given order (e.g. greatest loaded_at). A
+merge appends the batch's own latest rows, so it costs in proportion to the batch and not to the
+table; reading takes the latest row per key over all batches. Rows tied on the order are identical,
+so a batch that is merged again changes nothing, whatever came in between.
 """
 
 from __future__ import annotations
@@ -15,41 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.sources.storage import BatchLog
+from callscope.functions.expressions import col
+from callscope.sources.storage import append_batch, read_or_empty
 from callscope.sources.tables import latest_rows
 
 
 class LatestRowTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[Column], ddl: str):
-        self.keys = list(keys)
-        self.order = list(order)
-        self.log = BatchLog(spark, root, ddl)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column], ddl: str):
+        self.spark, self.path, self.ddl = spark, path, ddl
+        self.keys, self.order = list(keys), list(order)
         self.columns = [f.strip().split(" ")[0].strip("`") for f in ddl.split(",")]
 
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Commit one batch (its latest row per key); False when that batch was already applied."""
-        if self.log.committed(batch_id):
-            return False
-        return self.log.commit(latest_rows(batch.select(*[f"`{c}`" for c in self.columns]), self.keys, self.order),
-                               batch_id)
-
-    def merge_batches(self, rows: DataFrame, batch: str) -> list[int]:
-        """Apply many batches at once: ``batch`` names each row's batch id.
-
-        Batches already committed are skipped; the others are reduced to their latest row
-        per key in one shuffle, written in one job, then committed. Returns the ids applied.
-        """
-        done = self.log.committed_ids()
-        pending = rows.filter(~F.col(batch).isin(done)) if done else rows
-        ids = sorted(r[0] for r in pending.select(batch).distinct().collect())
-        if not ids:
-            return []
-        latest = latest_rows(pending.select(*[f"`{c}`" for c in self.columns], batch), self.keys + [batch],
-                             self.order)
-        self.log.commit_many(latest.withColumnRenamed(batch, "batch_id"), ids)
-        return ids
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch: its latest row per key."""
+        append_batch(latest_rows(batch.select(*map(col, self.columns)), self.keys, self.order), batch_id, self.path)
+
+    def merged(self) -> dict[int, int]:
+        """Number of keys that each batch has brought so far (one row per batch). A batch whose merge
+        was stopped may lack some."""
+        stored = read_or_empty(self.spark, self.path, f"{self.ddl}, batch_id long")
+        return dict(map(tuple, stored.groupBy("batch_id").agg(F.count_distinct(*map(col, self.keys))).collect()))
 
     def read(self) -> DataFrame:
-        """One row per key: its latest row over all committed batches."""
-        rows = self.log.read().drop("batch_id")
-        return latest_rows(rows, self.keys, self.order).select(*[f"`{c}`" for c in self.columns])
+        """One row per key: its latest row over all batches."""
+        return latest_rows(read_or_empty(self.spark, self.path, self.ddl), self.keys, self.order).select(*map(col, self.columns))

@@ -3,6 +3,7 @@ policy, outliers, splits, campaign conversion, CSV round trip and keyed upserts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,21 +171,22 @@ def contact_table(spark: SparkSession, root: str) -> LatestRowTable:
 
 
 def upsert_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge contacts into the keyed table in batches, one per quarter of loaded_at.
+    """Merge contacts into the keyed table in batches, one per quarter of loaded_at, oldest first.
 
-    A batch is known by its quarter and a checksum of its rows. All batches not applied yet are
-    reduced to their latest row per contact in one shuffle and committed together, so a re-run
-    or a restart skips what is done, while a quarter that has received more rows is applied again.
+    A batch is known by its quarter and a checksum of its rows, so a quarter that has received more
+    rows is merged again. Batches that are there with all their contacts are skipped, so a run that
+    follows a stopped one goes on where that ended.
     """
-    import hashlib
     root = output or job_folder(spark, f"upsert_contacts/{hashlib.md5(folder.encode()).hexdigest()[:12]}")
     table = contact_table(spark, root)
     quarter = (F.year(LOAD_TIME) * 10 + F.quarter(LOAD_TIME)).cast("long")
-    rows = contacts(spark, folder).withColumn("_quarter", quarter)
+    rows = contacts(spark, folder)
     held = F.sum(F.xxhash64(*[col(c) for c in CONTACT_COLUMNS]).cast("decimal(38,0)"))
-    batches = rows.groupBy("_quarter").agg(F.count(F.lit(1)).alias("_rows"), held.alias("_held"))
-    batches = batches.select("_quarter", F.xxhash64("_quarter", "_rows", "_held").alias("_batch"))
-    table.merge_batches(rows.join(batches, "_quarter").drop("_quarter"), "_batch")
+    batches = rows.groupBy(quarter.alias("quarter")).agg(held.alias("held"), F.count_distinct(KEY).alias("people"))
+    merged = table.merged()
+    for batch in batches.withColumn("batch_id", F.xxhash64("quarter", "held")).orderBy("quarter").collect():
+        if merged.get(batch["batch_id"]) != batch["people"]:
+            table.merge(rows.filter(quarter == batch["quarter"]), batch["batch_id"])
     return table.read()
 
 

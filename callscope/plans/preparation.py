@@ -62,7 +62,7 @@ def clean(rows: DataFrame, outliers: bool = False) -> Prepared:
 def model_input(cleaned: DataFrame, keys: Sequence[str] = (KEY,), split_parts: Sequence | None = None,
                 features: Sequence[str] = MODEL_FEATURES, scaling: MinMaxScaling | None = None,
                 split_column: DataFrame | None = None) -> tuple[DataFrame, MinMaxScaling]:
-    """(keys..., features, scaled_features, y, split), written once for training and scoring.
+    """(keys..., features, scaled_features, y, bucket, split), written once for training and scoring.
 
     ``features`` packs the cleaned inputs in model order; ``scaled_features`` min-max
     scales them with bounds over all cleaned rows (or the given ``scaling``); the split is
@@ -72,7 +72,7 @@ def model_input(cleaned: DataFrame, keys: Sequence[str] = (KEY,), split_parts: S
     parts = list(split_parts) if split_parts is not None else [col(KEY).cast("string")]
     table = keyed_split(cleaned, *parts).select(
         *[col(k) for k in keys], assemble(features).alias("features"),
-        scaling.expression().alias("scaled_features"), col(LABEL).alias(LABEL), "split")
+        scaling.expression().alias("scaled_features"), col(LABEL).alias(LABEL), "bucket", "split")
     return materialize(table, "model-input"), scaling
 
 

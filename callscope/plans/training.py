@@ -86,21 +86,26 @@ def svm_workflow(spark: SparkSession, folder: str) -> DataFrame:
     return run_flow(spark, prepare(spark, folder, outliers=True), "svm", "svm_workflow", side_outputs=False)
 
 
-def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Both flows on one read of contacts and the same keyed split: one row per model."""
-    rows = current(spark, folder, RECIPE_COLUMNS)
+def model_inputs(rows: DataFrame) -> dict[str, Prepared]:
+    """What the 'logistic' and the 'svm' flow train on, from one cleaning of the current contacts ``rows``."""
     cleaning = fit_cleaning(rows, outliers=True)
     base = materialize(cleaning.transform(rows, with_outliers=False), "cleaned-contacts")
     with_outliers = materialize(cleaning.outliers.transform(base), "cleaned-contacts-outliers")
 
-    def flow(kind: str, cleaned: DataFrame) -> DataFrame:
-        prepared = Prepared(cleaned, cleaning)
-        prepared.model_input, prepared.scaling = model_input(cleaned)
+    def prepared(cleaned: DataFrame) -> Prepared:
+        return Prepared(cleaned, cleaning, *reversed(model_input(cleaned)))
+
+    return dict(zip(("logistic", "svm"), in_parallel(lambda: prepared(base), lambda: prepared(with_outliers))))
+
+
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Both flows on one read of contacts and the same keyed split: one row per model."""
+    def flow(kind: str, prepared: Prepared) -> DataFrame:
         predictions, _ = test_predictions(prepared, kind)
         return materialize(evaluate(predictions).select(F.lit(kind).alias("model"), *METRIC_COLUMNS, "auc"),
                            f"{kind}-report")
 
-    logistic, svm = in_parallel(lambda: flow("logistic", base), lambda: flow("svm", with_outliers))
+    logistic, svm = in_parallel(*(lambda item=item: flow(*item) for item in model_inputs(current(spark, folder, RECIPE_COLUMNS)).items()))
     return logistic.unionByName(svm)
 
 

@@ -49,7 +49,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 # Layout version of job folders; a change of stored formats takes a new number, so outputs
 # and checkpoints written by an incompatible earlier layout are never resumed.
-JOB_LAYOUT = "v2"
+JOB_LAYOUT = "v3"
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -90,64 +90,25 @@ def latest_version(spark: SparkSession, root: str) -> str:
     return f"{root}/{row[0]['version']}"
 
 
-class BatchLog:
-    """Append-only table of per-batch results with exactly-once commits.
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, empty before its first write. Any other failure to read is an error."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
 
-    A streaming ``foreachBatch`` may run a batch again after a restart. ``commit`` writes the
-    batch's rows to a folder named by the batch id and a fresh attempt id, then records the
-    (batch, attempt) pair; a batch already recorded is skipped. ``read`` returns only rows of
-    recorded attempts, so an attempt cut short by a failure is never seen and no batch counts
-    twice.
+
+def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add a stream's batch to the Parquet table at ``path``, with its id in ``batch_id``.
+
+    After a stop, Spark runs the last batch again with the same rows and id. They may then be there
+    twice, so readers count each row once (``read_batches``).
     """
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ddl = ddl
-
-    def _table(self, ddl: str, fmt: str, path: str) -> DataFrame:
-        """The table at ``path``, empty before its first write. Any other failure to read is an error."""
-        try:
-            return self.spark.read.schema(ddl).format(fmt).load(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], ddl)
-
-    def _commits(self) -> DataFrame:
-        """One attempt per committed batch, also where two runs committed the same batch at once."""
-        log = self._table("batch_id long, attempt string", "json", f"{self.root}/_commits")
-        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
-    def committed_ids(self) -> list[int]:
-        """Ids of the committed batches (one short row per batch)."""
-        return [r[0] for r in self._commits().select("batch_id").collect()]
-
-    def commit_many(self, df: DataFrame, batch_ids: list[int]) -> None:
-        """Write rows of several batches (column ``batch_id``) in one job, then record them."""
-        attempt = uuid.uuid4().hex
-        (df.withColumn("attempt", F.lit(attempt)).write.mode("append")
-         .partitionBy("batch_id", "attempt").parquet(f"{self.root}/data"))
-        markers = self.spark.createDataFrame([(int(b), attempt) for b in batch_ids], "batch_id long, attempt string")
-        markers.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-
-    def committed(self, batch_id: int) -> bool:
-        return bool(self._commits().filter(F.col("batch_id") == batch_id).limit(1).collect())
-
-    def commit(self, df: DataFrame, batch_id: int) -> bool:
-        """Write one batch's rows unless that batch is already recorded; True when written."""
-        if self.committed(batch_id):
-            return False
-        attempt = uuid.uuid4().hex
-        df.write.parquet(f"{self.root}/data/batch_id={batch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        return True
-
-    def read(self) -> DataFrame:
-        """All committed rows, with the batch id as an extra column."""
-        commits = self._commits()
-        data = self._table(f"{self.ddl}, batch_id long, attempt string", "parquet", f"{self.root}/data")
-        # The commit log holds one short row per batch; no hint is given, so the planner
-        # broadcasts it from its measured file size while small and shuffles once it is not.
-        return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+def read_batches(spark: SparkSession, path: str, ddl: str, *keys: str) -> DataFrame:
+    """The rows of all batches at ``path``, once each; ``keys`` tell the rows of a batch apart."""
+    return read_or_empty(spark, path, f"{ddl}, batch_id long").dropDuplicates(["batch_id", *keys])

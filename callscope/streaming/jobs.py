@@ -1,14 +1,13 @@
 """Streaming jobs. Every job reads its source with Structured Streaming, keeps a checkpoint
-next to its output, and writes results exactly once, so a stop and restart at any point
-neither loses nor repeats a row:
-
-* stateless per-batch results go either to Spark's file sink (whose commit log makes the
-  output exactly-once) or, through ``foreachBatch``, to a ``BatchLog`` that skips a batch
-  id already committed;
-* running totals are committed per batch as partial counts and summed on read, so no
-  watermark is needed and rows late by any amount still count;
-* "latest row wins" logic commits each batch's latest row per key with the few columns that
-  count, and takes the latest per key on read, so totals stay exact when a newer row moves a
+next to its output, and counts every row once, so a stop and restart at any point neither
+loses nor repeats a row:
+
+* scored rows go to Spark's file sink, whose commit log makes the output exactly-once;
+* running totals are kept as one set of partial counts per batch and summed on read, so no
+  watermark is needed and rows late by any amount still count; a batch that Spark runs again
+  after a stop brings the same counts under the same batch id, which readers count once;
+* "latest row wins" jobs keep each batch's latest row per key with the few columns that
+  count, and take the latest per key on read, so totals stay exact when a newer row moves a
   contact to another campaign or replaces a score.
 
 The output folders of a job default to a folder named after the job and its input under
@@ -24,17 +23,15 @@ from pyspark.sql import functions as F
 
 from callscope.columns import (
     CATEGORICAL, CONTACTS_DDL, FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER, FEED_LINES_DDL, KEY, LABEL, LOAD_TIME,
-    MODEL_FEATURES, POLICY_ORDER, SCORES_DDL, SENTINEL)
+    POLICY_ORDER, SCORES_DDL, SENTINEL)
 from callscope.functions.expressions import long_form
-from callscope.operators.clean import MeanFill
-from callscope.operators.features import MinMaxScaling
-from callscope.operators.models import LinearModel, fit_logistic
 from callscope.operators.profile import value_counts
 from callscope.operators.upsert import LatestRowTable
 from callscope.plans.contacts import contact_table
-from callscope.plans.preparation import RECIPE_COLUMNS, clean, current_of, model_input
+from callscope.plans.own_tables import FittedFlow
+from callscope.plans.saved_models import fit_models, load_flow, models_path, save_models, saved_models
 from callscope.sources.feed import check_attached, split_checked
-from callscope.sources.storage import BatchLog, job_folder
+from callscope.sources.storage import append_batch, job_folder, read_batches
 from callscope.sources.tables import current_contacts
 
 
@@ -90,65 +87,56 @@ FREQUENCY_DDL = "column string, value string, n bigint"
 def stream_quality_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running rows, NULLs and exact 'unknown' values per string column."""
     root = job_root(spark, "stream_quality_counts", folder, output)
-    log = BatchLog(spark, f"{root}/partials", QUALITY_DDL)
+    partials = f"{root}/partials"
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         counts = (long_form(df, POLICY_ORDER, cast="string").groupBy("column")
                   .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
                        F.count_if(F.col("value") == F.lit(SENTINEL)).alias("unknowns")))
-        log.commit(counts, batch_id)
+        append_batch(counts, batch_id, partials)
 
     run_available(source(spark, folder, "contacts", CONTACTS_DDL).writeStream.foreachBatch(per_batch),
                   f"{root}/checkpoint")
-    return (log.read().groupBy("column")
+    return (read_batches(spark, partials, QUALITY_DDL, "column").groupBy("column")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "nulls", "unknowns")]))
 
 
 def stream_category_frequencies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running frequency of every exact value (NULL included) of the categorical columns."""
     root = job_root(spark, "stream_category_frequencies", folder, output)
-    log = BatchLog(spark, f"{root}/partials", FREQUENCY_DDL)
+    partials = f"{root}/partials"
     run_available(source(spark, folder, "contacts", CONTACTS_DDL).writeStream.foreachBatch(
-        lambda df, batch_id: log.commit(value_counts(df, CATEGORICAL), batch_id)), f"{root}/checkpoint")
-    return log.read().groupBy("column", "value").agg(F.sum("n").cast("bigint").alias("n"))
+        lambda df, batch_id: append_batch(value_counts(df, CATEGORICAL), batch_id, partials)), f"{root}/checkpoint")
+    return read_batches(spark, partials, FREQUENCY_DDL, "column", "value").groupBy("column", "value").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 # --- scoring with a fitted model ------------------------------------------------------
 
-PARAMETERS_DDL = "position int, fill double, minimum double, maximum double, weight double, intercept double"
+def scoring_flow(spark: SparkSession, folder: str, root: str, models: str | None = None) -> FittedFlow:
+    """The saved logistic flow that scores the job at ``root``.
 
+    A job that starts for the first time takes the models saved last at ``models``, by default those of
+    the folder, fitting them if there are none. It keeps a copy, so that a restarted job never
+    mixes the scores of two models.
+    """
+    own = f"{root}/model"
+    if saved_models(spark, own).isEmpty():
+        shared = models or models_path(spark, folder)
+        if saved_models(spark, shared).isEmpty():
+            save_models(fit_models(static(spark, folder, "contacts")), shared)
+        save_models(saved_models(spark, shared), own)
+    return load_flow(saved_models(spark, own))
 
-def scoring_parameters(spark: SparkSession, folder: str, root: str) -> tuple[MeanFill, MinMaxScaling, LinearModel]:
-    """The logistic flow's fill values, scaling bounds and weights, as saved under ``root``.
 
-    They are fitted on the stored contacts and saved when a job starts for the first time; a
-    restarted job loads them, so that one table never mixes the scores of two models.
-    """
-    log = BatchLog(spark, f"{root}/parameters", PARAMETERS_DDL)
-    if not log.committed(0):
-        prepared = clean(current_of(static(spark, folder, "contacts"), RECIPE_COLUMNS))
-        rows, scaling = model_input(prepared.cleaned)
-        model = fit_logistic(rows.filter(F.col("split") == "train"))
-        means = prepared.cleaning.mean_fill.means
-        log.commit(spark.createDataFrame(
-            [(i, means[c], scaling.minimum[i], scaling.maximum[i], float(model.weights[i]), float(model.intercept))
-             for i, c in enumerate(MODEL_FEATURES)], PARAMETERS_DDL), 0)
-    saved = log.read().orderBy("position").collect()
-    return (MeanFill({c: r["fill"] for c, r in zip(MODEL_FEATURES, saved)}),
-            MinMaxScaling(MODEL_FEATURES, tuple(r["minimum"] for r in saved), tuple(r["maximum"] for r in saved)),
-            LinearModel(saved[0]["intercept"], tuple(r["weight"] for r in saved), "logistic"))
-
-
-def stream_score_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every arriving contact row with the logistic flow's saved preparation and model.
+def stream_score_contacts(spark: SparkSession, folder: str, output: str | None = None, models: str | None = None) -> DataFrame:
+    """Score every arriving contact row with the saved preparation and logistic model.
 
     Each arriving row is filled, scaled (not clipped) and scored with plain expressions and
     appended through the exactly-once file sink.
     """
     root = job_root(spark, "stream_score_contacts", folder, output)
-    fill, scaling, model = scoring_parameters(spark, folder, root)
-    stream = source(spark, folder, "contacts", CONTACTS_DDL)
-    out = model.score(scaling.transform(fill.transform(stream))).select(KEY, LOAD_TIME, "margin", "probability", "prediction")
+    flow = scoring_flow(spark, folder, root, models)
+    out = flow.score(source(spark, folder, "contacts", CONTACTS_DDL), LOAD_TIME)
     run_available(out.writeStream.format("parquet").option("path", f"{root}/scores"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/scores")
 
@@ -199,38 +187,43 @@ def _typed_ddl() -> str:
     return ", ".join(f"`{c}` {kind}" for c, kind in kinds.items())
 
 
-LANDED_DDL = "file_name string, line_no int, line string"
-CHECKED_DDL = f"{LANDED_DDL}, reason string, {_typed_ddl()}"
+LINE_DDL = "file_name string, line_no int, line string"
+HEADER_DDL = "file_name string, header string"
+CHECKED_DDL = f"{LINE_DDL}, reason string, {_typed_ddl()}"
+LINE_KEY = ("file_name", "line_no")
 
 
 def ingest_feed(spark: SparkSession, folder: str, output: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse feed lines arriving as a stream; return (accepted rows, rejects) over all batches.
 
-    Every batch first lands its lines. A line is parsed once, in the batch that brings the
-    later of the line and its file's header. Lines whose header never came are rejects.
+    A line is parsed in the batch that brings the later of the line and its file's header. Lines
+    that come before their header wait for it, and only these are read again. Lines whose header
+    never came are rejects.
     """
     root = job_root(spark, "stream_ingest_feed", folder, output)
-    landed = BatchLog(spark, f"{root}/lines", LANDED_DDL)
-    parsed = BatchLog(spark, f"{root}/parsed", CHECKED_DDL)
+    headers_path, waiting_path, parsed_path = (f"{root}/{name}" for name in ("headers", "waiting", "parsed"))
+
+    def headers() -> DataFrame:
+        return read_batches(spark, headers_path, HEADER_DDL, "file_name")
 
-    def headers(lines: DataFrame) -> DataFrame:
-        return lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
+    def waiting() -> DataFrame:
+        return read_batches(spark, waiting_path, LINE_DDL, *LINE_KEY)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        landed.commit(df, batch_id)
-        known = landed.read()
-        new, old = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
-        ready = (new.where("line_no > 1").join(headers(known.where(F.col("batch_id") <= batch_id)), "file_name")
-                 .union(old.where("line_no > 1").join(headers(new), "file_name")))
-        checked = check_attached(ready.drop("batch_id"))
+        append_batch(df.where("line_no = 1").select("file_name", F.col("line").alias("header")), batch_id, headers_path)
+        known = headers().where(F.col("batch_id") <= batch_id)
+        lines = df.where("line_no > 1")
+        append_batch(lines.join(known, "file_name", "left_anti"), batch_id, waiting_path)
+        late = waiting().where(F.col("batch_id") < batch_id).drop("batch_id").join(
+            known.where(F.col("batch_id") == batch_id).drop("batch_id"), "file_name")
+        checked = check_attached(lines.join(known.drop("batch_id"), "file_name").union(late))
         # Accepted rows have their typed columns; only rejects keep the text.
-        parsed.commit(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), batch_id)
+        append_batch(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), batch_id, parsed_path)
 
     lines = source(spark, folder, "feed_lines", FEED_LINES_DDL).select("file_name", "line_no", "line")
     run_available(lines.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
-    rows, rejects = split_checked(parsed.read())
-    known = landed.read()
-    orphans = known.where("line_no > 1").join(headers(known), "file_name", "left_anti")
+    rows, rejects = split_checked(read_batches(spark, parsed_path, CHECKED_DDL, *LINE_KEY))
+    orphans = waiting().drop("batch_id").join(headers(), "file_name", "left_anti")
     _, without_header = split_checked(check_attached(orphans.withColumn("header", F.lit(None).cast("string"))))
     return rows, rejects.union(without_header)
 

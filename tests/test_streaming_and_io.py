@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from callscope import streaming
 from callscope.columns import CONTACT_COLUMNS, CONTACTS_DDL
+from callscope.operators.upsert import LatestRowTable
 from callscope.plans import contacts as contact_jobs
 from callscope.plans.contacts import contact_table, read_csv, write_csv
 from callscope.sources.storage import latest_version
@@ -53,10 +55,12 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     rows = spark.read.parquet(os.path.join(data_root(), "odd", "contacts.parquet"))
     halves = rows.randomSplit([0.5, 0.5], seed=1)
     table = contact_table(spark, f"{scratch}/t")
-    assert table.merge(halves[1], 1)
-    assert table.merge(halves[0], 2)
-    assert not table.merge(halves[0], 2)
+    table.merge(halves[1], 1)
+    table.merge(halves[0], 2)
+    assert sorted_rows(table.read()) == sorted_rows(current_contacts(rows))
+    table.merge(halves[0], 2)
     table.merge(halves[1], 3)
+    assert table.merged() == {i: halves[i % 2].select("contact_id").distinct().count() for i in (1, 2, 3)}
     assert sorted_rows(table.read()) == sorted_rows(current_contacts(rows))
 
 
@@ -66,6 +70,25 @@ def test_batch_upsert_equals_latest_rows(spark, scratch):
     assert sorted_rows(got) == sorted_rows(current_contacts(spark.read.parquet(f"{folder}/contacts.parquet")))
 
 
+def test_upsert_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    """The third batch fails; the next run merges that one and those after it only."""
+    folder, calls = os.path.join(data_root(), "odd"), []
+    merge = LatestRowTable.merge
+
+    def stopped(table, batch, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 3:
+            raise InterruptedError
+        merge(table, batch, batch_id)
+
+    monkeypatch.setattr(LatestRowTable, "merge", stopped)
+    with pytest.raises(InterruptedError):
+        contact_jobs.upsert_contacts(spark, folder, f"{scratch}/u")
+    got = contact_jobs.upsert_contacts(spark, folder, f"{scratch}/u")
+    assert calls[3] == calls[2] and len(set(calls)) == len(calls) - 1
+    assert sorted_rows(got) == sorted_rows(current_contacts(spark.read.parquet(f"{folder}/contacts.parquet")))
+
+
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
     # Made-up notes for the test: separators, quotes, line breaks, padding, non-ASCII, empty.
     notes = ['a,b', 'say "hi"', "two\nlines", "  padded  ", "café ü", "", None, "back\\slash", "cr\rend"]
