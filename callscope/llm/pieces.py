@@ -13,11 +13,10 @@ encoding: the one piece that ends there and that merging leaves apart from the p
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from struct import pack
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +26,21 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words, and pairs of pieces, that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: What a Python worker remembers before it starts afresh: bytes of words and their ids, and pairs of pieces.
+REMEMBERED_BYTES = 100_000_000
+REMEMBERED_PAIRS = 1_000_000
 #: Characters of text that a task splits into words at once.
-SLICE_CHARS = 2_000_000
-
-
-class State(NamedTuple):
-    """Forward state of a word's prefix: its last piece (None for an unknown character), all its
-    ids, which pieces are known to fit or not to fit next, and its score."""
-
-    piece: str | None
-    ids: bytes
-    after: dict[str, bool]
-    score: float
+SLICE_CHARS = 1_000_000
+#: Stands for a character without a piece where the last piece of a prefix is noted.
+NO_PIECE = -1
 
 
 class Pieces:
-    """Vocabulary of a SentencePiece model file and its segmentation of single words."""
+    """Vocabulary of a SentencePiece model file and its segmentation of single words.
+
+    The forward state of a word's prefix is the id of its last piece, and in unigram models its best
+    score. A word's ids are read back from its end, so a state stays small however long the word.
+    """
 
     def __init__(self, model: bytes, unigram: bool = False):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -54,15 +50,16 @@ class Pieces:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.text) if library.is_byte(i)}
         special = {i for i in range(size) if library.is_control(i) or library.is_unknown(i) or library.is_byte(i)}
         self.score = {p: library.get_score(i) for i, p in enumerate(self.text) if i not in special}
-        self.packed = {p: pack("i", i) for i, p in enumerate(self.text)}
-        self.codes = {p: self.packed[p] for p in self.score}
+        self.codes = {p: i for i, p in enumerate(self.text) if i not in special}
+        self.sizes = [len(p) for p in self.text]
         self.longest = max(map(len, self.codes), default=1)
         self.unigram = unigram
         self.worst = min(self.score.values(), default=0.0) - 10.0
         self.normalize = library.normalize
-        self.after: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.after: dict[int, dict[int, bool]] = defaultdict(dict)
         self.pairs = 0
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.plain = [b"" if i in special else p.replace(MARK, " ").encode() for i, p in enumerate(self.text)]
         for byte, i in self.bytes.items():
             self.plain[i] = bytes([byte])
@@ -83,57 +80,72 @@ class Pieces:
                 scores[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
         return parts
 
-    def fits(self, before: str, piece: str) -> bool:
+    def fits(self, before: int, piece: int) -> bool:
         """Whether merging leaves ``piece`` whole and apart from the piece before it, if any."""
         self.pairs += 1
-        return self.merged(before + piece) == [x for x in (before, piece) if x]
-
-    def unknown_char(self, char: str, before: State) -> State:
-        """State after a character without a piece: its bytes, or else one unknown id for all
-        such characters in a row."""
-        codes = b"".join(self.packed[self.text[self.bytes[b]]] for b in char.encode()) if self.bytes else (
-            b"" if before.piece is None else pack("i", self.unknown))
-        return State(None, before.ids + codes, self.after[""], before.score + self.worst)
-
-    def last_piece(self, word: str, end: int, states: list[State]) -> State:
-        """Forward state of word[:end] in a byte-pair model: exactly one last piece fits."""
-        codes = self.codes
-        for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-            piece = word[start:end]
-            code = codes.get(piece)
-            if code is not None:
-                state = states[start]
-                fits = state.after.get(piece)
-                if fits is None:
-                    fits = state.after[piece] = self.fits(state.piece or "", piece)
-                if fits:
-                    return State(piece, state.ids + code, self.after[piece], 0.0)
-        return self.unknown_char(word[end - 1], states[end - 1])
-
-    def best_piece(self, word: str, end: int, states: list[State]) -> State:
-        """Forward state of word[:end] in a unigram model: the best score and its last piece."""
-        found = [State(piece, states[start].ids + self.codes[piece], {}, states[start].score + self.score[piece])
-                 for start in range(max(0, end - self.longest), end) if (piece := word[start:end]) in self.codes]
-        if word[end - 1] not in self.codes:
-            found.append(self.unknown_char(word[end - 1], states[end - 1]))
-        return max(found, key=lambda state: state.score)
+        parts = [self.text[i] for i in (before, piece) if i != NO_PIECE]
+        return self.merged("".join(parts)) == parts
+
+    def merge_on(self, word: str, last: list[int], scores: list[float]) -> None:
+        """Note the last piece of each further prefix of ``word`` in a byte-pair model: the one piece that fits."""
+        codes, after, longest = self.codes.get, self.after, self.longest
+        for end in range(len(last), len(word) + 1):
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
+                piece = codes(word[start:end])
+                if piece is not None:
+                    before = last[start]
+                    fits = after[before].get(piece)
+                    if fits is None:
+                        fits = after[before][piece] = self.fits(before, piece)
+                    if fits:
+                        last.append(piece)
+                        break
+            else:
+                last.append(NO_PIECE)
+
+    def score_on(self, word: str, last: list[int], scores: list[float]) -> None:
+        """Note the last piece and the score of the best segmentation of each further prefix of ``word``
+        in a unigram model."""
+        for end in range(len(last), len(word) + 1):
+            found = [(scores[start] + self.score[piece], self.codes[piece])
+                     for start in range(max(0, end - self.longest), end) if (piece := word[start:end]) in self.codes]
+            if word[end - 1] not in self.codes:
+                found.append((scores[end - 1] + self.worst, NO_PIECE))
+            score, piece = max(found)
+            scores.append(score)
+            last.append(piece)
+
+    def read_back(self, word: str, last: list[int]) -> bytes:
+        """The ids of ``word`` as packed 32-bit integers. A character without a piece gives its bytes,
+        or else one unknown id for all such characters in a row."""
+        ids, end, sizes = [], len(word), self.sizes
+        while end:
+            piece = last[end]
+            if piece != NO_PIECE:
+                ids.append(piece)
+                end -= sizes[piece]
+                continue
+            end -= 1
+            if self.bytes:
+                ids.extend(self.bytes[b] for b in reversed(word[end].encode()))
+            elif not end or last[end] != NO_PIECE:
+                ids.append(self.unknown)
+        return array("i", ids[::-1]).tobytes()
 
     def encode_words(self, words: Iterable[str], mark: str = MARK) -> Iterator[tuple[str, bytes]]:
         """Each of the distinct words with the ids that it has after ``mark``, as packed 32-bit integers."""
-        step = self.best_piece if self.unigram else self.last_piece
-        states = [State("", b"", self.after[""], 0.0)]
-        last = ""
+        go_on = self.score_on if self.unigram else self.merge_on
+        before, last, scores = "", [NO_PIECE], [0.0]
         for unmarked in sorted(words):
             word, shared = mark + unmarked, 0
-            for a, b in zip(word, last):
+            for a, b in zip(word, before):
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(step(word, end, states))
-            last = word
-            yield unmarked, states[-1].ids
+            del last[shared + 1:], scores[shared + 1:]
+            go_on(word, last, scores)
+            before = word
+            yield unmarked, self.read_back(word, last)
 
     @staticmethod
     def split(text: str) -> tuple[str, list[str]]:
@@ -147,11 +159,13 @@ class Pieces:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit integers."""
         split = [self.split(text) for text in map(self.normalize, texts)]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if self.pairs > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        if self.pairs > REMEMBERED_PAIRS:
             self.after, self.pairs = defaultdict(dict), 0
-        self.known.update(self.encode_words(set().union(*(words for _, words in split)) - self.known.keys()))
+        for word, ids in self.encode_words(set().union(*(words for _, words in split)) - self.known.keys()):
+            self.known[word] = ids
+            self.known_bytes += len(word) + len(ids) + 200
         for start, words in split:
             first = b"".join(ids for _, ids in self.encode_words([start] if start else [], ""))
             yield first + b"".join(map(self.known.__getitem__, words))
