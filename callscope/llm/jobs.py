@@ -90,17 +90,19 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC files, equal payloads once, and read the archives back.
 
     Of pages with equal payloads the one with the largest page_id holds it; the others refer to it.
+    Every row is judged by its own payload, also where rows repeat a page_id. Rows without a page_id
+    hold their payload themselves.
     """
     pages = table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     digest = warc.payload_digest(F.col("payload"))
     digests = stored(pages.where(F.length("payload") >= REVISIT_BYTES).select("page_id", digest.alias("digest")), "digests")
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     # Written before the join, so that its size is known: while few pages repeat, no payload is shuffled.
-    revisits = stored(digests.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
+    revisits = stored(digests.join(kept, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
     path = scratch_path(spark, "warc")
-    warc.write_archives(pages.withColumn("digest", digest).join(revisits, "page_id", "left"), path)
+    warc.write_archives(pages.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left"), path)
     found = warc.reassembled(warc.read_records(spark, path))
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d*):", 1).try_cast("long")
     digest = F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(warc.payload_digest(F.col("payload")))
     return found.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
                         F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))

@@ -2,7 +2,8 @@
 
 Files are written and read by Spark's text source with the record mark ``WARC/1.1`` as line
 separator, so they work on any file system Spark knows and large files are read in splits. The
-writer breaks up that mark where a page's own bytes hold it, by starting a new transfer chunk.
+writer breaks up that mark where a page's own bytes hold it, by starting a new transfer chunk, and
+encodes one character of it in urls.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from callscope.llm.common import sorted_chunks
 
-VERSION = b"WARC/1.1\r\n"
+MARK = "WARC/1.1"
+VERSION = f"{MARK}\r\n".encode()
 END = b"\r\n\r\n"
 CHUNK_BYTES = 1 << 16
 SEGMENT_BYTES = 1 << 15
@@ -35,9 +37,10 @@ def payload_digest(payload: Column) -> Column:
 
 
 def chunked(payload: bytes) -> bytes:
-    """Chunked transfer framing. A chunk also ends inside each ``WARC/1.1`` of the payload."""
+    """Chunked transfer framing. A chunk also ends inside each ``WARC/1.1`` of the payload, whatever
+    follows it, since the framing itself adds line breaks."""
     cuts = {0, len(payload), *range(0, len(payload), CHUNK_BYTES),
-            *(m.start() + 4 for m in re.finditer(re.escape(VERSION), payload))}
+            *(m.start() + 4 for m in re.finditer(re.escape(MARK.encode()), payload))}
     cuts = sorted(cuts)
     chunks = (payload[a:b] for a, b in zip(cuts, cuts[1:]))
     return b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
@@ -61,7 +64,17 @@ def header(fields: dict[str, object]) -> bytes:
     return "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None).encode() + b"\r\n"
 
 
-def segments(page: str, uri: str, payload: bytes, digest: str, refers_to: str | None) -> Iterator[bytes]:
+def record_id(page: str | None, digest: str) -> str:
+    """Id of a page's record. Rows that repeat a page_id with other content get ids of their own."""
+    return f"<urn:page:{page or ''}:{digest}>"
+
+
+def header_uri(url: str) -> str:
+    """``url`` with what would end its header line, or the record, percent-encoded."""
+    return re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", url).replace(MARK, MARK.replace(".", "%2E"))
+
+
+def segments(page: str | None, uri: str, payload: bytes, digest: str, refers_to: str | None) -> Iterator[bytes]:
     """The records of one page without their leading version line: a response in as many
     segments as its length asks for, or a revisit that holds the response's headers only."""
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -69,17 +82,16 @@ def segments(page: str, uri: str, payload: bytes, digest: str, refers_to: str |
              "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Payload-Length": len(payload)}
     if refers_to:
         about |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                  "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+                  "WARC-Refers-To": record_id(refers_to, digest)}
         block = response
     else:
         block = response + chunked(payload)
-    cuts = range(0, len(block), SEGMENT_BYTES)
+    origin, cuts = record_id(page, digest), range(0, len(block), SEGMENT_BYTES)
     for number, at in enumerate(cuts, 1):
         part = block[at:at + SEGMENT_BYTES]
-        fields = {"WARC-Record-ID": f"<urn:page:{page}>"} | about
+        fields = {"WARC-Record-ID": origin} | about
         if number > 1:
-            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{number}>",
-                      "WARC-Segment-Origin-ID": f"<urn:page:{page}>"}
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin[:-1]}:{number}>", "WARC-Segment-Origin-ID": origin}
         if len(cuts) > 1:
             fields["WARC-Segment-Number"] = number
             if number == len(cuts):
@@ -90,15 +102,14 @@ def segments(page: str, uri: str, payload: bytes, digest: str, refers_to: str |
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, payload binary, digest, refers_to) as WARC files under ``path``.
 
-    Rows with ``refers_to``, the page_id of an equal payload, become revisit records. Line breaks
-    in a url are percent-encoded, for they would end its header line.
+    Rows with ``refers_to``, the page_id of an equal payload, become revisit records. ``page_id`` may
+    be NULL, and rows may repeat.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for page, uri, payload, digest, refers_to in zip(*(c for c in batch.columns)):
-                uri = re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", uri.as_py() or "")
-                for record in segments(page.as_py(), uri, payload.as_py() or b"", digest.as_py(), refers_to.as_py()):
+                for record in segments(page.as_py(), header_uri(uri.as_py() or ""), payload.as_py() or b"", digest.as_py(), refers_to.as_py()):
                     held.append(record)
                     size += len(record)
                 if size > 1 << 24:
@@ -151,7 +162,8 @@ def reassembled(records: DataFrame) -> DataFrame:
 
     Segments of any size are grouped by their origin and put in order of segment number. The last
     one must state their total length, or the job fails. Whole records, which most are, take no
-    part in that shuffle. Revisits have no payload.
+    part in that shuffle. A record that is there several times, each time with all its segments,
+    gives as many rows. Revisits have no payload.
     """
     out = "record_id string, type string, uri string, refers_to string, digest string, payload_bytes long, payload binary"
 
@@ -159,30 +171,34 @@ def reassembled(records: DataFrame) -> DataFrame:
         head, _, body = block.partition(END)
         return unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
 
-    def rows(parts: list[dict]) -> dict:
+    def rows(parts: list[dict], copies: list[int]) -> list[dict]:
         first, last = parts[0], parts[-1]
         block = b"".join(p["block"] for p in parts)
-        whole = len(parts) == 1 and first["segment"] is None
-        if not whole and ([p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or last["total_bytes"] != len(block)):
+        whole = first["segment"] is None
+        if not whole and ([p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or last["total_bytes"] != len(block)
+                          or len(set(copies)) > 1):
             raise ValueError(f"segments of {first['origin_id']} are missing or repeated")
         content = None if first["type"] == "revisit" else payload(block)
-        return {k: first[k] for k in ("record_id", "type", "uri", "refers_to", "digest")} | {
-            "payload_bytes": first["payload_bytes"] if content is None else len(content), "payload": content}
+        return [{k: first[k] for k in ("record_id", "type", "uri", "refers_to", "digest")} | {
+            "payload_bytes": first["payload_bytes"] if content is None else len(content), "payload": content}] * copies[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string()))
                             for n, t in (c.split() for c in out.split(", "))])
         parts: list[dict] = []
+        copies: list[int] = []
         for batch in batches:
-            done = []
             for row in batch.to_pylist():
-                if parts and parts[0]["origin_id"] != row["origin_id"]:
-                    done.append(rows(parts))
-                    parts = []
+                if parts and row["segment"] is not None and (row["origin_id"], row["segment"]) == (parts[-1]["origin_id"], parts[-1]["segment"]):
+                    copies[-1] += 1
+                    continue
+                if parts and (row["segment"] is None or parts[0]["origin_id"] != row["origin_id"]):
+                    yield pa.RecordBatch.from_pylist(rows(parts, copies), schema)
+                    parts, copies = [], []
                 parts.append(row)
-            yield pa.RecordBatch.from_pylist(done, schema)
+                copies.append(1)
         if parts:
-            yield pa.RecordBatch.from_pylist([rows(parts)], schema)
+            yield pa.RecordBatch.from_pylist(rows(parts, copies), schema)
 
     split = F.col("segment").isNotNull()
     grouped = records.where(split).repartition("origin_id").sortWithinPartitions("origin_id", "segment")
