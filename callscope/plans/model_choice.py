@@ -9,12 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.columns import KEY, LABEL
+from callscope.columns import KEY, LABEL, MODEL_FEATURES
 from callscope.concurrency import in_parallel
-from callscope.functions.expressions import col
+from callscope.functions.expressions import col, long_form
 from callscope.operators.known_history import known_periods
 from callscope.operators.metrics import binary_report, roc_auc
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
+from callscope.operators.running import in_ranges, running_before
 from callscope.plans.contacts import read_csv
 from callscope.plans.own_tables import CONTACT_ROLES, Roles, compare_on_table, learn
 from callscope.plans.preparation import RECIPE_COLUMNS, contacts, current
@@ -105,3 +106,40 @@ def table_classifier_workflow(spark: SparkSession, folder: str, rows: DataFrame
     if isinstance(rows, str):
         rows = read_csv(spark, rows)
     return compare_on_table(contact_scores(spark, folder) if rows is None else rows, roles)
+
+
+def month_drift(rows: DataFrame, features: Sequence[str], time: str, start: datetime, partitions: int | None = None) -> DataFrame:
+    """How far each month's values from ``start`` on lie from the values before it, per feature.
+
+    Returns (feature, month, n, train_n, null_rate, train_null_rate, distance). The distance is the
+    greatest one between the two cumulative distributions (Kolmogorov-Smirnov). A month's distribution
+    only changes at its own values, so it is enough to look up there how many earlier values are
+    smaller, or not larger: running counts of distinct values, joined by value.
+    """
+    month = F.when(col(time) >= F.lit(start), F.trunc(time, "month"))
+    counts = (long_form(rows.select(month.alias("month"), *map(col, features)), features, ["month"], "feature", cast="double")
+              .groupBy("feature", "month", "value").agg(F.count("*").alias("n")))
+    counts = materialize(counts, "value-counts")
+    sizes = counts.groupBy("feature", "month").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n"))
+    before = sizes.filter("month is null").select("feature", F.col("rows").alias("train_rows"), F.col("n").alias("train_n"))
+    sizes = sizes.filter("month is not null").join(before, "feature", "left").fillna(0, ["train_rows", "train_n"])
+
+    by_value, filled = [F.col("value")], counts.filter("value is not null")
+    # Values that only occur in later months have no earlier rows, but a place among them.
+    earlier = filled.groupBy("feature", "value").agg(F.sum(F.when(F.col("month").isNull(), F.col("n")).otherwise(0)).alias("train"))
+    earlier = running_before(in_ranges(earlier, ["feature"], by_value, partitions), ["feature"], by_value, ["train"])
+    months = in_ranges(filled.filter("month is not null"), ["feature", "month"], by_value, partitions)
+    met = running_before(months.withColumnRenamed("n", "own"), ["feature", "month"], by_value, ["own"]).join(earlier, ["feature", "value"]).join(sizes, ["feature", "month"])
+    below = F.abs(F.col("own_before") / F.col("n") - F.try_divide("train_before", "train_n"))
+    reached = F.abs((F.col("own_before") + F.col("own")) / F.col("n") - F.try_divide(F.col("train_before") + F.col("train"), "train_n"))
+    furthest = met.groupBy("feature", "month").agg(F.max(F.greatest(below, reached)).alias("distance"))
+    null_rate = lambda n, rows: (1 - F.try_divide(n, rows)).alias("train_null_rate" if n.startswith("train") else "null_rate")
+    return sizes.join(furthest, ["feature", "month"], "left").select(
+        "feature", "month", "n", "train_n", null_rate("n", "rows"), null_rate("train_n", "train_rows"), "distance")
+
+
+def feature_drift(spark: SparkSession, folder: str, start: datetime = QUARTERS[0]) -> DataFrame:
+    """How far each month's model inputs have moved from those of the calls before ``start``, to see
+    when the models need training again."""
+    rows = current_contacts(contacts(spark, folder).select(KEY, "loaded_at", "contacted_at", *MODEL_FEATURES))
+    return month_drift(rows, MODEL_FEATURES, "contacted_at", start)

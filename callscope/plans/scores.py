@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.columns import KEY, LABEL
-from callscope.operators.metrics import METRIC_COLUMNS, confusion, roc_auc, threshold_report
+from callscope.operators.metrics import METRIC_COLUMNS, confusion, roc_auc, score_counts, threshold_report
 from callscope.operators.running import in_ranges, running_before
+from callscope.sources.storage import materialize
 from callscope.sources.tables import current_contacts, latest_rows, read_table
 
 DEFAULT_VERSION = "resp_v2"
@@ -161,3 +163,84 @@ def score_gain_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per model version and tenth of its contacts, best scores first: how many subscriptions the
     bank reaches by calling only these, to decide how deep to call."""
     return gain_table(_scored(spark, folder, None), "model_version", "score", KEY).withColumnRenamed("part", "tenth")
+
+
+def pooled(rows: pd.DataFrame) -> pd.DataFrame:
+    """Merge neighbouring ranges of scores (low, high, n, positives), in order, until the share of
+    positives rises from each to the next."""
+    kept: list[list] = []
+    for low, high, n, positives in rows.sort_values("low")[["low", "high", "n", "positives"]].itertuples(index=False):
+        kept.append([low, high, int(n), int(positives)])
+        while len(kept) > 1 and kept[-2][3] * kept[-1][2] >= kept[-1][3] * kept[-2][2]:
+            _, high, n, positives = kept.pop()
+            kept[-1][1:] = [high, kept[-1][2] + n, kept[-1][3] + positives]
+    return pd.DataFrame(kept, columns=["low", "high", "n", "positives"]).astype({"n": "int64", "positives": "int64"})
+
+
+def calibration(scored: DataFrame, group: str, score: str, label: str = LABEL, partitions: int | None = None) -> DataFrame:
+    """(group, min_score, max_score, n, positives, probability): the rising step function of the
+    score that is closest to the labels by squared error, one row per step.
+
+    Each range of scores is pooled by a task of its own, and then what is left of all ranges. N rows
+    leave at most about N^(2/3) steps, whose shares all differ, and mostly far fewer.
+    """
+    ranged = score_counts(scored, score, label, [group], partitions)
+    steps = ranged.select(F.col(group).alias("group"), "_bucket", F.col("_s").alias("low"), F.col("_s").alias("high"),
+                          F.col("_n").alias("n"), F.col("_pos").cast("long").alias("positives"))
+    schema = f"group {scored.schema[group].dataType.simpleString()}, low double, high double, n long, positives long"
+
+    def pool(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        steps = pooled(rows)
+        steps.insert(0, "group", [key[0]] * len(steps))
+        return steps
+
+    steps = steps.groupBy("group", "_bucket").applyInPandas(pool, schema).groupBy("group").applyInPandas(pool, schema)
+    return steps.select(F.col("group").alias(group), F.col("low").alias("min_score"), F.col("high").alias("max_score"), "n", "positives",
+                        (F.col("positives") / F.col("n")).alias("probability"))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """What each model version's scores mean: the share of subscriptions per range of scores, rising
+    from range to range, to forecast how many subscriptions a list of contacts will bring."""
+    return calibration(_scored(spark, folder, None), "model_version", "score")
+
+
+def compare_areas(scored: DataFrame, version: str, score: str, key: str, label: str = LABEL, partitions: int | None = None) -> DataFrame:
+    """AUC of every version with a 95% interval, and of every two versions on the rows that both scored.
+
+    Returns (version, other, n, positives, auc, other_auc, value, low, high); ``other`` is NULL where a
+    version stands alone. The interval follows from how much the places of single positives among the
+    negatives vary, and the other way round. For two versions it is the places' differences that count,
+    since both see the same rows. Places come from running counts per distinct score, so no two rows are compared.
+    """
+    # A version compared with itself stands for the version alone.
+    found = scored.groupBy(F.col(key).alias("key"), (F.col(label) == 1).alias("positive")).agg(
+        F.collect_list(F.struct(F.col(version).alias("name"), F.col(score).alias("score"))).alias("all"))
+    sides = found.selectExpr("key", "positive", """inline(flatten(flatten(transform(all, a -> transform(
+        filter(all, b -> b.name >= a.name), b -> filter(array(struct(a.name as one, b.name as two, 0 as side, a.score as score),
+                                                             struct(a.name as one, b.name as two, 1 as side, b.score as score)),
+                                                       x -> a.name < b.name or x.side = 0))))))""")
+    sides = materialize(sides, "compared-scores")
+    groups = ["one", "two", "side"]
+    counts = sides.groupBy(*groups, "score").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("q"))
+    ranged = in_ranges(counts, groups, [F.col("score")], partitions)
+    totals = ranged.groupBy(*groups).agg(F.sum("p").alias("all_p"), F.sum("q").alias("all_q"))
+    places = running_before(ranged, groups, [F.col("score")], ["p", "q"]).join(totals, groups).select(
+        *groups, "score", F.try_divide(F.col("q_before") + F.col("q") / 2, "all_q").alias("of_positive"),
+        F.try_divide(F.col("all_p") - F.col("p_before") - F.col("p") / 2, "all_p").alias("of_negative"))
+    placed = sides.join(places, [*groups, "score"]).withColumn("place", F.when(F.col("positive"), F.col("of_positive")).otherwise(F.col("of_negative")))
+    rows = placed.groupBy("one", "two", "key", "positive").agg(*[F.max(F.when(F.col("side") == side, F.col("place"))).alias(f"place{side}") for side in (0, 1)])
+    difference, positive = F.col("place0") - F.coalesce("place1", F.lit(0.0)), F.col("positive")
+    report = rows.groupBy("one", "two").agg(
+        F.count("*").alias("n"), F.count_if(positive).alias("positives"), F.avg(F.when(positive, F.col("place0"))).alias("auc"),
+        F.avg(F.when(positive, F.col("place1"))).alias("other_auc"), F.avg(F.when(positive, difference)).alias("value"),
+        F.var_samp(F.when(positive, difference)).alias("vp"), F.var_samp(F.when(~positive, difference)).alias("vq"))
+    reach = 1.96 * F.sqrt(F.try_divide("vp", "positives") + F.try_divide("vq", F.col("n") - F.col("positives")))
+    return report.select(F.col("one").alias(version), F.when(F.col("one") != F.col("two"), F.col("two")).alias("other"), "n", "positives", "auc",
+                         "other_auc", "value", (F.col("value") - reach).alias("low"), (F.col("value") + reach).alias("high"))
+
+
+def auc_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each model version's AUC is, and whether two versions differ on the contacts that both
+    scored, to decide whether one may replace the other."""
+    return compare_areas(_scored(spark, folder, None), "model_version", "score", KEY)

@@ -27,6 +27,7 @@ from callscope.columns import (
 from callscope.functions.expressions import long_form
 from callscope.operators.profile import value_counts
 from callscope.operators.upsert import LatestRowTable
+from callscope.plans.clients import SESSION_GAP, sessions_of
 from callscope.plans.contacts import contact_table
 from callscope.plans.own_tables import FittedFlow
 from callscope.plans.saved_models import fit_models, load_flow, models_path, save_models, saved_models
@@ -144,6 +145,7 @@ def stream_score_contacts(spark: SparkSession, folder: str, output: str | None =
 # --- totals over the latest row per key -----------------------------------------------
 
 CONVERSION_DDL = "contact_id bigint, loaded_at timestamp, campaign_id bigint, y int"
+CALL_DDL = "contact_id bigint, loaded_at timestamp, client_id bigint, contacted_at timestamp, y int"
 LATEST_SCORE_DDL = "contact_id bigint, model_version string, scored_at timestamp, score_id bigint, score double"
 
 
@@ -180,6 +182,19 @@ def stream_confusion_counts(spark: SparkSession, folder: str, output: str | None
                  F.count_if(~positive & subscribed).alias("fn")))
 
 
+def call_sessions(spark: SparkSession, folder: str, output: str | None = None, gap: int = SESSION_GAP) -> DataFrame:
+    """Each client's series of calls while contact rows stream in, to see how many calls in a row a
+    subscription takes.
+
+    The table keeps each call's latest row, so a late or corrected call may join two series or part one.
+    """
+    root = job_root(spark, "call_sessions", folder, output)
+    table = LatestRowTable(spark, f"{root}/calls", [KEY], [F.col(LOAD_TIME).desc()], CALL_DDL)
+    run_available(source(spark, folder, "contacts", CONTACTS_DDL).writeStream.foreachBatch(
+        lambda df, batch_id: table.merge(df, batch_id)), f"{root}/checkpoint")
+    return sessions_of(table.read(), gap)
+
+
 # --- feed ingestion -------------------------------------------------------------------
 
 def _typed_ddl() -> str:

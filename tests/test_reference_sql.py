@@ -2,7 +2,7 @@
 
 import pytest
 
-from callscope.plans import clients, contacts, preparation, profiles, scores, training
+from callscope.plans import clients, contacts, model_choice, preparation, profiles, scores, training
 from callscope.plans.sql import reference_sql
 from callscope import streaming
 from tests.helpers import assert_same_rows
@@ -32,6 +32,8 @@ JOBS = {
     "evaluate_scores_by_model": scores.evaluate_scores_by_model,
     "campaign_model_drift": scores.campaign_model_drift,
     "score_gain_table": scores.score_gain_table,
+    "auc_confidence": scores.auc_confidence,
+    "feature_drift": model_choice.feature_drift,
     "metrics_by_campaign": scores.metrics_by_campaign,
     "campaign_conversion": contacts.campaign_conversion,
     "campaign_budget_efficiency": contacts.campaign_budget_efficiency,
@@ -60,6 +62,7 @@ JOBS = {
     "feature_correlation_matrix": profiles.feature_correlation_matrix,
     "category_label_rates": profiles.category_label_rates,
     "stream_upsert_contacts": streaming.stream_upsert_contacts,
+    "call_sessions": streaming.call_sessions,
     "stream_quality_counts": streaming.stream_quality_counts,
     "stream_category_frequencies": streaming.stream_category_frequencies,
     "stream_confusion_counts": streaming.stream_confusion_counts,
@@ -67,7 +70,7 @@ JOBS = {
 }
 
 SQL = reference_sql()
-STREAMING = {n for n in JOBS if n.startswith("stream_")} | {"upsert_contacts", "write_contacts_csv",
+STREAMING = {n for n in JOBS if n.startswith("stream_")} | {"call_sessions", "upsert_contacts", "write_contacts_csv",
                                                             "export_prepared_contacts"}
 
 

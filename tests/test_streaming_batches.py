@@ -1,6 +1,8 @@
 """Streaming jobs over several batches, with rows arriving out of order."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from callscope.columns import FEED_COLUMNS, FEED_LINES_DDL
 from callscope.plans import contacts as contact_jobs
 from callscope.plans import feed as feed_jobs
 from callscope.plans import scores as score_jobs
+from callscope.plans.clients import sessions_of
 from callscope.sources.feed import parse_lines
+from callscope.sources.tables import current_contacts
 from tests.conftest import data_root
 
 
@@ -127,3 +131,38 @@ def test_restart_with_new_files_keeps_totals_and_model(spark, newest_first, scra
     assert confusion == rows_of(streaming.stream_confusion_counts(spark, newest_first, f"{scratch}/g-all-2"), ["model_version"])
     assert scored.count() == spark.read.parquet(f"{newest_first}/contacts-*.parquet").count()
     assert first <= {tuple(r) for r in scored.collect()}
+
+
+def test_call_series_with_late_rows_and_a_restart(spark, newest_first, scratch):
+    """The newest rows come first; the rest arrives after a stop and joins series that were apart."""
+    folder = f"{scratch}/late"
+    os.makedirs(folder)
+    for name in ("contacts-001.parquet", "contacts-002.parquet"):
+        os.link(f"{newest_first}/{name}", f"{folder}/{name}")
+    first = streaming.call_sessions(spark, folder, f"{scratch}/series").agg(F.sum("calls")).first()[0]
+    for name in ("contacts-003.parquet", "contacts-004.parquet"):
+        os.link(f"{newest_first}/{name}", f"{folder}/{name}")
+    got = streaming.call_sessions(spark, folder, f"{scratch}/series")
+    everything = current_contacts(spark.read.parquet(os.path.join(data_root(), "odd", "contacts.parquet")))
+    key = ["client_id", "first_call"]
+    assert rows_of(got, key) == rows_of(sessions_of(everything), key)
+    assert first < got.agg(F.sum("calls")).first()[0] == everything.count()
+
+
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_call_series_equal_a_plain_walk(spark, partitions):
+    """Made-up calls, most by one client, some at the same moment."""
+    rng, start = random.Random(partitions), dt.datetime(2023, 1, 1)
+    calls = [(i, rng.choice([1, 1, 1, 2]), start + dt.timedelta(hours=rng.randrange(4000)), int(rng.random() < 0.2)) for i in range(400)]
+    frame = spark.createDataFrame(calls, "contact_id long, client_id long, contacted_at timestamp, y int")
+    series, last = [], {}
+    for _, client, at, y in sorted(calls, key=lambda c: c[2]):
+        if client not in last or at - last[client][-1][0] > dt.timedelta(hours=20):
+            last[client] = []
+            series.append((client, last[client]))
+        last[client].append((at, y))
+    want = set()
+    for client, own in series:
+        success = min((at for at, y in own if y), default=None)
+        want.add((client, own[0][0], own[-1][0], len(own), sum(y for _, y in own), success and sum(at <= success for at, _ in own)))
+    assert {tuple(r) for r in sessions_of(frame, 20 * 3_600_000_000, partitions).collect()} == want
