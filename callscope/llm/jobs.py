@@ -29,10 +29,9 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores the text, as (doc_id,
     n_ids, ids, restored). NULL texts count as empty."""
     model = pieces.read_model(tokenizer_file(PIECE_MODEL))
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
-    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("restored"))
+    coded = table(spark, folder, "documents").select("doc_id", "text", pieces.encode_and_decode(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_ids"), F.col("coded.ids").alias("ids"),
+                        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,6 +198,13 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def packed_lists(ids: list[bytes]) -> pa.ListArray:
+    """Lists of packed 32-bit integers as an array<int>."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
 def encode(text: Column, model: bytes, unigram: bool = False) -> Column:
     """Piece ids of a text as array<int>, equal to the library's encoding without added ids.
 
@@ -206,10 +213,7 @@ def encode(text: Column, model: bytes, unigram: bool = False) -> Column:
     """
     def run(texts: pa.Array) -> pa.Array:
         pieces = _pieces(model, unigram)
-        ids = [x for part in _slices(texts) for x in pieces.encode(part)]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return packed_lists([x for part in _slices(texts) for x in pieces.encode(part)])
     return F.arrow_udf(run, "array<int>")(text)
 
 
@@ -223,3 +227,19 @@ def decode(ids: Column, model: bytes) -> Column:
         return pa.array([text if there else None for text, there in zip(found, lists.is_valid().to_pylist())],
                         pa.string())
     return F.arrow_udf(run, "string")(ids)
+
+
+def encode_and_decode(text: Column, model: bytes, unigram: bool = False) -> Column:
+    """The piece ids of a text and the text restored from them, as struct<ids: array<int>, text: string>.
+
+    One call, because Spark would encode again for a ``decode`` of ``encode``'s result. NULL counts as empty.
+    """
+    def run(texts: pa.Array) -> pa.Array:
+        pieces = _pieces(model, unigram)
+        ids, restored = [], []
+        for part in _slices(texts):
+            for packed in pieces.encode(part):
+                ids.append(packed)
+                restored.append(pieces.decode(np.frombuffer(packed, np.int32).tolist()))
+        return pa.StructArray.from_arrays([packed_lists(ids), pa.array(restored, pa.string())], ["ids", "text"])
+    return F.arrow_udf(run, "ids array<int>, text string")(text)
