@@ -22,10 +22,10 @@ class CategoryCodes:
     table: DataFrame
     suffix: str = "_index"
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add each column's code. The table is stored, so the planner knows its size and
-        broadcasts it while it is small."""
-        for c in self.columns:
+    def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Add the code of each column, or of some ``columns``. The table is stored, so the planner
+        knows its size and broadcasts it while it is small."""
+        for c in columns or self.columns:
             codes = self.table.filter(F.col("column") == c).select(
                 F.col("value").alias("_value"), F.col("code").alias(f"{c}{self.suffix}"))
             df = df.join(codes, col(c) == F.col("_value"), "left").drop("_value")

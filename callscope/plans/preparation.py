@@ -18,7 +18,7 @@ from callscope.columns import (
 from callscope.functions.expressions import col
 from callscope.operators.clean import Cleaning, fit_cleaning
 from callscope.operators.features import (
-    MinMaxScaling, assemble, fit_category_codes, fit_min_max, keyed_split, row_index)
+    CategoryCodes, MinMaxScaling, assemble, fit_category_codes, fit_min_max, keyed_split, row_index)
 from callscope.sources.storage import materialize, publish, job_folder
 from callscope.sources.tables import current_contacts, read_table
 
@@ -119,9 +119,9 @@ def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepared_table(cleaned: DataFrame, scaling: MinMaxScaling | None = None, keys: Sequence[str] = (KEY,),
-                   columns: Sequence[str] = CONTACT_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = CONTACT_COLUMNS, codes: CategoryCodes | None = None) -> DataFrame:
     """Cleaned rows with category codes, feature arrays and a row index by the key."""
-    codes = fit_category_codes(cleaned, CATEGORICAL)
+    codes = codes or fit_category_codes(cleaned, CATEGORICAL)
     scaling = scaling or fit_min_max(cleaned, MODEL_FEATURES)
     table = (codes.transform(cleaned)
              .withColumn("features", assemble(MODEL_FEATURES))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from callscope.columns import (
     CATEGORICAL, CORRELATED_CODES, LABEL, LABEL_CORRELATION_FEATURES, MATRIX_COLUMNS, NUMERIC, POLICY_ORDER,
     SENTINEL)
+from callscope.functions.expressions import col
 from callscope.operators import profile as P
 from callscope.operators.clean import fit_outlier_replace
-from callscope.operators.features import fit_category_codes
+from callscope.operators.features import CategoryCodes, fit_category_codes
 from callscope.plans.preparation import contacts
+from callscope.sources.storage import materialize
 
 PROFILE_DDL = ("profile string, column string, item string, bin int, lower double, upper double, "
                "n bigint, corr double")
@@ -79,9 +81,12 @@ def numeric_histograms(spark: SparkSession, folder: str, bins: int = 10) -> Data
     return P.histogram(contacts(spark, folder), NUMERIC, bins)
 
 
-def with_codes(df: DataFrame) -> DataFrame:
-    """Add frequency-ranked codes of the five correlated categorical columns (NULL: no code)."""
-    return fit_category_codes(df, CORRELATED_CODES).transform(df)
+def with_codes(df: DataFrame, codes: CategoryCodes | None = None) -> DataFrame:
+    """The numeric columns, the label and the frequency-ranked codes of the five correlated categorical
+    columns (NULL: no code), written once, since correlations take two passes. ``codes`` may be given
+    if they were already learned from ``df``."""
+    coded = (codes or fit_category_codes(df, CORRELATED_CODES)).transform(df, CORRELATED_CODES)
+    return materialize(coded.select(*map(col, MATRIX_COLUMNS)), "coded-contacts")
 
 
 def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +99,11 @@ def feature_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return P.correlation_matrix(with_codes(contacts(spark, folder)), MATRIX_COLUMNS)
 
 
-def profile_tables(df: DataFrame) -> DataFrame:
+def profile_tables(df: DataFrame, codes: CategoryCodes | None = None) -> DataFrame:
     """All profiles of a (cleaned) table in one long table, column ``profile`` naming each:
     'frequency' (column, item = value, n), 'histogram' (column, bin, lower, upper, n),
     'label_correlation' (column = feature, corr) and 'correlation' (column, item, corr)."""
-    coded = with_codes(df)
-    matrix = P.correlation_matrix(coded, MATRIX_COLUMNS)
+    matrix = P.correlation_matrix(with_codes(df, codes), MATRIX_COLUMNS)
     # Each feature's correlation with the label is a cell of the pairwise matrix (same
     # pairwise-complete rows), so it is read from there instead of computed again.
     label_corr = matrix.filter((F.col("column_b") == LABEL) & F.col("column_a").isin(*LABEL_CORRELATION_FEATURES))

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.columns import CONTACT_COLUMNS, KEY, LABEL, MODEL_FEATURES
+from callscope.columns import CATEGORICAL, CONTACT_COLUMNS, KEY, LABEL, MODEL_FEATURES
 from callscope.operators.clean import fit_cleaning
-from callscope.operators.features import fit_min_max, keyed_split
+from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split
 from callscope.operators.metrics import METRIC_COLUMNS, binary_report
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
 from callscope.concurrency import in_parallel
@@ -55,9 +55,9 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 def profile_and_export(spark: SparkSession, prepared: Prepared, name: str) -> None:
     """The logistic flow's side outputs: profiles of the cleaned rows and the CSV export."""
     from callscope.plans.profiles import profile_tables
-    root = job_folder(spark, name)
-    publish(profile_tables(prepared.cleaned), f"{root}/profiles")
-    export_prepared(prepared_table(prepared.cleaned, prepared.scaling), f"{root}/prepared_csv")
+    root, codes = job_folder(spark, name), fit_category_codes(prepared.cleaned, CATEGORICAL)
+    in_parallel(lambda: publish(profile_tables(prepared.cleaned, codes), f"{root}/profiles"),
+                lambda: export_prepared(prepared_table(prepared.cleaned, prepared.scaling, codes=codes), f"{root}/prepared_csv"))
 
 
 def run_flow(spark: SparkSession, prepared: Prepared, kind: str, name: str, side_outputs: bool) -> DataFrame:

@@ -30,37 +30,44 @@ def split_fields(text: Column) -> Column:
     parts = F.transform(F.split(text, '"', -1),
                         lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_SEPARATOR))).otherwise(part))
     raw = F.split(F.array_join(parts, '"'), FIELD_SEPARATOR, -1)
-    return F.transform(raw, lambda f: F.when(f.rlike('^".*"$'), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
+    quoted = lambda f: (F.length(f) > 1) & f.startswith('"') & f.endswith('"')
+    return F.transform(raw, lambda f: F.when(quoted(f), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def layouts(headers: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """(file_name, layout) of ``headers`` (file_name, header), worked out once per file: where each of
+    ``columns`` stands among the fields (0: missing), and the number of fields."""
+    named = headers.select("file_name", F.explode(F.array(split_fields(strip_line_end(F.col("header"))))).alias("names"))
+    places = F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in columns])
+    return named.select("file_name", F.struct(places.alias("places"), F.size("names").alias("size")).alias("layout"))
 
 
 def check_attached(body: DataFrame, columns: Sequence[str] = FEED_COLUMNS,
                    integer: Sequence[str] = FEED_INTEGER, decimal: Sequence[str] = FEED_DOUBLE,
                    label: str = "y") -> DataFrame:
-    """Check data lines that carry their file's header text in ``header``.
+    """Check data lines that carry their file's ``layout`` (see ``layouts``).
 
-    Input columns: file_name, line_no, line, header (NULL when the file has no header).
+    Input columns: file_name, line_no, line, layout (NULL when the file has no header).
     Output: file_name, line_no, line, reason (NULL when the line is accepted) and the typed
     columns. Empty lines (after dropping a trailing carriage return) give nothing.
     """
-    # The splits sit inside a generator so each runs once per line, not once per column.
-    split = F.struct(split_fields(strip_line_end(F.col("line"))).alias("_fields"),
-                     split_fields(strip_line_end(F.col("header"))).alias("_header"))
+    # The split sits inside a generator so it runs once per line, not once per column.
+    split = F.struct(split_fields(strip_line_end(F.col("line"))).alias("_fields"))
     body = (body.filter(strip_line_end(F.col("line")) != "")
-            .select("file_name", "line_no", "line", F.inline(F.array(split))))
-    header_ok = F.lit(True)
-    for c in columns:
-        header_ok = header_ok & (F.array_position(F.col("_header"), F.lit(c)) > 0)
-    raw = [F.lit(None).cast("string").alias("_no_header")]
-    for i, c in enumerate(columns):
-        v = F.get(F.col("_fields"), F.array_position(F.col("_header"), F.lit(c)).cast("int") - 1)
+            .select("file_name", "line_no", "line", "layout", F.inline(F.array(split))))
+    places = F.col("layout.places")
+    raw = []
+    for i in range(len(columns)):
+        # A missing column has place 0; the index -1 gives no field.
+        v = F.get(F.col("_fields"), F.get(places, F.lit(i)) - 1)
         raw.append(F.when(v != "", v).alias(f"_v{i}"))
-    shape = F.struct(header_ok.alias("_header_ok"), (F.size("_fields") == F.size("_header")).alias("_count_ok"),
-                     F.col("_header").isNull().alias("_missing"), *raw[1:])
+    shape = F.struct((~F.array_contains(places, 0)).alias("_header_ok"), (F.size("_fields") == F.col("layout.size")).alias("_count_ok"),
+                     F.col("layout").isNull().alias("_missing"), *raw)
     # A second generator fixes each field's text once; the checks and casts below read it.
     body = body.select("file_name", "line_no", "line", F.inline(F.array(shape)))
     values = {c: F.col(f"_v{i}") for i, c in enumerate(columns)}
@@ -98,7 +105,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Reasons, first found: 'no header', 'bad header', 'field count', 'bad <column>' for a
     number that does not parse, 'bad label' when the label is not 0 or 1.
     """
-    headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    headers = layouts(lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header")))
     body = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line").join(headers, "file_name", "left")
     return check_attached(body)
 

@@ -31,7 +31,7 @@ from callscope.plans.clients import SESSION_GAP, sessions_of
 from callscope.plans.contacts import contact_table
 from callscope.plans.own_tables import FittedFlow
 from callscope.plans.saved_models import fit_models, load_flow, models_path, save_models, saved_models
-from callscope.sources.feed import check_attached, split_checked
+from callscope.sources.feed import check_attached, layouts, split_checked
 from callscope.sources.storage import append_batch, job_folder, read_batches
 from callscope.sources.tables import current_contacts
 
@@ -205,6 +205,7 @@ def _typed_ddl() -> str:
 LINE_DDL = "file_name string, line_no int, line string"
 HEADER_DDL = "file_name string, header string"
 CHECKED_DDL = f"{LINE_DDL}, reason string, {_typed_ddl()}"
+LAYOUT = "struct<places: array<int>, size: int>"
 LINE_KEY = ("file_name", "line_no")
 
 
@@ -230,8 +231,8 @@ def ingest_feed(spark: SparkSession, folder: str, output: str | None = None) ->
         lines = df.where("line_no > 1")
         append_batch(lines.join(known, "file_name", "left_anti"), batch_id, waiting_path)
         late = waiting().where(F.col("batch_id") < batch_id).drop("batch_id").join(
-            known.where(F.col("batch_id") == batch_id).drop("batch_id"), "file_name")
-        checked = check_attached(lines.join(known.drop("batch_id"), "file_name").union(late))
+            layouts(known.where(F.col("batch_id") == batch_id)), "file_name")
+        checked = check_attached(lines.join(layouts(known), "file_name").union(late))
         # Accepted rows have their typed columns; only rejects keep the text.
         append_batch(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), batch_id, parsed_path)
 
@@ -239,7 +240,7 @@ def ingest_feed(spark: SparkSession, folder: str, output: str | None = None) ->
     run_available(lines.writeStream.foreachBatch(per_batch), f"{root}/checkpoint")
     rows, rejects = split_checked(read_batches(spark, parsed_path, CHECKED_DDL, *LINE_KEY))
     orphans = waiting().drop("batch_id").join(headers(), "file_name", "left_anti")
-    _, without_header = split_checked(check_attached(orphans.withColumn("header", F.lit(None).cast("string"))))
+    _, without_header = split_checked(check_attached(orphans.withColumn("layout", F.lit(None).cast(LAYOUT))))
     return rows, rejects.union(without_header)
 
 

@@ -5,9 +5,10 @@ import os
 import re
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from callscope.columns import FEED_COLUMNS, FEED_DOUBLE, FEED_INTEGER
-from callscope.sources.feed import check_lines, parse_lines, reject_summary
+from callscope.sources.feed import check_lines, parse_lines, reject_summary, split_fields, strip_line_end
 from tests.conftest import data_root
 
 
@@ -118,3 +119,10 @@ def test_reject_summary_counts(spark):
 def test_csv_module_agrees_on_plain_quoting():
     line = 'a,"b,c",d'
     assert split_line(line) == next(csv.reader([line]))
+
+
+def test_quotes_and_line_ends_in_odd_text(spark):
+    """Made-up fields with separators that count as line ends elsewhere; only one carriage return is dropped."""
+    rows = [('"a\u2028b","c\u0085d",e', ["a\u2028b", "c\u0085d", "e"]), ('x\r\r', ["x\r"]), ('"","', ["", '"']), ('"a,b"\r', ["a,b"]), ("", [""])]
+    frame = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    assert [r[0] for r in frame.select(split_fields(strip_line_end(F.col("line")))).collect()] == [fields for _, fields in rows]
