@@ -7,10 +7,11 @@ and only fixed-size results (a handful of numbers per column) ever reach the dri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.expressions import col, is_sentinel, long_form
@@ -167,62 +168,53 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
 
 
 def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[float | None]:
-    """Pearson correlation of each (a, b) pair over the rows where both are non-NULL.
+    """Pearson correlation of each (a, b) pair over the rows where both are there.
 
-    Two passes over the data, however many pairs: the means, then an aggregate grouped by the rows' NULL
-    pattern holding, per pattern, the row count, and for every column its shifted sum,
-    minimum and maximum and every needed shifted cross-product. A pair's statistics are
-    the sums over the patterns in which both columns are present; only one row per pair reaches
-    the driver. Undefined correlations (fewer than two rows, or a side constant on the
-    pair's rows) are None; values are clamped to [-1, 1].
+    Two passes over the data, however many pairs: the means, then sums of products for all pairs of
+    columns at once. A task takes its rows as matrices, whose products are those sums, and sends one row
+    per pair of columns, whatever its number of rows. Undefined correlations (fewer than two rows, or
+    a side constant on the pair's rows) are None; values are clamped to [-1, 1]. NaN and infinite values
+    count as missing.
 
     Each column is first shifted by its mean over all rows, which takes a pass of its own and
     keeps the sums of squares free of the cancellation that values far from zero would cause.
     """
     cols = sorted({c for p in pairs for c in p})
-    idx = {c: i for i, c in enumerate(cols)}
-    xs = [col(c).cast("double") for c in cols]
-    xs = [F.when(~F.isnan(x), x) for x in xs]
-    means = df.agg(*[F.avg(x) for x in xs]).first()
-    shifts = [float(m) if m is not None and np.isfinite(m) else 0.0 for m in means]
-    pattern = sum((F.when(x.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, x in enumerate(xs)),
-                  F.lit(0)).cast("bigint")
-    products = sorted({tuple(sorted((idx[a], idx[b]))) for a, b in pairs}
-                      | {(idx[a], idx[a]) for a, _ in pairs} | {(idx[b], idx[b]) for _, b in pairs})
-    # Values and shifted values are projected once; the aggregate then reads plain columns.
-    prepared = df.select(pattern.alias("pattern"), *[x.alias(f"x{i}") for i, x in enumerate(xs)],
-                         *[F.coalesce(x - F.lit(m), F.lit(0.0)).alias(f"z{i}") for i, (x, m) in enumerate(zip(xs, shifts))])
-    z = [F.col(f"z{i}") for i in range(len(cols))]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(cols)):
-        aggs += [F.sum(z[i]).alias(f"s{i}"), F.min(f"x{i}").alias(f"lo{i}"), F.max(f"x{i}").alias(f"hi{i}")]
-    aggs += [F.sum(z[i] * z[j]).alias(f"q{i}_{j}") for i, j in products]
-    patterns = prepared.groupBy("pattern").agg(*aggs)
-
-    def pair_sums(k: int, i: int, j: int) -> Column:
-        both = F.col("pattern").bitwiseAND(F.lit((1 << i) | (1 << j))) == 0
-        fields = {"n": "n", "sa": f"s{i}", "sb": f"s{j}", "qaa": f"q{i}_{i}", "qbb": f"q{j}_{j}", "qab": f"q{min(i, j)}_{max(i, j)}",
-                  "lo_a": f"lo{i}", "hi_a": f"hi{i}", "lo_b": f"lo{j}", "hi_b": f"hi{j}"}
-        return F.when(both, F.struct(F.lit(k).alias("pair"), *[F.col(c).alias(name) for name, c in fields.items()]))
-
-    entries = F.array(*[pair_sums(k, idx[a], idx[b]) for k, (a, b) in enumerate(pairs)])
-    sums = (patterns.select(F.explode(entries).alias("e")).where("e is not null").select("e.*").groupBy("pair")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qaa", "qbb", "qab")],
-                 *[F.min(c).alias(c) for c in ("lo_a", "lo_b")], *[F.max(c).alias(c) for c in ("hi_a", "hi_b")]))
-    found = {r["pair"]: r for r in sums.collect()}
-
-    def pearson(k: int) -> float | None:
-        r = found.get(k)
-        if r is None or r["n"] < 2 or r["lo_a"] == r["hi_a"] or r["lo_b"] == r["hi_b"]:
+    xs = [F.when(F.abs(x) < float("inf"), x) for x in (col(c).cast("double") for c in cols)]
+    shifts = np.array([m or 0.0 for m in df.agg(*[F.avg(x) for x in xs]).first()])
+    fields = ("n", "sa", "qaa", "qab", "lo_a", "hi_a")
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(cols)
+        sums, low, high = np.zeros((4, size, size)), np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - shifts
+            there = ~np.isnan(x)
+            z, m = np.where(there, x, 0.0), there.astype(float)
+            sums += [m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z]
+            for j in range(size):
+                both = there & there[:, [j]]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(0, initial=-np.inf))
+        i, j = np.indices((size, size), np.int32).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (i, j, *sums.reshape(4, -1), low.ravel(), high.ravel())], ["a", "b", *fields])
+
+    moments = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)]).mapInArrow(products, "a int, b int, " + ", ".join(f"{f} double" for f in fields))
+    combined = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in fields[:4]], F.min("lo_a").alias("lo_a"), F.max("hi_a").alias("hi_a"))
+    found = {(cols[r["a"]], cols[r["b"]]): r for r in combined.collect()}
+
+    def pearson(a: str, b: str) -> float | None:
+        x, y = found.get((a, b)), found.get((b, a))
+        if x is None or x["n"] < 2 or x["lo_a"] == x["hi_a"] or y["lo_a"] == y["hi_a"]:
             return None
-        if pairs[k][0] == pairs[k][1]:
+        if a == b:
             return 1.0
-        vxx, vyy = r["qaa"] - r["sa"] ** 2 / r["n"], r["qbb"] - r["sb"] ** 2 / r["n"]
+        vxx, vyy = (r["qaa"] - r["sa"] ** 2 / r["n"] for r in (x, y))
         if vxx <= 0 or vyy <= 0:
             return None
-        return float(np.clip((r["qab"] - r["sa"] * r["sb"] / r["n"]) / (np.sqrt(vxx) * np.sqrt(vyy)), -1, 1))
+        return float(np.clip((x["qab"] - x["sa"] * y["sa"] / x["n"]) / (np.sqrt(vxx) * np.sqrt(vyy)), -1, 1))
 
-    return [pearson(k) for k in range(len(pairs))]
+    return [pearson(a, b) for a, b in pairs]
 
 
 def label_correlation(df: DataFrame, features: Sequence[str], label: str = "y") -> DataFrame:
