@@ -1,8 +1,9 @@
 """Find secrets in texts: known token shapes, and literals assigned to names that sound secret.
 
-Besides fixed patterns, every line is read as an assignment where it has that form. Names that are
-set to other names take over their literals, so a key is found where it is used under a plain name,
-and each literal is scored by the names that it reaches and by how random it looks.
+Besides fixed patterns, source and configuration text is read as names with the literals assigned to
+them; strings joined by a plus sign are one literal. Names that are set to other names take over
+their literals, so a key is found where it is used under a plain name, and each literal is scored
+by the names that it reaches and by how random it looks.
 """
 
 from __future__ import annotations
@@ -10,8 +11,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,14 +30,37 @@ PATTERNS = {
 KINDS = [*PATTERNS, "literal"]
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Names and values have any length; possessive repeats keep the scan linear.
+QUOTED = r"""(?:"(?:[^"\n\\]|\\.)++"|'(?:[^'\n\\]|\\.)++')"""
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])(?:(?:export|const|let|var|set)[ \t]++)?["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\n\\]|\\.)++)"|'(?P<single>(?:[^'\n\\]|\\.)++)'|\$?\{?(?P<bare>[A-Za-z0-9_$+/.=~-]++)\}?)""")
+    r"""(?<![\w.$-])(?:(?:export|const|let|var|set)[ \t]++)?["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?(?P<sets>[ \t]*+(?::=|=>|[:=])[ \t]*+)"""
+    rf"""(?:(?P<quoted>{QUOTED})|\$?\{{?(?P<bare>[A-Za-z0-9_$+/.=~-]++)\}}?(?P<call>\()?)""")
+JOINED = re.compile(rf"[ \t]*+\+\s*+(?P<quoted>{QUOTED})")
 #: Parts of names that point to a secret, with their weight.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
              "privatekey": 1.0, "accesskey": 1.0, "auth": 0.6, "passphrase": 1.0, "signature": 0.5, "key": 0.4}
 #: Score from which an assigned literal counts as a secret.
 THRESHOLD = 1.0
+#: Weight of names that hold nothing but secrets, so that a literal need not look like a key.
+PLAIN_WORDS = 0.9
+
+
+class Assigned(NamedTuple):
+    """A name and what it is set to: the value, the spans of its parts, and how it is written."""
+
+    name: str
+    value: str
+    spans: list[tuple[int, int]]
+    bare: bool
+    tight: bool
+
+    def is_literal(self) -> bool:
+        return len(self.value) >= 6 and not self.value.isspace()
+
+    def looks_secret(self, weight: float) -> bool:
+        """Keys have eight characters with a digit and no space. Passwords may be plain words, if they
+        are quoted or follow their name without a space, as in configuration files."""
+        key = len(self.value) >= 8 and " " not in self.value and any(c.isdigit() for c in self.value)
+        return key or weight >= PLAIN_WORDS and (not self.bare or self.tight)
 
 
 def randomness(literal: str) -> float:
@@ -58,27 +85,42 @@ def reached(starts: Iterable[str], links: dict[str, list[str]], seen: set[str])
             waiting += links.get(name, ())
 
 
+def assignments(text: str) -> Iterator[Assigned]:
+    """All names in ``text`` that are set to something, in order."""
+    for m in ASSIGNMENT.finditer(text):
+        if m["bare"]:
+            yield Assigned(m["name"], m["bare"], [m.span("bare")], True, m["sets"] == "=" and not m["call"])
+            continue
+        spans, more = [], m
+        while more:
+            start, end = more.span("quoted")
+            spans.append((start + 1, end - 1))
+            more = JOINED.match(text, end)
+        yield Assigned(m["name"], "".join(text[a:b] for a, b in spans), spans, False, False)
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Spans of literals with a score: the weight of the most telling name that the literal
     reaches, directly or through other names, plus its randomness. Names may be used above the
     line that sets them."""
-    found = [(m["name"], m[m.lastgroup], m.span(m.lastgroup), m.lastgroup == "bare") for m in ASSIGNMENT.finditer(text)]
-    names = {name for name, *_ in found}
+    found = list(assignments(text))
+    names = {a.name for a in found}
     sources, users = defaultdict(list), defaultdict(list)
-    for name, value, _, bare in found:
-        if bare and value in names:
-            sources[name].append(value)
-            users[value].append(name)
-    is_literal = lambda value: len(value) >= 8 and not value.isspace()
+    for a in found:
+        if a.bare and a.value in names:
+            sources[a.name].append(a.value)
+            users[a.value].append(a.name)
     # A value that is also a name, but one that no literal reaches, is a literal itself.
-    filled = set(reached((name for name, value, _, bare in found if not (bare and value in names) and is_literal(value)), users, set()))
+    filled = set(reached((a.name for a in found if not (a.bare and a.value in names) and a.is_literal()), users, set()))
     weights: dict[str, float] = {}
     seen: set[str] = set()
     for weight, name in sorted(((name_weight(name), name) for name in names), reverse=True):
         weights |= dict.fromkeys(reached([name], sources, seen), weight)
-    for name, value, (start, end), bare in found:
-        if weights[name] and is_literal(value) and not (bare and value in filled) and " " not in value and any(c.isdigit() for c in value):
-            yield start, end, weights[name] + randomness(value) / 2
+    for a in found:
+        weight = weights[a.name]
+        if weight and a.is_literal() and not (a.bare and a.value in filled) and a.looks_secret(weight):
+            for start, end in a.spans:
+                yield start, end, weight + randomness(a.value) / 2
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -94,8 +136,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         group = pattern.groups
         found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
     if "=" in text or ":" in text:
+        # The furthest end of all spans that start up to a place tells whether one covers a literal there.
+        starts = sorted((start, end) for _, start, end in found)
+        furthest = list(accumulate((end for _, end in starts), max))
         for start, end, score in assigned_literals(text):
-            if score >= THRESHOLD and not any(a <= start and end <= b for _, a, b in found):
+            before = bisect_left(starts, (start + 1,))
+            if score >= THRESHOLD and not (before and furthest[before - 1] >= end):
                 found.append(("literal", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
