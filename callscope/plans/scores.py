@@ -165,18 +165,6 @@ def score_gain_table(spark: SparkSession, folder: str) -> DataFrame:
     return gain_table(_scored(spark, folder, None), "model_version", "score", KEY).withColumnRenamed("part", "tenth")
 
 
-def pooled(rows: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring ranges of scores (low, high, n, positives), in order, until the share of
-    positives rises from each to the next."""
-    kept: list[list] = []
-    for low, high, n, positives in rows.sort_values("low")[["low", "high", "n", "positives"]].itertuples(index=False):
-        kept.append([low, high, int(n), int(positives)])
-        while len(kept) > 1 and kept[-2][3] * kept[-1][2] >= kept[-1][3] * kept[-2][2]:
-            _, high, n, positives = kept.pop()
-            kept[-1][1:] = [high, kept[-1][2] + n, kept[-1][3] + positives]
-    return pd.DataFrame(kept, columns=["low", "high", "n", "positives"]).astype({"n": "int64", "positives": "int64"})
-
-
 def calibration(scored: DataFrame, group: str, score: str, label: str = LABEL, partitions: int | None = None) -> DataFrame:
     """(group, min_score, max_score, n, positives, probability): the rising step function of the
     score that is closest to the labels by squared error, one row per step.
@@ -189,10 +177,15 @@ def calibration(scored: DataFrame, group: str, score: str, label: str = LABEL, p
                           F.col("_n").alias("n"), F.col("_pos").cast("long").alias("positives"))
     schema = f"group {scored.schema[group].dataType.simpleString()}, low double, high double, n long, positives long"
 
-    def pool(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        steps = pooled(rows)
-        steps.insert(0, "group", [key[0]] * len(steps))
-        return steps
+    def pool(rows: pd.DataFrame) -> pd.DataFrame:
+        """Merge neighbouring ranges, in order, until the share of positives rises from each to the next."""
+        kept: list[list] = []
+        for group, low, high, n, positives in rows.sort_values("low")[["group", "low", "high", "n", "positives"]].itertuples(index=False):
+            kept.append([group, low, high, int(n), int(positives)])
+            while len(kept) > 1 and kept[-2][4] * kept[-1][3] >= kept[-1][4] * kept[-2][3]:
+                _, _, high, n, positives = kept.pop()
+                kept[-1][2:] = [high, kept[-1][3] + n, kept[-1][4] + positives]
+        return pd.DataFrame(kept, columns=["group", "low", "high", "n", "positives"])
 
     steps = steps.groupBy("group", "_bucket").applyInPandas(pool, schema).groupBy("group").applyInPandas(pool, schema)
     return steps.select(F.col("group").alias(group), F.col("low").alias("min_score"), F.col("high").alias("max_score"), "n", "positives",
