@@ -137,7 +137,8 @@ def _encoder(vocabulary: str) -> Encoder:
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0,
                       doc_id: str = "doc_id", text: str = "text") -> None:
-    """Write the token ids of all texts, each followed by ``end_id``, in ascending order of doc_id.
+    """Write the token ids of all texts, each followed by ``end_id``, in ascending order of doc_id, NULL
+    first; rows that repeat a doc_id follow each other in any order.
 
     ``vocabulary`` is the content of a tokenizers JSON file. NULL texts count as empty. Each task
     takes a range of documents and writes a file for every few million ids; Spark's text source
@@ -173,24 +174,23 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files under ``path``: doc_id, start (ids of all documents before it),
     n_tokens and ids_crc32 (of its ids as little-endian 32-bit integers)."""
-    schema = pa.schema([("first_id", pa.int64()), ("doc_id", pa.int64()), ("local_start", pa.int64()),
+    schema = pa.schema([("file", pa.string()), ("first_id", pa.int64()), ("doc_id", pa.int64()), ("local_start", pa.int64()),
                         ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch[0]:
+            for name, content in zip(batch[0], batch[1]):
                 file = TokenFile(content.as_py())
                 ids = file.ids(0, file.n_ids)
                 sums = [zlib.crc32(ids[a:a + n]) for a, n in zip(file.starts.tolist(), file.lengths.tolist())]
                 first = [file.doc_ids[0]] * len(sums)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in (first, file.doc_ids, file.starts, file.lengths, sums)], schema=schema)
-
-    files = spark.read.format("binaryFile").load(path).select("content")
-    rows = stored(files.mapInArrow(run, "first_id long, doc_id long, local_start long, n_tokens long, ids_crc32 long"), "tokens")
-    # One row per file: the ids in all files before it.
-    before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("first_id").agg(F.sum("n_tokens").alias("n")).select(
-        F.col("first_id").alias("file"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    return rows.join(files, rows["first_id"].eqNullSafe(files["file"])).select(
-        "doc_id", (F.col("earlier") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32")
+                numbers = [pa.array(c, pa.int64()) for c in (first, file.doc_ids, file.starts, file.lengths, sums)]
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(sums), pa.string()), *numbers], schema=schema)
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    rows = stored(files.mapInArrow(run, "file string, first_id long, doc_id long, local_start long, n_tokens long, ids_crc32 long"), "tokens")
+    # One row per file: the ids in all files before it. Files may begin with the same doc_id.
+    before = Window.orderBy(F.col("first_id").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file", "first_id").agg(F.sum("n_tokens").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    return rows.join(files, "file").select("doc_id", (F.col("earlier") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32")

@@ -12,9 +12,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -30,8 +31,7 @@ INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgus
 STEM_LENGTHS = (4, 5, 6)
 #: Toxic texts that a stem must occur in; of the many stems, some occur in fewer by chance alone.
 MIN_TEXTS = 5
-#: Most stems that labelled texts may add, and labelled texts that the classifier is fitted to.
-MOST_STEMS = 3_000
+#: Most labelled texts that the classifier is fitted to, but for those of rare stems.
 MOST_TEXTS = 20_000
 #: Texts that the classifier sees of a stem at least, as far as there are so many.
 RARE_TEXTS = 20
@@ -66,40 +66,91 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def likely_labels(fired: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.ndarray:
+class Fired(NamedTuple):
+    """Which voters fire on which texts, as parallel lists; most voters are silent on most texts."""
+
+    text: np.ndarray
+    voter: np.ndarray
+    texts: int
+    voters: int
+
+    def by_voter(self, of_text: np.ndarray) -> np.ndarray:
+        """Sum of the texts' values over the texts that each voter fires on."""
+        return np.bincount(self.voter, of_text[self.text], self.voters)
+
+    def by_text(self, of_voter: np.ndarray) -> np.ndarray:
+        """Sum of the voters' values over the voters that fire on each text."""
+        return np.bincount(self.text, of_voter[self.voter], self.texts)
+
+    def without_silent(self, speaks: np.ndarray) -> Fired:
+        """Only the voters that ``speaks`` marks, numbered anew."""
+        kept = speaks[self.voter]
+        return Fired(self.text[kept], (np.cumsum(speaks) - 1)[self.voter[kept]], self.texts, int(speaks.sum()))
+
+    def others_alike(self, given: np.ndarray) -> np.ndarray:
+        """For each voter the sum of its positive correlations within the classes, itself included."""
+        total, toxic = self.by_voter(np.ones(self.texts)), self.by_voter(given)
+        sides = [(n, max(size, 1)) for n, size in ((toxic, given.sum()), (total - toxic, self.texts - given.sum()))]
+        scale = np.sqrt(np.maximum(total - sum(n * n / size for n, size in sides), 0)) + 1e-9
+        voters = np.split(self.voter[np.argsort(self.text, kind="stable")], np.cumsum(np.bincount(self.text, minlength=self.texts))[:-1])
+        fires_on = np.split(self.text[np.argsort(self.voter, kind="stable")], np.cumsum(np.bincount(self.voter, minlength=self.voters))[:-1])
+        alike = np.ones(self.voters)
+        for voter, texts in enumerate(fires_on):
+            if len(texts):
+                together = np.bincount(np.concatenate([voters[t] for t in texts]), minlength=self.voters)
+                by_chance = sum(n[voter] * n / size for n, size in sides)
+                alike[voter] = np.clip((together - by_chance) / (scale[voter] * scale), 0, 1).sum()
+        return alike
+
+
+def likely_labels(fired: Fired, given: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each text is toxic, by a generative model of voters and given labels.
 
     Given labels are one more voter, right in 95 of 100 cases. Voters are independent given the
     class but for their correlation: one that agrees with n others counts 1 / (1 + n).
     """
     likely = 0.9 * given + 0.05
-    spread = fired - np.where(given[:, None] > 0.5, *(fired[given == side].mean(0) if (given == side).any() else 0 for side in (1, 0)))
-    scale = np.sqrt((spread ** 2).sum(0)) + 1e-9
-    alike = np.clip(spread.T @ spread / np.outer(scale, scale), 0, 1)
-    say = 1 / np.maximum(alike.sum(0), 1)
+    say = 1 / np.maximum(fired.others_alike(given), 1)
     for _ in range(rounds):
         prior = likely.mean().clip(0.01, 0.99)
-        toxic = (likely @ fired + 1) / (likely.sum() + 2)
-        clean = ((1 - likely) @ fired + 0.1) / ((1 - likely).sum() + 2)
+        toxic = (fired.by_voter(likely) + 1) / (likely.sum() + 2)
+        clean = (fired.by_voter(1 - likely) + 0.1) / ((1 - likely).sum() + 2)
         # A voter that stays silent says nothing.
-        evidence = fired @ (say * np.log(toxic / clean))
+        evidence = fired.by_text(say * np.log(toxic / clean))
         likely = sigmoid(np.log(prior / (1 - prior)) + evidence + np.log(19) * (2 * given - 1))
     return likely
 
 
-def fit_linear(fired: np.ndarray, likely: np.ndarray, penalty: float = 0.001, rounds: int = 60) -> tuple[np.ndarray, float]:
+def conjugate_gradients(product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, diagonal: np.ndarray, rounds: int = 500) -> np.ndarray:
+    """Solve ``product``(x) = ``wanted`` for a positive definite matrix with the given diagonal."""
+    x, rest = np.zeros(len(wanted)), wanted
+    scaled = way = rest / diagonal
+    for _ in range(rounds):
+        turned, size = product(way), rest @ scaled
+        if size <= 1e-24 * max(wanted @ (wanted / diagonal), 1e-300):
+            break
+        length = size / (way @ turned)
+        x, rest = x + length * way, rest - length * turned
+        scaled = rest / diagonal
+        way = scaled + (rest @ scaled) / size * way
+    return x
+
+
+def fit_linear(fired: Fired, likely: np.ndarray, penalty: float = 0.001, rounds: int = 60) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton's method, as (weights, intercept)."""
-    x = np.c_[fired, np.ones(len(fired))]
-    ridge = np.r_[np.full(fired.shape[1], penalty), 1e-6]
+    ridge = np.r_[np.full(fired.voters, penalty), 1e-6]
+    ahead = lambda w: fired.by_text(w[:-1]) + w[-1]
+    back = lambda of_text: np.r_[fired.by_voter(of_text), of_text.sum()]
 
     def loss(w: np.ndarray) -> float:
-        z = x @ w
+        z = ahead(w)
         return float(np.logaddexp(0, z).sum() - likely @ z + ridge @ w ** 2 / 2)
 
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(fired.voters + 1)
     for _ in range(rounds):
-        p = sigmoid(x @ weights)
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(ridge + 1e-9), x.T @ (likely - p) - ridge * weights)
+        p = sigmoid(ahead(weights))
+        curve, slope = p * (1 - p), back(likely - p) - ridge * weights
+        step = conjugate_gradients(lambda w: back(curve * ahead(w)) + (ridge + 1e-9) * w, slope, back(curve) + ridge + 1e-9)
         before, size = loss(weights), 1.0
         while size > 1e-4 and loss(weights + size * step) > before:
             size /= 2
@@ -127,8 +178,8 @@ class ToxicityModel:
         return F.arrow_udf(run, "double")(text)
 
 
-def candidate_stems(texts: DataFrame, given: DataFrame, most: int = MOST_STEMS) -> dict[str, int]:
-    """Word beginnings that occur mainly in toxic texts, the most frequent first, each with the
+def candidate_stems(texts: DataFrame, given: DataFrame) -> dict[str, int]:
+    """All word beginnings that occur mainly in toxic texts, the most frequent first, each with the
     number of labelled texts that hold it.
 
     ``texts`` has (hash, text) and ``given`` the label of each hash, so equal texts count once. Only
@@ -140,11 +191,11 @@ def candidate_stems(texts: DataFrame, given: DataFrame, most: int = MOST_STEMS)
     stems = F.array_distinct(F.flatten(F.transform(F.split("words", " "), lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LENGTHS]))))
     counted = begun.where("words != ''").join(given, "hash").select(F.explode(stems).alias("stem"), "toxic").groupBy("stem").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-    chosen = counted.where(f"bad >= {MIN_TEXTS} and bad >= 0.8 * n").orderBy(F.col("bad").desc(), "stem").limit(most)
+    chosen = counted.where(f"bad >= {MIN_TEXTS} and bad >= 0.8 * n").orderBy(F.col("bad").desc(), "stem")
     return {row["stem"]: row["n"] for row in chosen.collect()}
 
 
-def fit(texts: DataFrame, labels: DataFrame | None = None, most_stems: int = MOST_STEMS, most_texts: int = MOST_TEXTS) -> ToxicityModel:
+def fit(texts: DataFrame, labels: DataFrame | None = None, most_texts: int = MOST_TEXTS) -> ToxicityModel:
     """Fit voters and classifier to ``texts`` (text, toxic 0 or 1), or to ``texts`` (doc_id, text)
     with their ``labels`` (doc_id, toxic). Rows with a NULL are left out, and equal texts count once.
 
@@ -157,7 +208,7 @@ def fit(texts: DataFrame, labels: DataFrame | None = None, most_stems: int = MOS
     given = texts if labels is None else texts.select("doc_id", "hash").join(labels, "doc_id")
     given = stored(given.where("toxic in (0, 1)").groupBy("hash").agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "text-labels")
     texts = texts.select("hash", "text")
-    counts = candidate_stems(texts, given, most_stems)
+    counts = candidate_stems(texts, given)
     stems = tuple(dict.fromkeys([*INSULTS, *counts]))
     share = most_texts / max(given.count(), 1)
     shares = [RARE_TEXTS / counts[s] if s in counts else 0 for s in stems] + [0] * len(PATTERNS)
@@ -181,26 +232,25 @@ def fit(texts: DataFrame, labels: DataFrame | None = None, most_stems: int = MOS
             contexts[row["toxic"]][int(voter)].add(seen)
     # Words of a text that merely has many copies always follow the same words.
     kept: list[int] = []
+    begun: dict[str, list[int]] = defaultdict(list)
     for n in sorted(range(len(stems)), key=lambda n: (stems[n] not in INSULTS, len(stems[n]), n)):
         # A stem must add contexts to those of kept voters that begin alike.
-        alike = [k for k in kept if stems[k].startswith(stems[n]) or stems[n].startswith(stems[k])]
+        alike = [k for k in begun[stems[n][:STEM_LENGTHS[0]]] if stems[k].startswith(stems[n]) or stems[n].startswith(stems[k])]
         new = contexts[1][n].difference(*(contexts[1][k] for k in alike))
         if stems[n] in INSULTS or len(new) >= max(MIN_TEXTS, 4 * len(contexts[0][n])):
             kept.append(n)
+            begun[stems[n][:STEM_LENGTHS[0]]].append(n)
     column = {n: i for i, n in enumerate([*kept, *range(len(stems), len(stems) + len(PATTERNS))])}
     # The word list's own experience: each insult alone in a toxic text, and as many clean texts.
     start = [n for n in kept if stems[n] in INSULTS]
-    fired = np.zeros((len(sample) + 2 * len(start), len(column)))
-    for i, row in enumerate(sample):
-        for hit in row["hits"]:
-            if (n := int(hit.split(":")[0])) in column:
-                fired[i, column[n]] = 1
-    for i, n in enumerate(start, len(sample)):
-        fired[i, column[n]] = 1
+    hits = {(i, column[n]) for i, row in enumerate(sample) for hit in row["hits"] if (n := int(hit.split(":")[0])) in column}
+    hits |= {(i, column[n]) for i, n in enumerate(start, len(sample))}
+    text, voter = np.array(sorted(hits), np.int64).reshape(-1, 2).T
+    fired = Fired(text, voter, len(sample) + 2 * len(start), len(column))
     given = np.r_[given, np.ones(len(start)), np.zeros(len(start))]
     likely = likely_labels(fired, given)
     # A voter can speak for toxicity or say nothing.
-    speaks = (likely @ fired) / likely.sum() > 2 * ((1 - likely) @ fired) / (1 - likely).sum()
+    speaks = fired.by_voter(likely) / likely.sum() > 2 * fired.by_voter(1 - likely) / (1 - likely).sum()
     weights = np.zeros(len(column))
-    weights[speaks], intercept = fit_linear(fired[:, speaks], likely)
+    weights[speaks], intercept = fit_linear(fired.without_silent(speaks), likely)
     return ToxicityModel(tuple(stems[n] for n in kept), tuple(weights.tolist()), intercept)
