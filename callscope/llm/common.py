@@ -15,14 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^ \t-\r]+"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``.
 
     Python workers that start later also look for this package where the driver has it, so a
-    checkout on a shared disk needs no installation.
+    checkout on a shared disk needs no installation. They get rows in batches of bounded size, so
+    that very long texts don't fill their memory, unless the session sets a size of its own.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     root, workers = str(Path(__file__).parents[2]), spark.sparkContext.environment
     if root not in workers.get("PYTHONPATH", "").split(os.pathsep):
         workers["PYTHONPATH"] = os.pathsep.join(filter(None, [root, workers.get("PYTHONPATH")]))
