@@ -188,15 +188,17 @@ def reassembled(records: DataFrame) -> DataFrame:
         parts: list[dict] = []
         copies: list[int] = []
         for batch in batches:
+            done: list[dict] = []
             for row in batch.to_pylist():
                 if parts and row["segment"] is not None and (row["origin_id"], row["segment"]) == (parts[-1]["origin_id"], parts[-1]["segment"]):
                     copies[-1] += 1
                     continue
                 if parts and (row["segment"] is None or parts[0]["origin_id"] != row["origin_id"]):
-                    yield pa.RecordBatch.from_pylist(rows(parts, copies), schema)
+                    done += rows(parts, copies)
                     parts, copies = [], []
                 parts.append(row)
                 copies.append(1)
+            yield pa.RecordBatch.from_pylist(done, schema)
         if parts:
             yield pa.RecordBatch.from_pylist(rows(parts, copies), schema)
 
