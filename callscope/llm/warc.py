@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.common import sorted_chunks
-
 MARK = "WARC/1.1"
 VERSION = f"{MARK}\r\n".encode()
 END = b"\r\n\r\n"
