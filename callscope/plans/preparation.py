@@ -120,26 +120,34 @@ def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_table(cleaned: DataFrame, scaling: MinMaxScaling | None = None, keys: Sequence[str] = (KEY,),
                    columns: Sequence[str] = CONTACT_COLUMNS, codes: CategoryCodes | None = None) -> DataFrame:
-    """Cleaned rows with category codes, feature arrays and a row index by the key."""
+    """Cleaned rows with category codes, feature arrays and a row index by the key.
+
+    The row index, which sorts and stores the rows, comes first, so that codes and arrays are neither
+    shuffled nor stored; each reader derives them from the stored rows.
+    """
     codes = codes or fit_category_codes(cleaned, CATEGORICAL)
     scaling = scaling or fit_min_max(cleaned, MODEL_FEATURES)
-    table = (codes.transform(cleaned)
+    needed = dict.fromkeys([*keys, *columns, *CATEGORICAL, *MODEL_FEATURES])
+    ordered = row_index(cleaned.select(*[col(c) for c in needed]), list(keys))
+    table = (codes.transform(ordered)
              .withColumn("features", assemble(MODEL_FEATURES))
              .withColumn("scaled_features", scaling.expression()))
-    ordered = row_index(table, list(keys))
-    return ordered.select("row_index", *[col(c) for c in columns],
-                          *[f"{c}_index" for c in CATEGORICAL], "features", "scaled_features")
+    return table.select("row_index", *[col(c) for c in columns],
+                        *[f"{c}_index" for c in CATEGORICAL], "features", "scaled_features")
 
 
 def export_prepared(prepared: DataFrame, root: str) -> str:
-    """Write a prepared table as a CSV folder with a header, arrays as JSON text."""
+    """Write a prepared table as a CSV folder with a header, arrays as JSON text.
+
+    The files are gzipped, to about an eighth of their text; CSV readers unpack them by their name.
+    """
     text = prepared.withColumns({"features": F.to_json("features"), "scaled_features": F.to_json("scaled_features")})
-    return publish(text, root, "csv", header="true", escape='"', ignoreLeadingWhiteSpace="false",
+    return publish(text, root, "csv", compression="gzip", header="true", escape='"', ignoreLeadingWhiteSpace="false",
                    ignoreTrailingWhiteSpace="false", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def export_prepared_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the prepared table (codes, raw and scaled features, row index) as CSV; return it."""
-    prepared = materialize(prepared_table(clean(current(spark, folder)).cleaned), "prepared-contacts")
+    prepared = prepared_table(clean(current(spark, folder)).cleaned)
     export_prepared(prepared, output or job_folder(spark, "export_prepared_contacts"))
     return prepared

@@ -1,11 +1,14 @@
 """Laws of the model flows at sf0.01: exact counts, consistent ratios, AUC floors."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from callscope.plans import preparation, training
 from callscope.operators.models import fit_logistic
+from callscope.sources.storage import latest_version
 
 
 def check_report(row, auc_floor):
@@ -58,3 +61,19 @@ def test_predictions_follow_margin(spark, sf001):
     for r in preview:
         assert r.probability == pytest.approx(1 / (1 + np.exp(-r.margin)))
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
+
+
+def assert_packed(spark, version):
+    """The files of a CSV export take less than a third of their text."""
+    packed = sum(f.stat().st_size for f in Path(version.removeprefix("file:")).glob("part-*"))
+    assert 0 < packed < spark.read.text(version).agg(F.sum(F.length("value"))).first()[0] / 3
+
+
+def test_export_is_packed_and_reads_back(spark, sf0001, scratch):
+    rows = preparation.export_prepared_contacts(spark, sf0001, output=scratch)
+    version = latest_version(spark, scratch)
+    assert_packed(spark, version)
+    back = spark.read.csv(version, header=True, escape='"')
+    assert back.columns == rows.columns
+    keys = [F.col(c).cast("double") for c in ("row_index", "contact_id", "marital_index")]
+    assert sorted(map(tuple, back.select(*keys).collect())) == sorted(map(tuple, rows.select(*keys).collect()))
