@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callscope.plans import preparation, training
 from callscope.operators.models import fit_logistic
-from callscope.sources.storage import latest_version
+from callscope.sources.storage import job_folder, latest_version
 
 
 def check_report(row, auc_floor):
@@ -77,3 +77,8 @@ def test_export_is_packed_and_reads_back(spark, sf0001, scratch):
     assert back.columns == rows.columns
     keys = [F.col(c).cast("double") for c in ("row_index", "contact_id", "marital_index")]
     assert sorted(map(tuple, back.select(*keys).collect())) == sorted(map(tuple, rows.select(*keys).collect()))
+
+
+def test_logistic_workflow_packs_its_export(spark, sf0001):
+    training.logistic_workflow(spark, sf0001)
+    assert_packed(spark, latest_version(spark, f"{job_folder(spark, 'logistic_workflow')}/prepared_csv"))
