@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^ \t-\r]+"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
