@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,9 +103,12 @@ def random_split(df: DataFrame, weight: float = 0.7, seed: int = 42, split: str
 
 
 def row_index(df: DataFrame, order: Sequence[str], output: str = "row_index",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add a 0-based position in ``order`` (ascending, unique keys): rows with a smaller key.
 
+    ``finish`` may drop or change rows before they are counted. It gets them with all rows of a key in
+    one partition, so that picking one row per key takes no shuffle of its own.
+
     Distributed: a range shuffle puts consecutive keys in the same partition, each row's
     position inside its partition comes from ``monotonically_increasing_id`` after a local
     sort, and per-partition offsets come from a table with one row per partition.
@@ -113,7 +116,8 @@ def row_index(df: DataFrame, order: Sequence[str], output: str = "row_index",
     spark = df.sparkSession
     keys = [F.col(c) for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys)
+    ranged = ((finish(ranged) if finish else ranged).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     ranged = materialize(ranged, "row-index")

@@ -7,7 +7,7 @@ and the narrow model input are written too, so training and scoring never recomp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from callscope.operators.clean import Cleaning, fit_cleaning
 from callscope.operators.features import (
     CategoryCodes, MinMaxScaling, assemble, fit_category_codes, fit_min_max, keyed_split, row_index)
 from callscope.sources.storage import materialize, publish, job_folder
-from callscope.sources.tables import current_contacts, read_table
+from callscope.sources.tables import current_contacts, latest_of_each, read_table
 
 
 #: What cleaning and the models read. Flows that return no other column write only these.
@@ -76,10 +76,9 @@ def model_input(cleaned: DataFrame, keys: Sequence[str] = (KEY,), split_parts: S
     return materialize(table, "model-input"), scaling
 
 
-def prepare(spark: SparkSession, folder: str, outliers: bool = False, columns: Sequence[str] = RECIPE_COLUMNS) -> Prepared:
-    """Current contacts with ``columns``, cleaned (optionally with outliers replaced), and their
-    model input."""
-    prepared = clean(current(spark, folder, columns), outliers=outliers)
+def prepare(spark: SparkSession, folder: str, outliers: bool = False) -> Prepared:
+    """Current contacts cleaned (optionally with outliers replaced), and their model input."""
+    prepared = clean(current(spark, folder, RECIPE_COLUMNS), outliers=outliers)
     prepared.model_input, prepared.scaling = model_input(prepared.cleaned)
     return prepared
 
@@ -119,16 +118,18 @@ def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepared_table(cleaned: DataFrame, scaling: MinMaxScaling | None = None, keys: Sequence[str] = (KEY,),
-                   columns: Sequence[str] = CONTACT_COLUMNS, codes: CategoryCodes | None = None) -> DataFrame:
+                   columns: Sequence[str] = CONTACT_COLUMNS, codes: CategoryCodes | None = None,
+                   rows: DataFrame | None = None, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Cleaned rows with category codes, feature arrays and a row index by the key.
 
     The row index, which sorts and stores the rows, comes first, so that codes and arrays are neither
-    shuffled nor stored; each reader derives them from the stored rows.
+    shuffled nor stored; each reader derives them from the stored rows. If ``cleaned`` lacks some of the
+    ``columns``, ``finish`` makes the cleaned rows from ``rows`` (see ``row_index``).
     """
     codes = codes or fit_category_codes(cleaned, CATEGORICAL)
     scaling = scaling or fit_min_max(cleaned, MODEL_FEATURES)
     needed = dict.fromkeys([*keys, *columns, *CATEGORICAL, *MODEL_FEATURES])
-    ordered = row_index(cleaned.select(*[col(c) for c in needed]), list(keys))
+    ordered = row_index((cleaned if rows is None else rows).select(*[col(c) for c in needed]), list(keys), finish=finish)
     table = (codes.transform(ordered)
              .withColumn("features", assemble(MODEL_FEATURES))
              .withColumn("scaled_features", scaling.expression()))
@@ -136,6 +137,16 @@ def prepared_table(cleaned: DataFrame, scaling: MinMaxScaling | None = None, key
                         *[f"{c}_index" for c in CATEGORICAL], "features", "scaled_features")
 
 
+def prepared_contacts(spark: SparkSession, folder: str, prepared: Prepared, codes: CategoryCodes | None = None) -> DataFrame:
+    """``prepared_table`` with all columns of the contacts that ``prepared`` was learned from.
+
+    The columns that neither cleaning nor models read are shuffled and stored only here: one shuffle
+    brings the deliveries of a contact together and puts the contacts in order.
+    """
+    return prepared_table(prepared.cleaned, prepared.scaling, codes=codes, rows=contacts(spark, folder),
+                          finish=lambda rows: prepared.cleaning.transform(latest_of_each(rows)))
+
+
 def export_prepared(prepared: DataFrame, root: str) -> str:
     """Write a prepared table as a CSV folder with a header, arrays as JSON text.
 
@@ -148,6 +159,6 @@ def export_prepared(prepared: DataFrame, root: str) -> str:
 
 def export_prepared_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the prepared table (codes, raw and scaled features, row index) as CSV; return it."""
-    prepared = prepared_table(clean(current(spark, folder)).cleaned)
+    prepared = prepared_contacts(spark, folder, clean(current(spark, folder, RECIPE_COLUMNS)))
     export_prepared(prepared, output or job_folder(spark, "export_prepared_contacts"))
     return prepared

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.columns import CATEGORICAL, CONTACT_COLUMNS, KEY, LABEL, MODEL_FEATURES
+from callscope.columns import CATEGORICAL, KEY, LABEL, MODEL_FEATURES
 from callscope.operators.clean import fit_cleaning
 from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split
 from callscope.operators.metrics import METRIC_COLUMNS, binary_report
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
 from callscope.concurrency import in_parallel
-from callscope.plans.preparation import RECIPE_COLUMNS, Prepared, current, export_prepared, model_input, prepare, prepared_table
+from callscope.plans.preparation import RECIPE_COLUMNS, Prepared, current, export_prepared, model_input, prepare, prepared_contacts
 from callscope.sources.storage import job_folder, materialize, publish
 
 DEFAULT_INTERCEPT = -2.0
@@ -52,15 +52,15 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     return binary_report(predictions, LABEL, "prediction", "margin")
 
 
-def profile_and_export(spark: SparkSession, prepared: Prepared, name: str) -> None:
+def profile_and_export(spark: SparkSession, folder: str, prepared: Prepared, name: str) -> None:
     """The logistic flow's side outputs: profiles of the cleaned rows and the CSV export."""
     from callscope.plans.profiles import profile_tables
     root, codes = job_folder(spark, name), fit_category_codes(prepared.cleaned, CATEGORICAL)
     in_parallel(lambda: publish(profile_tables(prepared.cleaned, codes), f"{root}/profiles"),
-                lambda: export_prepared(prepared_table(prepared.cleaned, prepared.scaling, codes=codes), f"{root}/prepared_csv"))
+                lambda: export_prepared(prepared_contacts(spark, folder, prepared, codes), f"{root}/prepared_csv"))
 
 
-def run_flow(spark: SparkSession, prepared: Prepared, kind: str, name: str, side_outputs: bool) -> DataFrame:
+def run_flow(spark: SparkSession, folder: str, prepared: Prepared, kind: str, name: str, side_outputs: bool) -> DataFrame:
     """Train, score and evaluate; the side outputs (when asked) run alongside."""
     output = f"{job_folder(spark, name)}/test_predictions"
 
@@ -68,7 +68,7 @@ def run_flow(spark: SparkSession, prepared: Prepared, kind: str, name: str, side
         predictions, _ = test_predictions(prepared, kind, output=output)
         return materialize(evaluate(predictions), f"{kind}-report")
 
-    tasks = [model_branch] + ([lambda: profile_and_export(spark, prepared, name)] if side_outputs else [])
+    tasks = [model_branch] + ([lambda: profile_and_export(spark, folder, prepared, name)] if side_outputs else [])
     return in_parallel(*tasks)[0]
 
 
@@ -78,12 +78,12 @@ def logistic_workflow(spark: SparkSession, folder: str) -> DataFrame:
     Side outputs under the job folder: profiles, the prepared-table CSV export and the
     scored test rows.
     """
-    return run_flow(spark, prepare(spark, folder, columns=CONTACT_COLUMNS), "logistic", "logistic_workflow", side_outputs=True)
+    return run_flow(spark, folder, prepare(spark, folder), "logistic", "logistic_workflow", side_outputs=True)
 
 
 def svm_workflow(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, replace outliers, scale, train the linear SVM on the keyed 70%, report test quality."""
-    return run_flow(spark, prepare(spark, folder, outliers=True), "svm", "svm_workflow", side_outputs=False)
+    return run_flow(spark, folder, prepare(spark, folder, outliers=True), "svm", "svm_workflow", side_outputs=False)
 
 
 def model_inputs(rows: DataFrame) -> dict[str, Prepared]:

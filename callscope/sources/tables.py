@@ -28,5 +28,14 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[F.Column]) -
 
 
 def current_contacts(contacts: DataFrame) -> DataFrame:
-    """Each contact's latest delivered row (greatest loaded_at); exact repeats count once."""
+    """Each contact's latest delivered row (greatest loaded_at); exact repeats count once.
+
+    Rows are shuffled before they are sorted: few contacts repeat, so thinning them earlier would save
+    little and sort, and spill, whole input splits.
+    """
+    return latest_of_each(contacts.repartition("contact_id"))
+
+
+def latest_of_each(contacts: DataFrame) -> DataFrame:
+    """``current_contacts`` of rows that are already partitioned by contact_id, without a shuffle."""
     return latest_rows(contacts, ["contact_id"], [F.col("loaded_at").desc()])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from callscope.operators import profile as P
 from callscope.operators.clean import fit_mean_fill, fit_mode_fill, fit_outlier_replace, fit_sentinel_policy
-from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split
+from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split, row_index
 from callscope.operators.history import field_changes
 from callscope.operators.metrics import binary_report, confusion, roc_auc
 from callscope.operators.models import fit_logistic
+from callscope.sources.tables import current_contacts, latest_of_each
 
 
 def test_integer_mean_is_not_rounded(spark):
@@ -46,6 +47,23 @@ def test_codes_of_columns_with_many_values(spark):
     assert {(r["default"], r["default_index"]) for r in coded.collect()} == {("z", 0.0), (None, None)}
 
 
+def test_current_contacts_sort_after_their_only_shuffle(spark, capsys):
+    deliveries = spark.createDataFrame([(1, 5, "old"), (1, 6, "new"), (2, 5, "only")], "contact_id long, loaded_at int, job string")
+    latest = current_contacts(deliveries)
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+    assert sorted(r.job for r in latest.collect()) == ["new", "only"]
+
+
+def test_row_index_counts_rows_that_finish_leaves(spark):
+    rows = [(i, t, f"{i}-{t}") for i in [None, *range(40)] for t in range(3)]
+    deliveries = spark.createDataFrame(rows, "contact_id long, loaded_at int, job string").repartition(5)
+    indexed = row_index(deliveries, ["contact_id"], finish=lambda df: latest_of_each(df).filter("job != '7-2'"))
+    expected = [f"{i}-2" for i in [None, *range(40)] if i != 7]
+    assert [(r.row_index, r.job) for r in indexed.orderBy("row_index").collect()] == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("sentinels,rows,action", [(0, 200, "none"), (1, 200, "drop"), (99, 200, "drop"),
                                                    (100, 300, "replace")])
 def test_policy_threshold(spark, sentinels, rows, action):
