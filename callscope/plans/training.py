@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.columns import CATEGORICAL, KEY, LABEL, MODEL_FEATURES
+from callscope.functions.expressions import col
 from callscope.operators.clean import fit_cleaning
-from callscope.operators.features import fit_category_codes, fit_min_max, keyed_split
+from callscope.operators.features import MinMaxScaling, fit_category_codes, fit_min_max, keyed_split
 from callscope.operators.metrics import METRIC_COLUMNS, binary_report
 from callscope.operators.models import LinearModel, fit_logistic, fit_svm
 from callscope.concurrency import in_parallel
@@ -87,15 +88,23 @@ def svm_workflow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_inputs(rows: DataFrame) -> dict[str, Prepared]:
-    """What the 'logistic' and the 'svm' flow train on, from one cleaning of the current contacts ``rows``."""
+    """What the 'logistic' and the 'svm' flow train on, from one cleaning of the current contacts ``rows``.
+
+    The cleaned rows are written once. The SVM's differ only in their outliers, which each reader replaces,
+    and one pass finds the bounds of both flows' features.
+    """
     cleaning = fit_cleaning(rows, outliers=True)
     base = materialize(cleaning.transform(rows, with_outliers=False), "cleaned-contacts")
-    with_outliers = materialize(cleaning.outliers.transform(base), "cleaned-contacts-outliers")
+    kept = {f"{c} with outliers": col(c) for c in MODEL_FEATURES}
+    bounds = fit_min_max(cleaning.outliers.transform(base.withColumns(kept)), [*kept, *MODEL_FEATURES])
 
-    def prepared(cleaned: DataFrame) -> Prepared:
-        return Prepared(cleaned, cleaning, *reversed(model_input(cleaned)))
+    def prepared(cleaned: DataFrame, part: slice) -> Prepared:
+        scaling = MinMaxScaling(MODEL_FEATURES, bounds.minimum[part], bounds.maximum[part])
+        return Prepared(cleaned, cleaning, scaling, model_input(cleaned, scaling=scaling)[0])
 
-    return dict(zip(("logistic", "svm"), in_parallel(lambda: prepared(base), lambda: prepared(with_outliers))))
+    n = len(MODEL_FEATURES)
+    return dict(zip(("logistic", "svm"), in_parallel(
+        lambda: prepared(base, slice(n)), lambda: prepared(cleaning.outliers.transform(base), slice(n, None)))))
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Laws of the model flows at sf0.01: exact counts, consistent ratios, AUC floors."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from callscope.plans import preparation, training
 from callscope.operators.models import fit_logistic
 from callscope.sources.storage import job_folder, latest_version
+from tests.conftest import data_root
 
 
 def check_report(row, auc_floor):
@@ -82,3 +84,21 @@ def test_export_is_packed_and_reads_back(spark, sf0001, scratch):
 def test_logistic_workflow_packs_its_export(spark, sf0001):
     training.logistic_workflow(spark, sf0001)
     assert_packed(spark, latest_version(spark, f"{job_folder(spark, 'logistic_workflow')}/prepared_csv"))
+
+
+def test_both_flows_train_on_one_table_of_cleaned_rows(spark, monkeypatch):
+    """Made-up odd contacts: repeated ids, a far outlier, a constant and an empty column, and missing values."""
+    rows = spark.read.parquet(os.path.join(data_root(), "odd", "contacts.parquet")).limit(300)
+    rows = rows.withColumns({"duration": F.when(F.col("contact_id") % 50 == 0, 10**6).otherwise(F.col("duration")),
+                             "previous": F.lit(3), "pdays": F.lit(None).cast("int")})
+    rows = preparation.current_of(rows).unionByName(preparation.current_of(rows.limit(20)))
+    stored, write = [], training.materialize
+    monkeypatch.setattr(training, "materialize", lambda df, name: stored.append(write(df, name)) or stored[-1])
+    flows = training.model_inputs(rows)
+    assert len(stored) == 1
+    for kind, prepared in flows.items():
+        cleaned = stored[0] if kind == "logistic" else prepared.cleaning.outliers.transform(stored[0])
+        table, scaling = preparation.model_input(cleaned)
+        assert prepared.scaling == scaling
+        assert sorted(map(repr, prepared.model_input.collect())) == sorted(map(repr, table.collect()))
+    assert flows["svm"].scaling.maximum[0] < flows["logistic"].scaling.maximum[0] == 10**6
