@@ -111,7 +111,8 @@ def row_index(df: DataFrame, order: Sequence[str], output: str = "row_index",
 
     Distributed: a range shuffle puts consecutive keys in the same partition, each row's
     position inside its partition comes from ``monotonically_increasing_id`` after a local
-    sort, and per-partition offsets come from a table with one row per partition.
+    sort, and per-partition offsets come from a table with one row per partition, which is stored too,
+    so that readers of the result don't count the rows again.
     """
     spark = df.sparkSession
     keys = [F.col(c) for c in order]
@@ -123,8 +124,8 @@ def row_index(df: DataFrame, order: Sequence[str], output: str = "row_index",
     ranged = materialize(ranged, "row-index")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w), F.lit(0)))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count, so it is broadcast.
-    return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    return (ranged.join(F.broadcast(materialize(offsets, "row-offsets")), "_part")
             .withColumn(output, (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_part", "_pos", "_offset"))

@@ -52,11 +52,12 @@ class Prepared:
     model_input: DataFrame | None = None
 
 
-def clean(rows: DataFrame, outliers: bool = False) -> Prepared:
-    """Fit the cleaning recipe on ``rows`` and write the cleaned table."""
+def clean(rows: DataFrame, outliers: bool = False, store: bool = True) -> Prepared:
+    """Fit the cleaning recipe on ``rows`` and write the cleaned table, unless the caller stores the cleaned
+    rows in another form."""
     cleaning = fit_cleaning(rows, outliers=outliers)
-    cleaned = materialize(cleaning.transform(rows), "cleaned-contacts")
-    return Prepared(cleaned, cleaning)
+    cleaned = cleaning.transform(rows)
+    return Prepared(materialize(cleaned, "cleaned-contacts") if store else cleaned, cleaning)
 
 
 def model_input(cleaned: DataFrame, keys: Sequence[str] = (KEY,), split_parts: Sequence | None = None,
@@ -123,13 +124,14 @@ def prepared_table(cleaned: DataFrame, scaling: MinMaxScaling | None = None, key
     """Cleaned rows with category codes, feature arrays and a row index by the key.
 
     The row index, which sorts and stores the rows, comes first, so that codes and arrays are neither
-    shuffled nor stored; each reader derives them from the stored rows. If ``cleaned`` lacks some of the
+    shuffled nor stored; each reader derives them from the stored rows. Codes and scaling that are not
+    given are learned from these too. If ``cleaned`` lacks some of the
     ``columns``, ``finish`` makes the cleaned rows from ``rows`` (see ``row_index``).
     """
-    codes = codes or fit_category_codes(cleaned, CATEGORICAL)
-    scaling = scaling or fit_min_max(cleaned, MODEL_FEATURES)
     needed = dict.fromkeys([*keys, *columns, *CATEGORICAL, *MODEL_FEATURES])
     ordered = row_index((cleaned if rows is None else rows).select(*[col(c) for c in needed]), list(keys), finish=finish)
+    codes = codes or fit_category_codes(ordered, CATEGORICAL)
+    scaling = scaling or fit_min_max(ordered, MODEL_FEATURES)
     table = (codes.transform(ordered)
              .withColumn("features", assemble(MODEL_FEATURES))
              .withColumn("scaled_features", scaling.expression()))
@@ -159,6 +161,6 @@ def export_prepared(prepared: DataFrame, root: str) -> str:
 
 def export_prepared_contacts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the prepared table (codes, raw and scaled features, row index) as CSV; return it."""
-    prepared = prepared_contacts(spark, folder, clean(current(spark, folder, RECIPE_COLUMNS)))
+    prepared = prepared_contacts(spark, folder, clean(current(spark, folder, RECIPE_COLUMNS), store=False))
     export_prepared(prepared, output or job_folder(spark, "export_prepared_contacts"))
     return prepared

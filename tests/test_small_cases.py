@@ -64,6 +64,14 @@ def test_row_index_counts_rows_that_finish_leaves(spark):
     assert [(r.row_index, r.job) for r in indexed.orderBy("row_index").collect()] == list(enumerate(expected))
 
 
+def test_readers_of_a_row_index_scan_its_rows_once(spark, capsys):
+    indexed = row_index(spark.createDataFrame([(3,), (None,), (1,)], "contact_id long"), ["contact_id"])
+    indexed.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "_offset" not in line]) == 1
+    assert sorted(tuple(r) for r in indexed.select("row_index", "contact_id").collect()) == [(0, None), (1, 1), (2, 3)]
+
+
 @pytest.mark.parametrize("sentinels,rows,action", [(0, 200, "none"), (1, 200, "drop"), (99, 200, "drop"),
                                                    (100, 300, "replace")])
 def test_policy_threshold(spark, sentinels, rows, action):

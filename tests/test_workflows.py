@@ -86,6 +86,21 @@ def test_logistic_workflow_packs_its_export(spark, sf0001):
     assert_packed(spark, latest_version(spark, f"{job_folder(spark, 'logistic_workflow')}/prepared_csv"))
 
 
+def test_export_stores_the_cleaned_rows_once(spark, scratch, monkeypatch):
+    """Made-up odd contacts: repeated deliveries, contacts without an id, and missing values."""
+    rows = spark.read.parquet(os.path.join(data_root(), "odd", "contacts.parquet")).limit(300)
+    odd = rows.withColumns({"contact_id": F.when(F.col("contact_id") % 9 > 0, F.col("contact_id")), "marital": F.lit(None).cast("string")})
+    odd.union(odd).write.parquet(f"{scratch}/contacts.parquet")
+    want = preparation.clean_contacts(spark, scratch)
+    stored, write = [], preparation.materialize
+    monkeypatch.setattr(preparation, "materialize", lambda df, name: stored.append(name) or write(df, name))
+    got = preparation.export_prepared_contacts(spark, scratch, output=f"{scratch}/out")
+    assert stored == ["current-contacts"]
+    ids = [r[0] for r in got.orderBy("row_index").select("contact_id").collect()]
+    assert ids == [r[0] for r in want.orderBy("contact_id").select("contact_id").collect()] and len(ids) > 100
+    assert got.where("marital_index is not null").isEmpty()
+
+
 def test_both_flows_train_on_one_table_of_cleaned_rows(spark, monkeypatch):
     """Made-up odd contacts: repeated ids, a far outlier, a constant and an empty column, and missing values."""
     rows = spark.read.parquet(os.path.join(data_root(), "odd", "contacts.parquet")).limit(300)
