upsert_contacts: skip files that hold no rows of the quarter

Symptom: Each quarter's merge read the whole contacts table, so the rows read grew with the number of quarters.
Evidence: Rows were chosen by a year and quarter computed from each delivery time, which Parquet's statistics can't answer. For 1.7 million contacts in eight files the job read 27,176,708 rows.
Fix: A quarter's rows are now chosen by a plain range of delivery times, so files and row groups outside of it are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 792 s, shuffle 4.07 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 2.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3582 -> 3125 s, shuffle 24.40 -> 24.40 GB, spill 9.59 -> 9.59 GB, read 47.47 -> 14.21 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 956 -> 865 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 2.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -181,12 +181,19 @@ def upsert_contacts(spark: SparkSession, folder: str, output: str | None = None)
     table = contact_table(spark, root)
     quarter = (F.year(LOAD_TIME) * 10 + F.quarter(LOAD_TIME)).cast("long")
     rows = contacts(spark, folder)
+
+    def of_quarter(number: int | None) -> DataFrame:
+        """Its rows. As a plain range of delivery times, it lets Parquet skip files and row groups without any."""
+        q = F.lit(number).cast("long")
+        first = F.make_date(F.floor(q / 10).cast("int"), (F.pmod(q, F.lit(10)) * 3 - 2).cast("int"), F.lit(1))
+        return rows.filter((col(LOAD_TIME) >= first.cast("timestamp")) & (col(LOAD_TIME) < F.add_months(first, 3).cast("timestamp")))
+
     held = F.sum(F.xxhash64(*[col(c) for c in CONTACT_COLUMNS]).cast("decimal(38,0)"))
     batches = rows.groupBy(quarter.alias("quarter")).agg(held.alias("held"), F.count_distinct(KEY).alias("people"))
     merged = table.merged()
     for batch in batches.withColumn("batch_id", F.xxhash64("quarter", "held")).orderBy("quarter").collect():
         if merged.get(batch["batch_id"]) != batch["people"]:
-            table.merge(rows.filter(quarter == batch["quarter"]), batch["batch_id"])
+            table.merge(of_quarter(batch["quarter"]), batch["batch_id"])
     return table.read()
 
 

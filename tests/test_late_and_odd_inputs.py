@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope import streaming
+from callscope.columns import CONTACTS_DDL
 from callscope.operators.profile import pairwise_pearson
+from callscope.operators.upsert import LatestRowTable
 from callscope.plans import contacts, scores
 from callscope.sources.feed import split_fields
 from tests.conftest import data_root
@@ -30,6 +32,26 @@ def test_rows_added_to_an_applied_quarter_are_merged(spark, odd_contacts, scratc
         assert got.select("contact_id", "loaded_at").exceptAll(latest).count() == 0
 
 
+def test_upserts_skip_files_without_rows_of_the_quarter(spark, scratch, monkeypatch, capsys):
+    """Made-up deliveries around the turns of quarters, one repeated and one without a time, which is left out."""
+    at = [None, "2023-03-31 23:59:59.999999", "2023-04-01 00:00:00", "2023-04-01 00:00:00", "2023-12-31 23:59:59.999999", "2024-01-01 00:00:00"]
+    rows = [(i - (i == 3), t) for i, t in enumerate(at)]
+    times = spark.createDataFrame(rows, "contact_id long, at string").withColumn("loaded_at", F.col("at").cast("timestamp"))
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in spark.createDataFrame([], CONTACTS_DDL).schema if f.name not in times.columns]
+    times.select("contact_id", "loaded_at", *others).write.parquet(f"{scratch}/contacts.parquet")
+    merge, filters = LatestRowTable.merge, []
+
+    def watched(table, batch, batch_id):
+        batch.explain()
+        filters.append(capsys.readouterr().out.partition("FileScan")[0])
+        merge(table, batch, batch_id)
+
+    monkeypatch.setattr(LatestRowTable, "merge", watched)
+    got = contacts.upsert_contacts(spark, scratch, f"{scratch}/upserted")
+    assert sorted(r[0] for r in got.select("contact_id").collect()) == [1, 2, 4, 5]
+    assert len([f for f in filters if ">= 2023-04-01 00:00:00)" in f and "< 2023-07-01 00:00:00)" in f]) == 1
+
+
 def test_streams_read_folders_of_part_files(spark, odd_contacts, scratch):
     odd_contacts.repartition(5).write.parquet(f"{scratch}/many/contacts.parquet")
     got = streaming.stream_quality_counts(spark, f"{scratch}/many", f"{scratch}/many-out")
